@@ -1,0 +1,67 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Nothing here forces a broadcast. Spark broadcasts a side that it has measured as small, and
+otherwise shuffles both and splits the oversized partitions among several tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Keys = str | Sequence[str]
+
+
+def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """A join whose hot partitions adaptive execution is always free to split.
+
+    Spark leaves a hot partition whole if the join shares its shuffle with a neighbouring
+    aggregation or join on the same key, as in the common "aggregate per account, then join back".
+    Recomputing the key on the way in and out gives the join shuffles of its own.
+
+    Either side of an inner join can be split, but only the left side of the others.
+    """
+    keys = _as_list(on)
+    joined = _recompute(left, keys).join(_recompute(right, keys), keys, how)
+    return _recompute(joined, keys)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    """Add the columns of ``table``, which has one row per key; nulls where it has none."""
+    return skew_join(rows, table, on, "left")
+
+
+def semi_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key occurs in ``other``."""
+    return skew_join(rows, _distinct_keys(other, on), on, "left_semi")
+
+
+def anti_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key is null or doesn't occur in ``other``."""
+    return skew_join(rows, _distinct_keys(other, on), on, "left_anti")
+
+
+def mark_matches(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
+    """Add the column ``flag``, never null, that tells whether a row's key occurs in ``other``."""
+    present = _distinct_keys(other, on).withColumn(flag, F.lit(True))
+    return lookup(rows, present, on).withColumn(flag, F.col(flag).isNotNull())
+
+
+def expand(parents: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
+    """A left join for a right side that may itself have a hot key."""
+    matched = skew_join(parents, children, on)
+    return matched.unionByName(anti_join(parents, children, on), allowMissingColumns=True)
+
+
+def _as_list(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
+    return rows.select(*_as_list(on)).distinct()
+
+
+def _recompute(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})

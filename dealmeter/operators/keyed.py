@@ -1,0 +1,39 @@
+"""Picking rows per key. Each task first picks among its own rows, so a hot key costs nothing."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that sorts first by ``order``."""
+    return _pick(rows, keys, order, F.min_by)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that sorts last by ``order``."""
+    return _pick(rows, keys, order, F.max_by)
+
+
+def limit_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` rows of each key that sort first by ``order``.
+
+    Spark applies the limit before the shuffle too, for ``n`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def _pick(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    extreme_by: Callable[[Column, Column], Column],
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    picked = rows.groupBy(*keys).agg(extreme_by(F.struct(*others), F.struct(*order)).alias("_row"))
+    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

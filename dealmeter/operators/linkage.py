@@ -1,0 +1,51 @@
+"""Grouping records that are connected by chains of shared keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealmeter.operators.joins import skew_join
+from dealmeter.sinks.scratch import materialize
+
+
+def connected_groups(keyed: DataFrame) -> DataFrame:
+    """Find the groups among rows of ``member`` and ``link_key``.
+
+    Returns ``member`` and ``group_id``, the least member of its group, for each member that isn't
+    itself that least one.
+
+    The members of a key are linked to its least member only, never to each other. The links are
+    then flattened with the alternating large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014). These never add to the number of links,
+    and the number of passes grows with the logarithm of the longest chain.
+    """
+    least = keyed.groupBy("link_key").agg(F.min("member").alias("low"), F.count("*").alias("size"))
+    shared = least.where(F.col("size") > 1)
+    links = skew_join(keyed, shared, "link_key").select(F.col("member").alias("high"), "low")
+    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    while not _is_flat(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links.select(F.col("high").alias("member"), F.col("low").alias("group_id"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the low end of each link on to the least neighbour of that end, if it has a lesser."""
+    parents = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
+    moved = skew_join(links, parents, "low", "left")
+    return moved.select("high", F.coalesce("parent", "low").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each member and all its lesser neighbours to the least of them."""
+    parents = links.groupBy("high").agg(F.min("low").alias("parent"))
+    child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
+    moved = skew_join(links, parents, "high")
+    return moved.select(child.alias("high"), F.col("parent").alias("low")).distinct()
+
+
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every group is a star: a member that links to a lesser one has no other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "member"))
+    degrees = ends.groupBy("member").agg(F.count("*").alias("links"), F.max("is_high").alias("up"))
+    return degrees.where((F.col("up") == 1) & (F.col("links") > 1)).isEmpty()

@@ -1,0 +1,189 @@
+"""Window functions and as-of joins over groups of any size.
+
+A plain window sends all the rows of a key to one task, which a deal caught in an automation loop
+overwhelms. Here a sample of the rows supplies cut points that divide each large group into
+consecutive slices. The window runs within the slices, and one summary row per slice carries values
+across the cuts. The sample decides only where the cuts fall, never what the result is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from dealmeter.sinks.scratch import materialize
+
+# Slices have about MIN_SLICE_ROWS rows, or as many more as it takes to get by with MAX_CUTS cuts.
+# That bounds the sample, the cuts and the summaries whatever the size of the table.
+MIN_SLICE_ROWS = 10_000
+MAX_CUTS = 50_000
+SAMPLES_PER_SLICE = 8
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A window function, taken apart so that it can be computed slice by slice.
+
+    Attributes:
+        within: Its value over the rows of one slice.
+        summary: The aggregate that a slice passes on, given the rows' sort position.
+        across: What reaches a slice from the summaries of the group's other slices.
+        combine: Its final value, given the results of ``within`` and ``across``.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    across: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def previous(value: Column) -> Measure:
+    """The last non-null ``value`` among the group's earlier rows."""
+
+    def last_before(column: Column, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(_earlier_rows(window))
+
+    return Measure(
+        within=lambda window: last_before(value, window),
+        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
+        across=last_before,
+        combine=F.coalesce,
+    )
+
+
+def following(value: Column) -> Measure:
+    """The ``value``, which must never be null, of the group's next row; null for the last row."""
+    return Measure(
+        within=lambda window: F.lead(value).over(window),
+        summary=lambda position: F.min_by(value, position),
+        across=lambda first, window: F.lead(first).over(window),
+        combine=F.coalesce,
+    )
+
+
+def row_number() -> Measure:
+    """The row's place in its group, from 1."""
+    return Measure(
+        within=lambda window: F.row_number().over(window).cast("bigint"),
+        summary=lambda _: F.count("*"),
+        across=lambda size, window: F.sum(size).over(_earlier_rows(window)),
+        combine=lambda place, rows_before: place + F.coalesce(rows_before, F.lit(0)),
+    )
+
+
+def scan_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: dict[str, Measure],
+    drop_copies: bool = False,
+) -> DataFrame:
+    """Add one column per measure, computed over each key's rows sorted by ``order``.
+
+    ``order`` must tell a key's rows apart, except for exact copies if ``drop_copies`` is set.
+    ``rows`` is read several times, so it should be a scan or a materialized result.
+    """
+    position = F.struct(*order)
+    cuts, most_cuts = _choose_cuts(rows, keys, position)
+    if drop_copies:
+        rows = rows.distinct()
+    if most_cuts == 0:
+        whole_group = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: it.within(whole_group) for name, it in measures.items()})
+
+    sliced = _assign_slices(rows.join(F.broadcast(cuts), list(keys), "left"), position, most_cuts)
+    slice_keys = [*keys, "_slice"]
+    one_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    all_slices = Window.partitionBy(*keys).orderBy("_slice")
+    carries = {f"_carried_{name}": measure for name, measure in measures.items()}
+    carried = (
+        sliced.where("_is_cut")
+        .groupBy(*slice_keys)
+        .agg(*(it.summary(position).alias(name) for name, it in carries.items()))
+        .withColumns({name: it.across(F.col(name), all_slices) for name, it in carries.items()})
+    )
+    combined = (
+        measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+        for name, measure in measures.items()
+    )
+    return (
+        sliced.withColumns({name: it.within(one_slice) for name, it in measures.items()})
+        .join(F.broadcast(carried), slice_keys, "left")
+        .select(*rows.columns, *combined)
+    )
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """One side of an as-of join: rows, their timestamp column and the column that names them."""
+
+    rows: DataFrame
+    time: str
+    id: str
+
+
+def as_of_join(probes: Timeline, marks: Timeline, on: str, forward: bool = False) -> DataFrame:
+    """Add to each probe the time and id of the nearest mark with its key; nulls if there is none.
+
+    That is the latest mark at or before the probe, ties going to the greatest id, or with
+    ``forward`` the earliest at or after it, ties going to the least id. Both sides are merged into
+    one sorted sequence, so the work is their sum rather than their product.
+    """
+    direction, tie_break = (-1, F.min) if forward else (1, F.max)
+    mark_rows = (
+        marks.rows.groupBy(on, marks.time)
+        .agg(tie_break(marks.id).alias(marks.id))
+        .select(
+            on,
+            (F.unix_micros(marks.time) * direction).alias("_time"),
+            F.lit(False).alias("_is_probe"),
+            F.struct(marks.time, marks.id).alias("_mark"),
+        )
+    )
+    probe_rows = probes.rows.withColumns(
+        {"_time": F.unix_micros(probes.time) * direction, "_is_probe": F.lit(True)}
+    )
+    merged = materialize(probe_rows.unionByName(mark_rows, allowMissingColumns=True))
+    order = ["_time", "_is_probe", probes.id]
+    matched = scan_in_order(merged, [on], order, {"_nearest": previous(F.col("_mark"))})
+    return matched.where("_is_probe").select(*probes.rows.columns, "_nearest.*")
+
+
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[DataFrame, int]:
+    """The sorted ``_cuts`` of each large group, and the most cuts that any group has."""
+    slice_rows = max(MIN_SLICE_ROWS, rows.count() / MAX_CUTS)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
+    cuts = (
+        rows.select(*keys, position.alias("_cut"))
+        .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+        .withColumn("_place", place)
+        .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
+        .limit(MAX_CUTS)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+    )
+    # The cuts are used twice, so they are fixed here instead of being sampled again.
+    fixed = cuts.toArrow()
+    most_cuts = max(map(len, fixed["_cuts"]), default=0)
+    return rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts
+
+
+def _assign_slices(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` with ``_slice``, the number of cuts at or before the row.
+
+    This is a binary search with one projection per step, which stays in generated code and reads
+    the broadcast cuts in place.
+    """
+    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_reached = F.get("_cuts", further - 1) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+    return rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")

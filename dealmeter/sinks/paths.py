@@ -1,0 +1,72 @@
+"""The few file system calls that Spark's readers and writers don't offer."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder on whatever file system the session resolves its URI to."""
+
+    def __init__(self, spark: SparkSession, uri: str | os.PathLike) -> None:
+        self.spark = spark
+        self.uri = os.fspath(uri).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.uri}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def parent(self) -> SharedPath:
+        """The folder that holds this path."""
+        return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    def exists(self) -> bool:
+        """Whether anything is stored at this path."""
+        return self._fs.exists(self._path)
+
+    def is_complete(self) -> bool:
+        """Whether a Spark job finished writing this folder."""
+        return (self / "_SUCCESS").exists()
+
+    def entries(self) -> dict[str, float]:
+        """The names in this folder, each with its modification time in seconds."""
+        if not self.exists():
+            return {}
+        return {
+            status.getPath().getName(): status.getModificationTime() / 1000
+            for status in self._fs.listStatus(self._path)
+        }
+
+    def new_child(self, prefix: str) -> OwnPath:
+        """A path in this folder that nobody has used before."""
+        return OwnPath(self, prefix)
+
+
+class OwnPath(SharedPath):
+    """A path under a random name that this process made up. No other path can be removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{os.urandom(12).hex()}")
+
+    def touch(self) -> None:
+        """Write an empty file here, which renews the modification time."""
+        self._fs.create(self._path, True).close()
+
+    def make_temporary_folder(self) -> None:
+        """Create a folder here that goes away when the application ends."""
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the file or folder now."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -1,0 +1,64 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder.
+
+Nothing is cached on executors, so losing one costs only the tasks that it was running.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dealmeter.sinks.paths import OwnPath, SharedPath
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list[OwnPath] | None] = ContextVar("made_in_scope", default=None)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result.
+
+    Besides cutting the lineage, a written table tells the optimizer its true size and lets each
+    reader skip the columns that it doesn't need.
+    """
+    spark = rows.sparkSession
+    table = scratch_folder(spark) / "rows"
+    rows.write.parquet(table.uri)
+    return spark.read.schema(rows.schema).parquet(table.uri)
+
+
+def scratch_folder(spark: SparkSession) -> SharedPath:
+    """A new shared folder that lasts until the ``scratch_scope``, or else the application, ends."""
+    folder = _checkpoint_root(spark).new_child("dealmeter")
+    folder.make_temporary_folder()
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block, so that a stream doesn't pile them up."""
+    made: list[OwnPath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _checkpoint_root(spark: SparkSession) -> SharedPath:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return SharedPath(spark, root)
+    if context.master.startswith("local"):
+        return SharedPath(spark, f"file://{tempfile.gettempdir()}")
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
