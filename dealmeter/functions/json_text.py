@@ -43,7 +43,7 @@ def parse_list(text: Column, element: str, member: str | None = None) -> Column:
 def parse_objects(text: Column, element: str, member: str | None = None) -> Column:
     """Like ``parse_list`` for objects, except that a stray scalar spoils only its own place."""
     one_by_one = F.transform(
-        parse_list(text, "variant", member), lambda item: parse_complete(F.to_json(item), element)
+        parse_list(text, "variant", member), lambda item: F.try_variant_get(item, "$", element)
     )
     return F.coalesce(parse_list(text, element, member), one_by_one)
 

@@ -12,14 +12,17 @@ from dealmeter.functions import wire
 from dealmeter.functions.predicates import equals_any_case, is_won, none_null
 from dealmeter.operators.joins import skew_join
 from dealmeter.operators.keyed import last_per_key
-from dealmeter.operators.ordered import Measure, following, previous, row_number, scan_in_order
+from dealmeter.operators.ordered import following, previous, row_number, scan_in_order
 from dealmeter.rules import Rules
 from dealmeter.sinks.scratch import materialize
 
+DEAL = ("opportunity_id",)
+IN_SEQUENCE = ("change_seq",)
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each deal's last change."""
-    return last_per_key(changes, ["opportunity_id"], ["change_seq"])
+    return last_per_key(changes, DEAL, IN_SEQUENCE)
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -52,9 +55,9 @@ def closed_won_transitions(changes: DataFrame, rules: Rules) -> DataFrame:
     """The updates in which a new-customer deal enters the won stage, with ``previous_stage``.
 
     An insert never counts, nor does a change of type alone. A deal that is reopened and won again
-    counts again.
+    counts again. Copies of a change needn't be removed: each follows its twin, so keeps the stage.
     """
-    history = _with_history(changes, {"before": previous(F.struct("stage_name"))})
+    history = scan_in_order(changes, DEAL, IN_SEQUENCE, {"before": previous(F.struct("stage_name"))})
     previous_stage = F.col("before.stage_name")
     is_win = (
         F.col("before").isNotNull()
@@ -68,8 +71,7 @@ def closed_won_transitions(changes: DataFrame, rules: Rules) -> DataFrame:
 
 def number_wins(wins: DataFrame) -> DataFrame:
     """Add ``win_no``, which counts each deal's wins from 1."""
-    measures = {"win_no": row_number()}
-    return scan_in_order(materialize(wins), ["opportunity_id"], ["change_seq"], measures)
+    return scan_in_order(materialize(wins), DEAL, IN_SEQUENCE, {"win_no": row_number()})
 
 
 def encode_events(wins: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -89,14 +91,13 @@ def encode_events(wins: DataFrame, opportunities: DataFrame) -> DataFrame:
 
 def stage_periods(changes: DataFrame) -> DataFrame:
     """One row per longest run of a deal's changes that share a stage, in any letter case."""
-    history = _with_history(
-        changes,
-        {
-            "before": previous(F.struct("stage_name")),
-            "next_seq": following(F.col("change_seq")),
-            "change_no": row_number(),
-        },
-    )
+    neighbours = {
+        "before": previous(F.struct("stage_name")),
+        "next_seq": following(F.col("change_seq")),
+        "change_no": row_number(),
+    }
+    identified = changes.where(none_null(*DEAL))
+    history = scan_in_order(identified, DEAL, IN_SEQUENCE, neighbours, drop_copies=True)
     # A period reaches from one border to the next. Borders lie where the stage changes, and one
     # more lies behind the deal's last change.
     change_no = F.col("change_no")
@@ -109,7 +110,7 @@ def stage_periods(changes: DataFrame) -> DataFrame:
         .select("opportunity_id", "place", F.when(F.col("place") == change_no, start).alias("start"))
     )
     measures = {"period_no": row_number(), "next": following(F.struct("place", "start"))}
-    periods = scan_in_order(materialize(borders), ["opportunity_id"], ["place"], measures)
+    periods = scan_in_order(materialize(borders), DEAL, ["place"], measures)
     return periods.where(F.col("start").isNotNull()).select(
         "opportunity_id",
         "period_no",
@@ -120,8 +121,3 @@ def stage_periods(changes: DataFrame) -> DataFrame:
         F.col("next.start.changed_at").alias("valid_to"),
         (F.col("next.place") - F.col("place")).alias("n_changes"),
     )
-
-
-def _with_history(changes: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-    identified = changes.where(none_null("opportunity_id", "change_seq"))
-    return scan_in_order(identified, ["opportunity_id"], ["change_seq"], measures, drop_copies=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmeter.operators.joins import lookup, mark_matches
@@ -76,3 +76,8 @@ def assess_readiness(screened: DataFrame, priced_orders: DataFrame) -> DataFrame
     )
     marked = mark_matches(screened, priced_orders, "order_id", "is_priced")
     return marked.withColumn("status", status).drop("qualifies", "is_priced")
+
+
+def is_ready() -> Column:
+    """Whether an assessed deal can be provisioned."""
+    return F.col("status") == READY

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -83,18 +84,19 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows sorted by ``order``.
 
-    ``order`` must tell a key's rows apart, except for exact copies if ``drop_copies`` is set.
-    ``rows`` is read several times, so it should be a scan or a materialized result.
+    ``rows`` is read several times, so it should be a scan or a materialized result. Only exact
+    copies may tie in ``order``. No cut can separate those, so they are dropped if one row has enough
+    of them to fill a slice. ``drop_copies`` drops them in any case, which takes one more shuffle.
     """
     position = F.struct(*order)
-    cuts, most_cuts = _choose_cuts(rows, keys, position)
-    if drop_copies:
+    cuts = _choose_cuts(rows, keys, position)
+    if drop_copies or (cuts is not None and cuts.coincide):
         rows = rows.distinct()
-    if most_cuts == 0:
+    if cuts is None:
         whole_group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: it.within(whole_group) for name, it in measures.items()})
 
-    sliced = _assign_slices(rows.join(F.broadcast(cuts), list(keys), "left"), position, most_cuts)
+    sliced = _assign_slices(rows, keys, position, cuts)
     slice_keys = [*keys, "_slice"]
     one_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     all_slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -156,33 +158,48 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[DataFrame, int]:
-    """The sorted ``_cuts`` of each large group, and the most cuts that any group has."""
-    slice_rows = max(MIN_SLICE_ROWS, rows.count() / MAX_CUTS)
+class _Cuts(NamedTuple):
+    """The sorted ``_cuts`` of each large group, the most that a group has, and if two are equal."""
+
+    by_group: DataFrame
+    most: int
+    coincide: bool
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> _Cuts | None:
+    """Take every few rows of each group's sample as cuts; ``None`` if no group is that large."""
+    n_rows = rows.count()
+    if n_rows <= MIN_SLICE_ROWS:
+        return None
+    slice_rows = max(MIN_SLICE_ROWS, n_rows / MAX_CUTS)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
     cuts = (
         rows.select(*keys, position.alias("_cut"))
-        .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+        .sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
         .withColumn("_place", place)
         .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
         .limit(MAX_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
     )
     # The cuts are used twice, so they are fixed here instead of being sampled again.
     fixed = cuts.toArrow()
-    most_cuts = max(map(len, fixed["_cuts"]), default=0)
-    return rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts
+    sizes = [len(group) for group in fixed["_cuts"]]
+    if not sizes:
+        return None
+    by_group = rows.sparkSession.createDataFrame(fixed, cuts.schema).drop("_drawn")
+    return _Cuts(by_group, max(sizes), coincide=sum(sizes) < sum(fixed["_drawn"].to_pylist()))
 
 
-def _assign_slices(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Replace ``_cuts`` with ``_slice``, the number of cuts at or before the row.
+def _assign_slices(rows: DataFrame, keys: Sequence[str], position: Column, cuts: _Cuts) -> DataFrame:
+    """Add ``_slice``, the number of the group's cuts at or before the row, and ``_is_cut``.
 
     This is a binary search with one projection per step, which stays in generated code and reads
     the broadcast cuts in place.
     """
+    rows = rows.join(F.broadcast(cuts.by_group), list(keys), "left")
     rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range(cuts.most.bit_length())):
         further = F.col("_slice") + (1 << bit)
         is_reached = F.get("_cuts", further - 1) <= F.col("_position")
         rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))

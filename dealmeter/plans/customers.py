@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealmeter.functions.predicates import is_won
 from dealmeter.functions.wire import CUSTOMER
 from dealmeter.operators import customers
-from dealmeter.operators.deals import READY, assess_readiness, screen_deals
+from dealmeter.operators.deals import assess_readiness, is_ready, screen_deals
 from dealmeter.operators.rate_cards import priced_orders
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.senders import Sender
@@ -23,7 +23,7 @@ CUSTOMER_LIST_SCHEMA = f"origin string, billing_customer_id bigint, {DETAILS_SCH
 def requests_for_won_deals(tables: Tables, known_customers: DataFrame, rules: Rules) -> DataFrame:
     """The requests that create the missing customers of the won deals that are ready."""
     screened = screen_deals(tables.opportunity.where(is_won(rules)), tables, rules)
-    ready = assess_readiness(screened, priced_orders(tables)).where(F.col("status") == READY)
+    ready = assess_readiness(screened, priced_orders(tables)).where(is_ready())
     profiles = customers.build_profiles(
         customers.new_customer_deals(ready, known_customers),
         tables.crm_account,

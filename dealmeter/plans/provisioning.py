@@ -12,8 +12,8 @@ from dealmeter.functions.times import utc_day
 from dealmeter.functions.wire import CUSTOMER, PRICE_POINT, SUBSCRIPTION, to_body
 from dealmeter.operators import customers, ladders
 from dealmeter.operators.contracts import ledger_rows
-from dealmeter.operators.deals import READY, assess_readiness, screen_deals
-from dealmeter.operators.joins import anti_join, lookup, semi_join
+from dealmeter.operators.deals import assess_readiness, is_ready, screen_deals
+from dealmeter.operators.joins import anti_join, lookup, semi_join, skew_join
 from dealmeter.plans.messages import accept_webhooks
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.senders import Sender
@@ -84,24 +84,25 @@ class Provisioner:
         """
         if "recorded_at" not in opportunities.columns:
             opportunities = opportunities.withColumn("recorded_at", F.current_timestamp())
+        directory = directory or Directory.of(self.tables.api_message)
         assessed, priced = self.assess(opportunities, "recorded_at")
-        ready = assessed.where(F.col("status") == READY)
 
-        accounts = self.create_customers(ready, directory or Directory.of(self.tables.api_message))
-        cleared = anti_join(ready, accounts.where(~F.col("customer_ok")), "account_id")
+        accounts = self.create_customers(assessed.where(is_ready()), directory)
+        deals = materialize(lookup(assessed, accounts, "account_id"))
+        cleared = deals.where(is_ready() & ~F.col("customer_ok").eqNullSafe(False))
         created = self.create_price_points(self._unsubscribed(cleared), priced)
         requests = ladders.build_subscriptions(cleared, created, self.rules)
         subscriptions = describe_subscriptions(self.courier.deliver(SUBSCRIPTION, requests))
 
-        deals = assessed.join(subscriptions, "opportunity_id", "left")
-        self.store.ledger.append(ledger_rows(deals.where(F.col("ab_subscription").isNotNull())))
-        return _report_outcomes(lookup(deals, accounts, "account_id"))
+        served = deals.join(subscriptions, "opportunity_id", "left")
+        self.store.ledger.append(ledger_rows(served.where(F.col("ab_subscription").isNotNull())))
+        return _report_outcomes(served)
 
     def assess(self, opportunities: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
         """The deals with their readiness ``status``, and the priced rates of the ready ones."""
         screened = materialize(screen_deals(opportunities, self.tables, self.rules, *keep))
         priced = materialize(ladders.ladder_rates(screened.where("qualifies"), self.tables))
-        return materialize(assess_readiness(screened, priced)), priced
+        return assess_readiness(screened, priced), priced
 
     def create_customers(self, ready: DataFrame, directory: Directory) -> DataFrame:
         """Request the missing customers. Returns each such ``account_id`` with ``customer_ok``."""
@@ -121,13 +122,13 @@ class Provisioner:
 
         Invalid ladders are set aside in ``quarantine/ladders`` without being assembled or sent.
         """
-        wanted = semi_join(priced, deals, "opportunity_id")
-        mapped = ladders.map_components(wanted, self.tables.component_map)
+        mapped = ladders.map_components(priced, self.tables.component_map)
         invalid = materialize(ladders.invalid_ladders(mapped))
         aside = self.store.append_table("quarantine/ladders", INVALID_LADDER_SCHEMA, ladders.LADDER)
         aside.append_new(invalid)
 
-        requests = ladders.build_price_points(anti_join(mapped, invalid, ladders.LADDER))
+        valid = skew_join(mapped, invalid, ladders.LADDER, "left_anti")
+        requests = ladders.build_price_points(valid).join(deals, "opportunity_id", "left_semi")
         accepted = self.courier.deliver(PRICE_POINT, requests).where("ok")
         return accepted.select(
             F.col("origin_id").alias("opportunity_id"),
@@ -258,7 +259,7 @@ def subscription_requests(
     """
     provisioner = Provisioner.open(spark, source, output, sender, rules)
     assessed, priced = provisioner.assess(provisioner.tables.opportunity.where(is_won(rules)))
-    ready = assessed.where(F.col("status") == READY)
+    ready = assessed.where(is_ready())
     created = provisioner.create_price_points(ready, priced)
     return ladders.build_subscriptions(ready, created, rules).select(
         "opportunity_id",
@@ -281,9 +282,8 @@ def _answer_webhooks(provisioner: Provisioner) -> DataFrame:
 
 
 def _report_outcomes(deals: DataFrame) -> DataFrame:
-    was_ready = F.col("status") == READY
     status = (
-        F.when(~was_ready, F.col("status"))
+        F.when(~is_ready(), F.col("status"))
         .when(~F.col("customer_ok"), "customer_failed")
         .when(F.col("ab_subscription").isNull(), "subscription_failed")
         .otherwise(SUCCESS)
@@ -291,7 +291,7 @@ def _report_outcomes(deals: DataFrame) -> DataFrame:
     return deals.select(
         "opportunity_id",
         "account_id",
-        was_ready.alias("was_ready"),
+        is_ready().alias("was_ready"),
         F.col("customer_ok").isNotNull().alias("new_customer"),
         status.alias("status"),
         F.coalesce("n_components", F.lit(0)).alias("n_components"),

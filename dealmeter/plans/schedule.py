@@ -57,7 +57,7 @@ def reconcile_scheduled_runs(
         finished = next((row.run_date for row in progress.read().take(1)), None)
         last = _quarter_start(through) if through else _run_that_sees_all(ledger, tables)
         if last is None or (finished is not None and finished >= last):
-            return log.read()
+            return log.read().select(*log.columns)
 
         usage = contracts.usage_contracts(tables.core_contract, tables.core_customer, rules)
         first = F.add_months(F.lit(finished).cast("date"), 3)
@@ -67,7 +67,7 @@ def reconcile_scheduled_runs(
         courier.deliver(CONTRACT_PATCH, contracts.build_patches(final))
         store.ledger.merge(lambda rows: complete_rows_seen(rows, patches))
         progress.replace(spark.range(1).select(F.lit(last).alias("run_date")))
-    return log.read()
+    return log.read().select(*log.columns)
 
 
 def patches_by_run(usage: DataFrame, ledger: DataFrame, first: Column, last: Column) -> DataFrame:

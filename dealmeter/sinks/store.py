@@ -34,6 +34,7 @@ class Store:
     def __init__(self, spark: SparkSession, output: Output = None) -> None:
         self.is_trial = output is None
         self.root = scratch_folder(spark) if output is None else SharedPath(spark, output)
+        self._snapshots: dict[str, SnapshotTable] = {}
         self.outbox = Outbox(self.root)
         self.ledger = Ledger(self.root / "ledger")
         self.quarantined_messages = self.append_table(
@@ -72,7 +73,7 @@ class Store:
 
     def snapshot_table(self, name: str, schema: str) -> SnapshotTable:
         """The table ``name``, which is replaced as a whole."""
-        return SnapshotTable(self.root / name, schema)
+        return self._snapshots.setdefault(name, SnapshotTable(self.root / name, schema))
 
     def upsert_table(self, name: str, schema: str, winners: Transform) -> UpsertTable:
         """The table ``name``, in which ``winners`` picks the row that counts for each key."""

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmeter.sinks.lock import exclusive
-from dealmeter.sinks.paths import SharedPath
+from dealmeter.sinks.paths import OwnPath, SharedPath
 
 Transform = Callable[[DataFrame], DataFrame]
 
 WRITER_WAIT_SECONDS = 6 * 60 * 60
 COMPACT_EVERY_BATCHES = 50
+OWN_VERSIONS_KEPT = 10
 
 # With this committer each finished task publishes its files at once. The default one holds them
 # back, and hands those of a killed job to the next job, after that has checked for doubles.
@@ -28,6 +30,11 @@ class _Table:
     folder: SharedPath
     schema: str
 
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names in the table's schema."""
+        return StructType.fromDDL(self.schema).names
+
     def lock(self) -> AbstractContextManager[None]:
         """Keep other writers out of the table during the block."""
         return exclusive(self.folder, WRITER_WAIT_SECONDS)
@@ -35,13 +42,9 @@ class _Table:
     def _scan(self, files: SharedPath | None) -> DataFrame:
         spark = self.folder.spark
         if files is not None:
-            return spark.read.schema(self.schema).parquet(files.uri).select(*self._names())
+            return spark.read.schema(self.schema).parquet(files.uri)
         # The optimizer sees that this is empty and drops any join with it.
-        nothing = F.lit(None).cast(StructType.fromDDL(self.schema)).alias("row")
-        return spark.range(1).select(nothing).select("row.*").limit(0)
-
-    def _names(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
 
 
 @dataclass(frozen=True)
@@ -78,14 +81,17 @@ class AppendTable(_Table):
 class SnapshotTable(_Table):
     """A table that is replaced as a whole.
 
-    Each replacement is written to a new ``version=N`` folder, and the newest complete folder is
-    the table. A stop therefore leaves the old or the new rows, never a mixture. Superseded versions
-    stay in place for whoever is still reading them; expiring them is left to the storage.
+    Each replacement is written to a new numbered folder, and the newest complete folder is the
+    table. A stop therefore leaves the old or the new rows, never a mixture. Superseded versions stay
+    for whoever is still reading them. A long run removes all but the last few that it wrote itself;
+    expiring those of earlier runs is left to the storage.
     """
 
+    _own_versions: list[OwnPath] = field(default_factory=list, init=False, compare=False)
+
     def current_version(self) -> SharedPath | None:
         """The folder that holds the table's rows, if one was ever completed."""
-        folders = (self._version(number) for number in sorted(self._numbers(), reverse=True))
+        folders = (self.folder / name for _, name in sorted(self._versions(), reverse=True))
         return next((folder for folder in folders if folder.is_complete()), None)
 
     def exists(self) -> bool:
@@ -111,14 +117,18 @@ class SnapshotTable(_Table):
 
     def publish(self, rows: DataFrame) -> None:
         """Write the next version. The caller holds the lock."""
-        version = self._version(max(self._numbers(), default=0) + 1)
-        self._write(rows.select(*self._names()), version)
+        last_number = max((number for number, _ in self._versions()), default=0)
+        version = self.folder.new_child(f"version-{last_number + 1:08d}")
+        self._write(rows.select(*self.columns), version)
+        self._own_versions.append(version)
+        if len(self._own_versions) > OWN_VERSIONS_KEPT:
+            self._own_versions.pop(0).remove()
 
     def extend(self, additions: Transform) -> None:
         """Add ``additions`` of the latest rows to them, without rewriting any file."""
         with self.lock():
             current = self.current_version()
-            rows = additions(self._scan(current)).select(*self._names())
+            rows = additions(self._scan(current)).select(*self.columns)
             if current is None:
                 self.publish(rows)
             else:
@@ -127,12 +137,10 @@ class SnapshotTable(_Table):
     def _write(self, rows: DataFrame, version: SharedPath) -> None:
         rows.write.parquet(version.uri)
 
-    def _numbers(self) -> list[int]:
-        names = (name.partition("=") for name in self.folder.entries())
-        return [int(number) for label, _, number in names if label == "version"]
-
-    def _version(self, number: int) -> SharedPath:
-        return self.folder / f"version={number}"
+    def _versions(self) -> list[tuple[int, str]]:
+        """The number and folder name of every version, complete or not."""
+        matches = (re.fullmatch(r"version-(\d+)-\w+", name) for name in self.folder.entries())
+        return [(int(match[1]), match[0]) for match in matches if match]
 
 
 @dataclass(frozen=True)

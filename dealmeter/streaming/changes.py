@@ -16,6 +16,7 @@ from dealmeter.operators.changes import latest_changes
 from dealmeter.operators.joins import lookup, semi_join
 from dealmeter.plans.wins import detect_events, won_events
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.senders import Sender
 from dealmeter.sinks.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.schemas import SCHEMAS
@@ -53,12 +54,13 @@ def stream_won_events(
     output: Output = None,
     *,
     feed: Feed = REPLAY,
+    sender: Sender | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Detect wins as changes arrive, and queue their provisioning events in the outbox.
 
     The micro-batches must follow ``change_seq``. Within one the order is free, and any change may
-    come again later. Returns all events recorded so far.
+    come again later. Given a ``sender``, the events are posted as well. Returns all events so far.
     """
     tables, store = Tables(spark, source), Store(spark, output)
     last_seen = store.upsert_table("last_seen_changes", CHANGE_SCHEMA, latest_changes)
@@ -69,7 +71,10 @@ def stream_won_events(
         history = materialize(continue_history(known, changes))
         events = materialize(detect_events(history, tables.opportunity, rules))
         recorded.append_new(events)
-        store.outbox.add(EVENT, events)
+        if sender is None:
+            store.outbox.add(EVENT, events)
+        else:
+            store.courier(sender).deliver(EVENT, events)
         # A deal moves on only once its events are safe, so repeating the batch loses none.
         last_seen.upsert(changes, batch_id)
 
