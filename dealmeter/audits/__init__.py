@@ -16,6 +16,7 @@ from dealmeter.audits.ladders import (
     component_collisions,
     ladder_defects,
     shared_ladders,
+    stale_price_points,
     unmapped_products,
     volume_charge_preview,
 )
@@ -33,6 +34,11 @@ from dealmeter.audits.orders import (
     sold_versus_ordered,
     unbilled_order_items,
 )
+from dealmeter.audits.subscriptions import (
+    subscription_origins,
+    surplus_subscriptions,
+    unearned_webhooks,
+)
 
 __all__ = [
     "account_lookup",
@@ -54,8 +60,12 @@ __all__ = [
     "reversed_wins",
     "shared_ladders",
     "sold_versus_ordered",
+    "stale_price_points",
     "stranded_subscriptions",
+    "subscription_origins",
+    "surplus_subscriptions",
     "unbilled_order_items",
+    "unearned_webhooks",
     "unmapped_products",
     "volume_charge_preview",
 ]

@@ -20,7 +20,9 @@ from dealmeter.operators.ladders import (
     summarise_ladders,
 )
 from dealmeter.operators.ordered import previous
+from dealmeter.operators.rates import merge_reads
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.sources.responses import rate_reads
 from dealmeter.sources.tables import Source, Tables
 
 STANDARD_QUANTITIES = (1, 100, 1_000, 10_000)
@@ -95,6 +97,43 @@ def shared_ladders(
     )
 
 
+def stale_price_points(
+    spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the ladders that the CRM's later rate reads change.
+
+    A price point is created once, so billing goes on charging the old prices. ``change_kind`` is
+    ``added``, ``removed``, ``invalidated``, ``repaired`` or ``repriced``.
+    """
+    tables = Tables(spark, source)
+    refreshed = merge_reads(tables.consumption_rate, rate_reads(tables.api_message))
+
+    def ladders_of(version: Tables, name: str) -> DataFrame:
+        ladders = summarise_ladders(build_tiers(billable_rates(version, rules)))
+        return ladders.select(*LADDER, F.struct("n_tiers", "is_valid", "fingerprint").alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    change_kind = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(old.is_valid & ~new.is_valid, "invalidated")
+        .when(~old.is_valid & new.is_valid, "repaired")
+        .otherwise("repriced")
+    )
+    after = ladders_of(Tables(spark, source, consumption_rate=refreshed), "new")
+    return (
+        ladders_of(tables, "old")
+        .join(after, list(LADDER), "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            *LADDER,
+            change_kind.alias("change_kind"),
+            F.coalesce(old.n_tiers, F.lit(0)).alias("n_tiers_before"),
+            F.coalesce(new.n_tiers, F.lit(0)).alias("n_tiers_after"),
+        )
+    )
+
+
 def volume_charge_preview(
     spark: SparkSession,
     source: Source,

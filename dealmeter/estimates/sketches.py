@@ -19,7 +19,7 @@ from dealmeter.sources.tables import Source, Tables
 from dealmeter.sources.webhooks import addressed_webhooks
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 HLL_REGISTER_BITS = 14

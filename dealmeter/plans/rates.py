@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmeter.operators.joins import lookup, mark_matches
-from dealmeter.operators.keyed import last_per_key
-from dealmeter.operators.rate_cards import RATE_VALUES, item_schedules
+from dealmeter.operators.rates import judge_rates, merge_reads
 from dealmeter.sinks.scratch import materialize
 from dealmeter.sinks.store import Output, Store
-from dealmeter.sources.responses import READ_ORDER, rate_reads
+from dealmeter.sources.responses import rate_reads
 from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Source, Tables
 
@@ -21,8 +19,8 @@ REJECTED_SCHEMA = "message_id bigint, position int, raw_record string, problem s
 def refresh_rates(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Upsert the rates that the CRM reported last into the stored rate table.
 
-    The table ``rates`` starts as a copy of the input. Records that it can't take go to
-    ``quarantine/rate_records``. Returns the merged table with what this run did to each row:
+    The table ``rates`` first takes in the input's rates that it lacks. Records that don't fit it go
+    to ``quarantine/rate_records``. Returns the merged table with what this run did to each row:
     ``inserted``, ``updated`` or ``kept``.
     """
     tables, store = Tables(spark, source), Store(spark, output)
@@ -32,23 +30,9 @@ def refresh_rates(spark: SparkSession, source: Source, output: Output = None) ->
         "quarantine/rate_records", REJECTED_SCHEMA, ["message_id", "position"]
     ).append_new(rejected.select("message_id", "position", "raw_record", "problem").distinct())
 
-    values = F.struct("schedule_id", *RATE_VALUES)
-    accepted = reads.where(F.col("problem").isNull())
-    latest = last_per_key(
-        accepted.select("rate_id", values.alias("new"), *READ_ORDER), ["rate_id"], READ_ORDER
-    )
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("kept")
-
     stored = store.snapshot_table("rates", RATE_SCHEMA)
     with stored.lock():
-        merged = (
-            stored.read_or(tables.consumption_rate)
-            .select("rate_id", values.alias("old"))
-            .join(latest, "rate_id", "full")
-            .withColumn("rate", F.coalesce(new, old))
-            .select("rate_id", "rate.*", action.alias("action"))
-        )
+        merged = merge_reads(stored.read_with(tables.consumption_rate, "rate_id"), reads)
         stored.publish(merged)
     return merged
 
@@ -60,33 +44,9 @@ def validate_rates(spark: SparkSession, source: Source, output: Output = None) -
     rates of a schedule that share a bound, the one with the least id is kept.
     """
     tables, store = Tables(spark, source), Store(spark, output)
-    judged = materialize(_judge_rates(tables.consumption_rate, tables.order_item))
+    judged = materialize(judge_rates(tables.consumption_rate, tables.order_item))
     is_clean = F.col("verdict") == "ok"
     store.snapshot_table("clean_rates", RATE_SCHEMA).replace(judged.where(is_clean))
     quarantine = store.snapshot_table("quarantine/rates", f"{RATE_SCHEMA}, verdict string")
     quarantine.replace(judged.where(~is_clean))
     return judged.select("rate_id", "schedule_id", "verdict")
-
-
-def _judge_rates(rates: DataFrame, items: DataFrame) -> DataFrame:
-    step = ["schedule_id", "lower_bound"]
-    flaw = (
-        F.when(F.col("rate_name").isNull(), "no_name")
-        .when(F.col("lower_bound").isNull(), "no_bound")
-        .when(F.col("unit_price").isNull(), "no_price")
-        .when((F.col("lower_bound") < 0) | (F.col("unit_price") < 0), "negative")
-    )
-    contested = (
-        rates.where(flaw.isNull())
-        .groupBy(*step)
-        .agg(F.min("rate_id").alias("kept_id"), F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
-    )
-    verdict = F.coalesce(
-        F.when(~F.col("is_listed"), "orphan"),
-        flaw,
-        F.when(F.col("rate_id") != F.col("kept_id"), "repeated_bound"),
-        F.lit("ok"),
-    )
-    listed = mark_matches(rates, item_schedules(items), "schedule_id", "is_listed")
-    return lookup(listed, contested, step).select(*rates.columns, verdict.alias("verdict"))

@@ -180,7 +180,7 @@ def contract_field_update(
 ) -> DataFrame:
     """Apply the patches to a stored copy of the contracts, and show what they overwrite.
 
-    The table ``contracts`` starts as a copy of the input and takes in new contracts on later runs.
+    The table ``contracts`` first takes in the input's contracts that it lacks.
     ``action`` is ``untouched``, ``same``, ``filled`` or ``overwritten``.
     """
     tables = Tables(spark, source)
@@ -194,9 +194,8 @@ def contract_field_update(
         .otherwise("overwritten")
     )
     with stored.lock():
-        held = stored.read()
         merged = (
-            held.unionByName(tables.core_contract.join(held, "contract_id", "left_anti"))
+            stored.read_with(tables.core_contract, "contract_id")
             .withColumnRenamed("text_field_2", "old_value")
             .join(patches.select("contract_id", "ab_subscription"), "contract_id", "left")
             .withColumns({"text_field_2": F.coalesce(new, old), "action": action})

@@ -70,16 +70,17 @@ def stage_history(spark: SparkSession, source: Source) -> DataFrame:
 def opportunity_upsert(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Bring the stored opportunity snapshot up to date with the change feed.
 
-    The table ``opportunities`` starts as a copy of the input. It remembers the ``change_seq`` that
-    each row reflects, so replaying older changes undoes nothing. Returns every deal with what this
-    run did to it: ``inserted``, ``updated`` or ``kept``.
+    The table ``opportunities`` first takes in the input's deals that it lacks. It remembers the
+    ``change_seq`` that each row reflects, so replaying older changes undoes nothing. Returns every
+    deal with what this run did to it: ``inserted``, ``updated`` or ``kept``.
     """
     tables = Tables(spark, source)
     schema = f"{SCHEMAS['opportunity']}, change_seq bigint"
     stored = Store(spark, output).snapshot_table("opportunities", schema)
     with stored.lock():
         initial = tables.opportunity.withColumn("change_seq", F.lit(None).cast("bigint"))
-        merged = changes.apply_changes(stored.read_or(initial), tables.opportunity_change)
+        snapshot = stored.read_with(initial, "opportunity_id")
+        merged = changes.apply_changes(snapshot, tables.opportunity_change)
         stored.publish(merged)
     return merged.select(
         "opportunity_id", "account_id", "quote_id", "stage_name", "opp_type", "change_seq", "action"

@@ -102,9 +102,10 @@ class SnapshotTable(_Table):
         """The rows stored at this moment; none if the table doesn't exist yet."""
         return self._scan(self.current_version())
 
-    def read_or(self, initial: DataFrame) -> DataFrame:
-        """The stored rows, or ``initial`` if the table doesn't exist yet."""
-        return self.read() if self.exists() else initial
+    def read_with(self, original: DataFrame, key: str) -> DataFrame:
+        """The stored rows, and the rows of ``original`` whose ``key`` isn't among them."""
+        held = self.read()
+        return held.unionByName(original.join(held, key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, also if there are none."""

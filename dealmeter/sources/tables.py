@@ -19,18 +19,22 @@ class Tables:
     ``source`` is a folder that holds each table as ``<name>.parquet``, or a mapping from table
     names to DataFrames, for instance of catalog or JDBC tables. These are fitted to the declared
     schemas by column name, in any letter case. A job needs only the tables that it reads.
+    A DataFrame that is passed by keyword stands in for the table of that name.
     """
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    def __init__(self, spark: SparkSession, source: Source, **replaced: DataFrame) -> None:
         self._spark = spark
-        self._source = source
+        self._folder = None if isinstance(source, Mapping) else os.fspath(source)
+        self._frames = {**source, **replaced} if self._folder is None else replaced
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with its declared schema."""
         schema = SCHEMAS[name]
-        if isinstance(self._source, Mapping):
-            return self._source[name].to(StructType.fromDDL(schema))
-        return self._spark.read.schema(schema).parquet(f"{os.fspath(self._source)}/{name}.parquet")
+        if name in self._frames:
+            return self._frames[name].to(StructType.fromDDL(schema))
+        if self._folder is None:
+            raise KeyError(f"the source lacks the table {name!r}")
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from dealmeter import build_session
-from dealmeter.operators import ordered
+from dealmeter.sinks.store import Store
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.example import EXAMPLE
+from tests.support import Remote, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,7 +62,20 @@ def make_source(tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_slices(monkeypatch):
-    """Have even small groups cut into slices, as only very large ones normally are."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
+def output(tmp_path) -> Path:
+    return tmp_path / "output"
+
+
+@pytest.fixture
+def store(spark, output) -> Store:
+    return Store(spark, output)
+
+
+@pytest.fixture
+def remote(tmp_path) -> Remote:
+    return Remote(tmp_path / "calls")
+
+
+@pytest.fixture(scope="session")
+def example(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("example"), **EXAMPLE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -13,7 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from dealmeter.senders import Rejected, Request, Sender, dry_run_sender
+from dealmeter.operators import ordered
+from dealmeter.senders import Rejected, Request, Sender
 from dealmeter.sources.schemas import SCHEMAS
 
 START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -82,12 +84,23 @@ def sql_rows(source: Path, statement: str) -> list[tuple]:
     return _tuples(run_sql(source, statement))
 
 
-def assert_equals_sql(frame: DataFrame, source: Path, statement: str) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Check for the same column names and the same rows, repeats included."""
-    actual, expected = frame.toArrow(), run_sql(source, statement)
     assert actual.column_names == expected.column_names, actual.column_names
     found, wanted = Counter(_tuples(actual)), Counter(_tuples(expected))
-    assert found == wanted, f"extra: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert not extra and not missing, f"extra: {extra[:5]}, missing: {missing[:5]}"
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; once the frame has been collected, as it was finally run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def use_tiny_slices(monkeypatch) -> None:
+    """Have even small groups cut into slices, as only very large ones normally are."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 3)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
 
 
 class Remote:
@@ -98,17 +111,15 @@ class Remote:
         self._reported: set[Path] = set()
         folder.mkdir()
 
-    def sender(self, rejects: tuple[str, ...] | None = ()) -> Sender:
-        """A sender that rejects the keys with the given prefixes; for ``None``, as a dry run."""
+    def sender(self, *rejects: str) -> Sender:
+        """A sender that rejects the keys with the given prefixes, and accepts the others."""
         folder = self._folder
 
         def send(request: Request) -> int:
             (folder / uuid.uuid4().hex).write_text(json.dumps(request))
-            if rejects is None:
-                return dry_run_sender(request)
             if request.request_key.startswith(rejects):
                 raise Rejected("not today")
-            return uuid.uuid5(uuid.NAMESPACE_OID, request.request_key).int % 10**9
+            return zlib.crc32(request.request_key.encode())
 
         return send
 
@@ -125,7 +136,7 @@ class Remote:
 
 def created_id(request_key: str) -> int:
     """The id that ``Remote`` gives to an accepted request."""
-    return uuid.uuid5(uuid.NAMESPACE_OID, request_key).int % 10**9
+    return zlib.crc32(request_key.encode())
 
 
 class Stop(Exception):

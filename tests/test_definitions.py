@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dealmeter.cli import JOBS
 from dealmeter.definitions import definition, is_defined
-from tests.support import assert_equals_sql
+from tests.support import assert_same_table, physical_plan, run_sql, use_tiny_slices
 
 DEFINED = [name for name in JOBS if is_defined(name)]
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InMemoryTable")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward, tiny_slices, name):
-    assert_equals_sql(JOBS[name](spark, awkward), awkward, definition(name))
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def runs(request, spark):
+    """Start the selected jobs on one set of tables. Small jobs mostly wait, so they overlap."""
+    source = request.getfixturevalue(request.param)
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name: str):
+        result = JOBS[name](spark, source)
+        return result.toArrow(), physical_plan(result)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        if request.param == "awkward":
+            use_tiny_slices(patch)
+        yield request.param, source, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty, name):
-    assert_equals_sql(JOBS[name](spark, empty), empty, definition(name))
+def test_result_equals_its_definition(runs, name):
+    tables, source, started = runs
+    result, plan = started[name].result()
+
+    assert_same_table(result, run_sql(source, definition(name)))
+    assert result.num_rows > 0 or tables == "empty"
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
