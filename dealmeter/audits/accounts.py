@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from dealmeter.functions.identity import email_key, phone_key
 from dealmeter.functions.predicates import is_present
 from dealmeter.operators.contracts import PAIR, account_contracts
-from dealmeter.operators.joins import lookup, semi_join, skew_join
-from dealmeter.operators.linkage import connected_groups
+from dealmeter.relational.joins import lookup, semi_join, skew_join
+from dealmeter.relational.linkage import connected_groups
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.sources.responses import current_billing_customers
 from dealmeter.sources.tables import Source, Tables

@@ -10,8 +10,8 @@ from dealmeter.functions.predicates import equals_any_case
 from dealmeter.operators.changes import closed_won_transitions, latest_changes
 from dealmeter.operators.contracts import count_subscriptions
 from dealmeter.operators.deals import attach_first_order
-from dealmeter.operators.joins import lookup
-from dealmeter.operators.ordered import Timeline, as_of_join
+from dealmeter.relational.joins import lookup
+from dealmeter.relational.ordered import Timeline, as_of_join
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.sources.responses import LAYOUTS, record_count
 from dealmeter.sources.tables import Source, Tables
@@ -131,7 +131,7 @@ def reversed_wins(
         .where(F.col("finding").isNotNull())
         .join(accounts, "opportunity_id", "left")
     )
-    held = count_subscriptions(tables.billing_ledger).withColumnRenamed("ab_reference", "account_id")
+    held = count_subscriptions(tables.billing_ledger).toDF("account_id", "n_subscriptions")
     return lookup(findings, held, "account_id").select(
         "opportunity_id",
         "finding",

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from dealmeter.functions.predicates import none_null
 from dealmeter.operators import rate_cards
 from dealmeter.operators.deals import locate_deals
-from dealmeter.operators.joins import anti_join, lookup, semi_join
 from dealmeter.operators.ladders import (
     LADDER,
     billable_rates,
@@ -19,8 +18,9 @@ from dealmeter.operators.ladders import (
     is_inverted,
     summarise_ladders,
 )
-from dealmeter.operators.ordered import previous
 from dealmeter.operators.rates import merge_reads
+from dealmeter.relational.joins import anti_join, lookup, semi_join
+from dealmeter.relational.ordered import previous
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.sources.responses import rate_reads
 from dealmeter.sources.tables import Source, Tables
@@ -120,7 +120,7 @@ def stale_price_points(
         .when(~old.is_valid & new.is_valid, "repaired")
         .otherwise("repriced")
     )
-    after = ladders_of(Tables(spark, source, consumption_rate=refreshed), "new")
+    after = ladders_of(tables.replacing(consumption_rate=refreshed), "new")
     return (
         ladders_of(tables, "old")
         .join(after, list(LADDER), "full")

@@ -17,8 +17,8 @@ from dealmeter.functions.predicates import (
 from dealmeter.functions.times import utc_day, whole_seconds_between
 from dealmeter.operators import contracts
 from dealmeter.operators.contracts import PAIR
-from dealmeter.operators.joins import anti_join, lookup, mark_matches, skew_join
-from dealmeter.operators.ordered import Timeline, as_of_join
+from dealmeter.relational.joins import anti_join, lookup, mark_matches, skew_join
+from dealmeter.relational.ordered import Timeline, as_of_join
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.sources.tables import Source, Tables
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dealmeter.operators import ladders, rate_cards
 from dealmeter.operators.deals import attach_first_order
-from dealmeter.operators.joins import lookup, mark_matches, semi_join, skew_join
-from dealmeter.operators.keyed import limit_per_key
+from dealmeter.relational.joins import lookup, mark_matches, semi_join, skew_join
+from dealmeter.relational.keyed import limit_per_key
 from dealmeter.rules import DEFAULT_RULES, Rules
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Source, Tables
 
 

@@ -7,7 +7,8 @@ WITH unmatched AS (
 ), pairs AS (
     SELECT * FROM unmatched JOIN typed ON lower(stripped) = lower(ab_reference)
     UNION
-    SELECT * FROM unmatched JOIN typed ON length(stripped) = 15 AND stripped = left(ab_reference, 15)
+    SELECT * FROM unmatched
+    JOIN typed ON length(stripped) = 15 AND stripped = left(ab_reference, 15)
 )
 SELECT ab_reference, customer_id, customer_number,
     CASE WHEN stripped = ab_reference THEN 'padding'

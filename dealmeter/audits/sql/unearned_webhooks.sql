@@ -1,8 +1,8 @@
 SELECT message_id, opportunity_id, received_at,
     (SELECT min(changed_at) FROM {{won_transitions}} w WHERE w.opportunity_id = h.opportunity_id)
         AS first_won_at,
-    if(opportunity_id IN (SELECT opportunity_id FROM {{won_transitions}}), 'before_win', 'never_won')
-        AS finding
+    CASE WHEN opportunity_id IN (SELECT opportunity_id FROM {{won_transitions}})
+        THEN 'before_win' ELSE 'never_won' END AS finding
 FROM {{decode_webhooks}} h SEMI JOIN opportunity USING (opportunity_id)
 WHERE NOT EXISTS (
     SELECT 1 FROM {{won_transitions}} w

@@ -13,8 +13,8 @@ from dealmeter.functions.predicates import none_null
 from dealmeter.functions.times import whole_seconds_between
 from dealmeter.operators.changes import closed_won_transitions
 from dealmeter.operators.contracts import PAIR, count_subscriptions
-from dealmeter.operators.joins import lookup, skew_join
-from dealmeter.operators.ordered import Timeline, as_of_join
+from dealmeter.relational.joins import lookup, skew_join
+from dealmeter.relational.ordered import Timeline, as_of_join
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.sources.tables import Source, Tables
 from dealmeter.sources.webhooks import addressed_webhooks
@@ -88,6 +88,6 @@ def subscription_origins(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _webhooks_of_known_deals(tables: Tables) -> DataFrame:
-    """Each webhook that names an existing deal once, with the deal's account as ``ab_reference``."""
+    """Each webhook for an existing deal once, with the deal's account as ``ab_reference``."""
     deals = tables.opportunity.select("opportunity_id", F.col("account_id").alias("ab_reference"))
     return skew_join(addressed_webhooks(tables.api_message).distinct(), deals, "opportunity_id")

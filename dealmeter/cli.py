@@ -38,6 +38,7 @@ OPTIONS = {
     "max_attempts": {"type": int, "help": "how often a request may be sent in all"},
     "through": {"type": dt.date.fromisoformat, "help": "the date up to which runs are made"},
     "account_id": {"help": "the account to look up"},
+    "opportunity_ids": {"nargs": "+", "metavar": "ID", "help": "the only deals to provision"},
     "quantities": {"type": int, "nargs": "+", "help": "the quantities to price"},
     "lateness": {"help": "a watermark delay, such as '7 days'"},
 }

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmeter.functions import identity
-from dealmeter.operators.joins import skew_join
-from dealmeter.operators.keyed import first_per_key
+from dealmeter.relational.joins import skew_join
+from dealmeter.relational.keyed import first_per_key
 from dealmeter.rules import DEFAULT_RULES, ProfileDefaults, Rules
 from dealmeter.sources.responses import current_billing_customers
 from dealmeter.sources.tables import Source, Tables

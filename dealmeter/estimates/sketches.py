@@ -12,9 +12,9 @@ from dealmeter.functions import times
 from dealmeter.functions.predicates import none_null
 from dealmeter.operators import ladders
 from dealmeter.operators.deals import locate_deals
-from dealmeter.operators.joins import skew_join
+from dealmeter.relational.joins import skew_join
 from dealmeter.rules import DEFAULT_RULES, Rules
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Source, Tables
 from dealmeter.sources.webhooks import addressed_webhooks
 
@@ -107,7 +107,8 @@ def approx_noisy_deals(spark: SparkSession, source: Source) -> DataFrame:
     """Spot the deals that make up about 1 percent or more of the change feed or of the webhooks."""
     tables = Tables(spark, source)
     in_changes = _heavy_hitters(tables.opportunity_change, "changes")
-    return in_changes.unionByName(_heavy_hitters(addressed_webhooks(tables.api_message), "webhooks"))
+    in_webhooks = _heavy_hitters(addressed_webhooks(tables.api_message), "webhooks")
+    return in_changes.unionByName(in_webhooks)
 
 
 def _quantiles(value: Column, levels: dict[str, float]) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from dealmeter.estimates.holdout import is_held_out
 from dealmeter.functions.predicates import equals_any_case, is_present
-from dealmeter.operators.joins import lookup
+from dealmeter.relational.joins import lookup
 from dealmeter.rules import DEFAULT_RULES, Rules
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Source, Tables
 
 HELD_OUT_SIXTEENTHS = 4

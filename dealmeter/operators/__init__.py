@@ -1 +1 @@
-"""The steps that the jobs are composed of, each a function from DataFrames to a DataFrame."""
+"""The business steps that the jobs are composed of: functions from DataFrames to a DataFrame."""

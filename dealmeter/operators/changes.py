@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions import wire
 from dealmeter.functions.predicates import equals_any_case, is_won, none_null
-from dealmeter.operators.joins import skew_join
-from dealmeter.operators.keyed import last_per_key
-from dealmeter.operators.ordered import following, previous, row_number, scan_in_order
+from dealmeter.relational.joins import skew_join
+from dealmeter.relational.keyed import last_per_key
+from dealmeter.relational.ordered import following, previous, row_number, scan_in_order
 from dealmeter.rules import Rules
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 
 DEAL = ("opportunity_id",)
 IN_SEQUENCE = ("change_seq",)
@@ -57,7 +57,8 @@ def closed_won_transitions(changes: DataFrame, rules: Rules) -> DataFrame:
     An insert never counts, nor does a change of type alone. A deal that is reopened and won again
     counts again. Copies of a change needn't be removed: each follows its twin, so keeps the stage.
     """
-    history = scan_in_order(changes, DEAL, IN_SEQUENCE, {"before": previous(F.struct("stage_name"))})
+    neighbours = {"before": previous(F.struct("stage_name"))}
+    history = scan_in_order(changes, DEAL, IN_SEQUENCE, neighbours)
     previous_stage = F.col("before.stage_name")
     is_win = (
         F.col("before").isNotNull()
@@ -107,7 +108,7 @@ def stage_periods(changes: DataFrame) -> DataFrame:
     borders = (
         history.withColumn("place", F.explode(places))
         .where(F.col("place").isNotNull())
-        .select("opportunity_id", "place", F.when(F.col("place") == change_no, start).alias("start"))
+        .select(*DEAL, "place", F.when(F.col("place") == change_no, start).alias("start"))
     )
     measures = {"period_no": row_number(), "next": following(F.struct("place", "start"))}
     periods = scan_in_order(materialize(borders), DEAL, ["place"], measures)

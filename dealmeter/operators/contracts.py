@@ -17,9 +17,10 @@ from dealmeter.functions.predicates import (
     PENDING,
     in_usage_register,
     is_pending,
+    is_present,
 )
-from dealmeter.operators.joins import lookup, skew_join
-from dealmeter.operators.keyed import last_per_key
+from dealmeter.relational.joins import lookup, skew_join
+from dealmeter.relational.keyed import last_per_key
 from dealmeter.rules import Rules
 
 NEWEST = ("recorded_at", "ab_subscription")
@@ -80,6 +81,23 @@ def build_patches(eligible: DataFrame) -> DataFrame:
     )
 
 
+def apply_patches(contracts: DataFrame, patches: DataFrame) -> DataFrame:
+    """Set ``text_field_2`` as the patches say, adding its ``old_value`` and the ``action``."""
+    old, new = F.col("old_value"), F.col("ab_subscription")
+    action = (
+        F.when(new.isNull(), "untouched")
+        .when(old == new, "same")
+        .when(~is_present(old), "filled")
+        .otherwise("overwritten")
+    )
+    return (
+        contracts.withColumnRenamed("text_field_2", "old_value")
+        .join(patches.select("contract_id", "ab_subscription"), "contract_id", "left")
+        .withColumn("text_field_2", F.coalesce(new, old))
+        .select(*contracts.columns, "old_value", action.alias("action"))
+    )
+
+
 def patched_subscription() -> Column:
     """The subscription that a stored patch request carries."""
     return F.from_json("body", "text_field2 string").text_field2

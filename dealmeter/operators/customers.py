@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmeter.functions import wire
-from dealmeter.operators.joins import anti_join, lookup, skew_join
-from dealmeter.operators.keyed import first_per_key
+from dealmeter.relational.joins import anti_join, lookup, skew_join
+from dealmeter.relational.keyed import first_per_key
 from dealmeter.rules import Rules
 from dealmeter.sources.responses import current_contacts, current_quotes
 
@@ -78,7 +78,7 @@ def match_accounts(accounts: DataFrame, billing_customers: DataFrame) -> DataFra
 
 
 def new_customer_deals(deals: DataFrame, billing_customers: DataFrame) -> DataFrame:
-    """The least deal of each account that billing doesn't know: the one to take its profile from."""
+    """The least deal of each account that billing doesn't know, to take its profile from."""
     first_deals = first_per_key(
         deals.select("account_id", "opportunity_id", "quote_id"), ["account_id"], ["opportunity_id"]
     )

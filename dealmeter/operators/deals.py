@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmeter.operators.joins import lookup, mark_matches
-from dealmeter.operators.keyed import first_per_key
+from dealmeter.relational.joins import lookup, mark_matches
+from dealmeter.relational.keyed import first_per_key
 from dealmeter.rules import Rules
 from dealmeter.sources.tables import Tables
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from dealmeter.functions import wire
 from dealmeter.functions.predicates import is_won
 from dealmeter.operators.deals import screen_deals
-from dealmeter.operators.joins import lookup, skew_join
-from dealmeter.operators.ordered import Measure, following, row_number, scan_in_order
 from dealmeter.operators.rate_cards import drop_unpriced_rows, flatten
+from dealmeter.relational.joins import lookup, skew_join
+from dealmeter.relational.ordered import Measure, following, row_number, scan_in_order
 from dealmeter.rules import Rules
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Tables
 
 LADDER = ("opportunity_id", "product_name")
@@ -45,7 +45,8 @@ def map_components(priced: DataFrame, component_map: DataFrame) -> DataFrame:
 
 def billable_rates(tables: Tables, rules: Rules) -> DataFrame:
     """The rates that billing should get: those of won usage deals, for mapped products."""
-    return map_components(ladder_rates(won_usage_deals(tables, rules), tables), tables.component_map)
+    priced = ladder_rates(won_usage_deals(tables, rules), tables)
+    return map_components(priced, tables.component_map)
 
 
 def build_tiers(mapped: DataFrame, **more: Measure) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmeter.functions.predicates import is_present, none_null
-from dealmeter.operators.joins import expand, lookup, semi_join, skew_join
+from dealmeter.relational.joins import expand, lookup, semi_join, skew_join
+from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Tables
 
 RATE_VALUES = ("rate_name", "lower_bound", "unit_price")
@@ -60,6 +61,24 @@ def drop_unpriced_rows(wide: DataFrame) -> DataFrame:
     return wide.where(none_null("account_name", "product_name", *RATE_VALUES))
 
 
+def narrow_to_deals(tables: Tables, opportunities: DataFrame) -> Tables:
+    """The tables cut down to the rows that a few ``opportunities`` reach.
+
+    Each step is written out, so Spark knows how small it is and broadcasts its keys to the scan of
+    the next table. The large tables are then read once but never shuffled.
+    """
+    deals = materialize(opportunities)
+    orders = materialize(semi_join(tables.sales_order, deals, "quote_id"))
+    items = materialize(semi_join(tables.order_item, orders, "order_id"))
+    return tables.replacing(
+        opportunity=deals,
+        crm_account=materialize(semi_join(tables.crm_account, deals, "account_id")),
+        sales_order=orders,
+        order_item=items,
+        consumption_rate=semi_join(tables.consumption_rate, item_schedules(items), "schedule_id"),
+    )
+
+
 def priced_orders(tables: Tables) -> DataFrame:
     """The ``order_id`` of every named item with a complete rate, found from keys alone."""
     named = attach_product_name(tables.order_item, tables.crm_product)

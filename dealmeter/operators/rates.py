@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmeter.operators.joins import lookup, mark_matches
-from dealmeter.operators.keyed import last_per_key
 from dealmeter.operators.rate_cards import RATE_VALUES, item_schedules
+from dealmeter.relational.joins import lookup, mark_matches
+from dealmeter.relational.keyed import last_per_key
 from dealmeter.sources.responses import READ_ORDER
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from dealmeter.functions.predicates import COMPLETE, FLAG, is_won
 from dealmeter.functions.wire import CONTRACT_PATCH, CUSTOMER, EVENT
 from dealmeter.operators import contracts
-from dealmeter.operators.joins import lookup, mark_matches
 from dealmeter.plans.customers import requests_for_won_deals
 from dealmeter.plans.provisioning import Provisioner
 from dealmeter.plans.reconciliation import plan_patches, reconcile_ledger
 from dealmeter.plans.wins import detect_events, publish_events
+from dealmeter.relational.joins import lookup, mark_matches
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.senders import Sender
 from dealmeter.sinks.store import Output, Store

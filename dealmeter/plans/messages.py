@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources import responses
 from dealmeter.sources.tables import Source, Tables

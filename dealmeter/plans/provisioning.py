@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from dealmeter.functions.wire import CUSTOMER, PRICE_POINT, SUBSCRIPTION, to_bod
 from dealmeter.operators import customers, ladders
 from dealmeter.operators.contracts import ledger_rows
 from dealmeter.operators.deals import assess_readiness, is_ready, screen_deals
-from dealmeter.operators.joins import anti_join, lookup, semi_join, skew_join
+from dealmeter.operators.rate_cards import narrow_to_deals
 from dealmeter.plans.messages import accept_webhooks
+from dealmeter.relational.joins import anti_join, lookup, semi_join, skew_join
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.scratch import materialize
 from dealmeter.senders import Sender
 from dealmeter.sinks.outbox import Courier
-from dealmeter.sinks.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.responses import current_billing_customers
 from dealmeter.sources.tables import Source, Tables
@@ -98,6 +100,13 @@ class Provisioner:
         self.store.ledger.append(ledger_rows(served.where(F.col("ab_subscription").isNotNull())))
         return _report_outcomes(served)
 
+    def provision_few(
+        self, opportunities: DataFrame, directory: Directory | None = None
+    ) -> DataFrame:
+        """Like ``provision``, but cheaper if the deals are a small part of all."""
+        narrowed = narrow_to_deals(self.tables, opportunities)
+        return replace(self, tables=narrowed).provision(narrowed.opportunity, directory)
+
     def assess(self, opportunities: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
         """The deals with their readiness ``status``, and the priced rates of the ready ones."""
         screened = materialize(screen_deals(opportunities, self.tables, self.rules, *keep))
@@ -160,14 +169,19 @@ def provision_won_deals(
     *,
     sender: Sender | None = None,
     rules: Rules = DEFAULT_RULES,
+    opportunity_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Provision every won new-customer deal that is ready.
+    """Provision every won new-customer deal that is ready, or only those of ``opportunity_ids``.
 
     One row per such deal. ``status`` is ``customer_failed``, ``subscription_failed`` or
     ``success``, and ``n_components`` counts its accepted price points.
     """
     provisioner = Provisioner.open(spark, source, output, sender, rules)
-    outcomes = provisioner.provision(provisioner.tables.opportunity.where(is_won(rules)))
+    won = provisioner.tables.opportunity.where(is_won(rules))
+    if opportunity_ids is None:
+        outcomes = provisioner.provision(won)
+    else:
+        outcomes = provisioner.provision_few(won.where(won.opportunity_id.isin(*opportunity_ids)))
     return outcomes.where("was_ready").drop("was_ready")
 
 

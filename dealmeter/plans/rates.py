@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmeter.operators.rates import judge_rates, merge_reads
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.responses import rate_reads
 from dealmeter.sources.schemas import SCHEMAS
@@ -30,11 +30,9 @@ def refresh_rates(spark: SparkSession, source: Source, output: Output = None) ->
         "quarantine/rate_records", REJECTED_SCHEMA, ["message_id", "position"]
     ).append_new(rejected.select("message_id", "position", "raw_record", "problem").distinct())
 
-    stored = store.snapshot_table("rates", RATE_SCHEMA)
-    with stored.lock():
-        merged = merge_reads(stored.read_with(tables.consumption_rate, "rate_id"), reads)
-        stored.publish(merged)
-    return merged
+    return store.snapshot_table("rates", RATE_SCHEMA).rewrite_copy(
+        tables.consumption_rate, "rate_id", lambda rates: merge_reads(rates, reads)
+    )
 
 
 def validate_rates(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

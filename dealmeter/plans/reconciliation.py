@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmeter.functions.predicates import COMPLETE, FLAG, is_present
+from dealmeter.functions.predicates import COMPLETE, FLAG
 from dealmeter.functions.wire import CONTRACT_PATCH
 from dealmeter.operators import contracts
-from dealmeter.operators.joins import lookup, semi_join
+from dealmeter.relational.joins import lookup, semi_join
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.senders import Sender, flaky_dry_run_sender
 from dealmeter.sinks.outbox import REQUEST_SCHEMA, Courier
@@ -46,7 +46,7 @@ def reconcile_ledger(usage: DataFrame, store: Store, courier: Courier) -> DataFr
         replies = _by_account(courier.deliver(CONTRACT_PATCH, patches))
         staged = _stage_accounts(contracts.completion_rows(replies, ledger), store)
         if not staged.isEmpty():
-            store.ledger.merge(lambda rows: contracts.merge_account_flags(rows, staged))
+            store.ledger.merge(ledger, contracts.merge_account_flags(ledger, staged))
     return replies
 
 
@@ -132,7 +132,7 @@ def reconcile_confirmed(
         staging.replace(done.select(*contracts.PAIR, F.lit(COMPLETE).alias(FLAG)).distinct())
         staged = staging.read()
         if not staged.isEmpty():
-            store.ledger.merge(lambda rows: contracts.merge_subscription_flags(rows, staged))
+            store.ledger.merge(ledger, contracts.merge_subscription_flags(ledger, staged))
     return (
         lookup(store.ledger.read(), tally, "ab_reference")
         .select(*ledger.columns, "n_accepted", "n_rejected")
@@ -186,21 +186,9 @@ def contract_field_update(
     tables = Tables(spark, source)
     stored = Store(spark, output).snapshot_table("contracts", SCHEMAS["core_contract"])
     patches = plan_patches(tables, tables.billing_ledger, rules)
-    old, new = F.col("old_value"), F.col("ab_subscription")
-    action = (
-        F.when(new.isNull(), "untouched")
-        .when(old == new, "same")
-        .when(~is_present(old), "filled")
-        .otherwise("overwritten")
+    merged = stored.rewrite_copy(
+        tables.core_contract, "contract_id", lambda held: contracts.apply_patches(held, patches)
     )
-    with stored.lock():
-        merged = (
-            stored.read_with(tables.core_contract, "contract_id")
-            .withColumnRenamed("text_field_2", "old_value")
-            .join(patches.select("contract_id", "ab_subscription"), "contract_id", "left")
-            .withColumns({"text_field_2": F.coalesce(new, old), "action": action})
-        )
-        stored.publish(merged)
     return merged.select("contract_id", "customer_id", "old_value", "text_field_2", "action")
 
 

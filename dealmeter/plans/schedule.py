@@ -16,12 +16,12 @@ from dealmeter.functions.predicates import COMPLETE, FLAG
 from dealmeter.functions.times import next_quarter
 from dealmeter.functions.wire import CONTRACT_PATCH
 from dealmeter.operators import contracts
-from dealmeter.operators.joins import lookup, skew_join
-from dealmeter.operators.keyed import last_per_key
 from dealmeter.plans.reconciliation import RECONCILIATION
+from dealmeter.relational.joins import lookup, skew_join
+from dealmeter.relational.keyed import last_per_key
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.scratch import materialize
 from dealmeter.senders import Sender
-from dealmeter.sinks.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.tables import Source, Tables
 
@@ -65,7 +65,7 @@ def reconcile_scheduled_runs(
         log.append_new(patches)
         final = last_per_key(patches, ["contract_id"], ["run_date"])
         courier.deliver(CONTRACT_PATCH, contracts.build_patches(final))
-        store.ledger.merge(lambda rows: complete_rows_seen(rows, patches))
+        store.ledger.merge(ledger, complete_rows_seen(ledger, patches))
         progress.replace(spark.range(1).select(F.lit(last).alias("run_date")))
     return log.read().select(*log.columns)
 

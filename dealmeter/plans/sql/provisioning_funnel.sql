@@ -9,4 +9,5 @@ WITH dated AS (
     HAVING count(*) > 0
 )
 SELECT c.*, CAST(c.n_webhooks AS DOUBLE) / total.n_webhooks AS share
-FROM counted c JOIN counted total ON total.received_month = c.received_month AND total.status = 'all'
+FROM counted c
+JOIN counted total ON total.received_month = c.received_month AND total.status = 'all'

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealmeter.functions.wire import EVENT
 from dealmeter.operators import changes
@@ -77,11 +78,8 @@ def opportunity_upsert(spark: SparkSession, source: Source, output: Output = Non
     tables = Tables(spark, source)
     schema = f"{SCHEMAS['opportunity']}, change_seq bigint"
     stored = Store(spark, output).snapshot_table("opportunities", schema)
-    with stored.lock():
-        initial = tables.opportunity.withColumn("change_seq", F.lit(None).cast("bigint"))
-        snapshot = stored.read_with(initial, "opportunity_id")
-        merged = changes.apply_changes(snapshot, tables.opportunity_change)
-        stored.publish(merged)
+    apply_feed = partial(changes.apply_changes, changes=tables.opportunity_change)
+    merged = stored.rewrite_copy(tables.opportunity, "opportunity_id", apply_feed)
     return merged.select(
         "opportunity_id", "account_id", "quote_id", "stage_name", "opp_type", "change_seq", "action"
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmeter.operators.joins import skew_join
-from dealmeter.sinks.scratch import materialize
+from dealmeter.relational.joins import anti_join, lookup, skew_join
+from dealmeter.scratch import materialize
 
 
 def connected_groups(keyed: DataFrame) -> DataFrame:
@@ -24,16 +24,32 @@ def connected_groups(keyed: DataFrame) -> DataFrame:
     shared = least.where(F.col("size") > 1)
     links = skew_join(keyed, shared, "link_key").select(F.col("member").alias("high"), "low")
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
-    while not _is_flat(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.select(F.col("high").alias("member"), F.col("low").alias("group_id"))
+
+    # Most members hang on a lesser one by their only link. They sit the passes out, then follow.
+    inner = materialize(skew_join(links, _junctions(links), "high", "left_semi"))
+    flat = inner
+    while not _junctions(flat).isEmpty():
+        flat = materialize(_small_star(_large_star(flat)))
+    leaves = anti_join(links, inner, "high")
+    return flat.unionByName(_move_low_ends(leaves, flat)).toDF("member", "group_id")
+
+
+def _junctions(links: DataFrame) -> DataFrame:
+    """The members, as ``high``, that link to a lesser one and have a further link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "member"))
+    degrees = ends.groupBy("member").agg(F.count("*").alias("links"), F.max("is_high").alias("up"))
+    return degrees.where((F.col("up") == 1) & (F.col("links") > 1)).selectExpr("member AS high")
+
+
+def _move_low_ends(links: DataFrame, along: DataFrame) -> DataFrame:
+    """Move the low end of each link on to the least member that ``along`` links it to, if any."""
+    parents = along.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
+    return lookup(links, parents, "low").select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of each link on to the least neighbour of that end, if it has a lesser."""
-    parents = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
-    moved = skew_join(links, parents, "low", "left")
-    return moved.select("high", F.coalesce("parent", "low").alias("low")).distinct()
+    """Link each member's greater neighbours to the least member around it."""
+    return _move_low_ends(links, links).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -42,10 +58,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     moved = skew_join(links, parents, "high")
     return moved.select(child.alias("high"), F.col("parent").alias("low")).distinct()
-
-
-def _is_flat(links: DataFrame) -> bool:
-    """Whether every group is a star: a member that links to a lesser one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "member"))
-    degrees = ends.groupBy("member").agg(F.count("*").alias("links"), F.max("is_high").alias("up"))
-    return degrees.where((F.col("up") == 1) & (F.col("links") > 1)).isEmpty()

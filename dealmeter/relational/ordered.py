@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 
 # Slices have about MIN_SLICE_ROWS rows, or as many more as it takes to get by with MAX_CUTS cuts.
 # That bounds the sample, the cuts and the summaries whatever the size of the table.
@@ -85,8 +85,8 @@ def scan_in_order(
     """Add one column per measure, computed over each key's rows sorted by ``order``.
 
     ``rows`` is read several times, so it should be a scan or a materialized result. Only exact
-    copies may tie in ``order``. No cut can separate those, so they are dropped if one row has enough
-    of them to fill a slice. ``drop_copies`` drops them in any case, which takes one more shuffle.
+    copies may tie in ``order``. No cut can separate those, so they are dropped if one row has
+    enough of them to fill a slice. ``drop_copies`` drops them in any case, for one more shuffle.
     """
     position = F.struct(*order)
     cuts = _choose_cuts(rows, keys, position)
@@ -191,7 +191,9 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> _Cut
     return _Cuts(by_group, max(sizes), coincide=sum(sizes) < sum(fixed["_drawn"].to_pylist()))
 
 
-def _assign_slices(rows: DataFrame, keys: Sequence[str], position: Column, cuts: _Cuts) -> DataFrame:
+def _assign_slices(
+    rows: DataFrame, keys: Sequence[str], position: Column, cuts: _Cuts
+) -> DataFrame:
     """Add ``_slice``, the number of the group's cuts at or before the row, and ``_is_cut``.
 
     This is a binary search with one projection per step, which stays in generated code and reads

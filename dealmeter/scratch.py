@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmeter.sinks.paths import OwnPath, SharedPath
+from dealmeter.paths import OwnPath, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

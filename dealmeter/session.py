@@ -12,6 +12,10 @@ SETTINGS = {
     # Joins on an account, a quote or a schedule count on hot partitions being split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, which understates it: rows with one key compress well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # CRM ids share long prefixes and sort slowly, so hash a side whose partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the INT96 default, this type has file statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The webhook monitors remember message ids, which outgrow the heap.

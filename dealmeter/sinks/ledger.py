@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dealmeter.operators.joins import anti_join
-from dealmeter.operators.keyed import first_per_key
-from dealmeter.sinks.paths import SharedPath
+from dealmeter.paths import SharedPath
+from dealmeter.relational.joins import anti_join
+from dealmeter.relational.keyed import first_per_key
 from dealmeter.sinks.tables import SnapshotTable, Transform
 from dealmeter.sinks.warehouse import lowercase_columns, uppercase_columns
 from dealmeter.sources.schemas import SCHEMAS
@@ -15,11 +16,7 @@ ROW_IDENTITY = ("ab_subscription", "ab_reference", "recorded_at")
 
 
 class Ledger:
-    """The stored ledger. Its files have upper-case column names, as the warehouse wants them.
-
-    Appends and merges take the same lock and start from the rows stored at that moment, so a merge
-    never loses a row that was appended while its run was busy sending patches.
-    """
+    """The stored ledger. Its files have upper-case column names, as the warehouse wants them."""
 
     def __init__(self, folder: SharedPath) -> None:
         self._table = SnapshotTable(folder, SCHEMAS["billing_ledger"].upper())
@@ -37,9 +34,21 @@ class Ledger:
         """Copy in the rows of another ledger that aren't held yet, with their flags and repeats."""
         self._table.extend(_as_stored(lambda held: anti_join(rows, held, ROW_IDENTITY)))
 
-    def merge(self, update: Transform) -> None:
-        """Switch, all at once, to ``update`` of the stored rows."""
-        self._table.rewrite(_as_stored(update))
+    def merge(self, seen: DataFrame, updated: DataFrame) -> None:
+        """Put ``updated`` in place of ``seen``, an earlier ``read``, all at once.
+
+        Rows that were appended since then are carried over as they are, so provisioning may go on
+        while a run is busy sending patches. No other merge may have happened in between.
+        """
+
+        def with_newcomers(latest: DataFrame) -> DataFrame:
+            new_files = sorted(set(latest.inputFiles()) - set(seen.inputFiles()))
+            if not new_files:
+                return updated
+            names = [file.rpartition("/")[2] for file in new_files]
+            return updated.unionByName(latest.where(F.col("_metadata.file_name").isin(names)))
+
+        self._table.rewrite(_as_stored(with_newcomers))
 
 
 def _as_stored(step: Transform) -> Transform:

@@ -7,17 +7,22 @@ works on object stores. The holder keeps renewing its claim; the claim of a kill
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from dealmeter.sinks.paths import OwnPath, SharedPath
+from py4j.protocol import Py4JJavaError
+
+from dealmeter.paths import OwnPath, SharedPath
 
 LEASE_SECONDS = 60.0
 RENEWALS_PER_LEASE = 6
 
+_log = logging.getLogger(__name__)
+
 
 class LockHeld(RuntimeError):
     """Another run held the lock for longer than this one was willing to wait."""
@@ -40,7 +45,10 @@ def exclusive(
 
     def renew() -> None:
         while not released.wait(lease_seconds / RENEWALS_PER_LEASE):
-            claim.touch()
+            try:
+                claim.touch()
+            except Py4JJavaError as error:
+                _log.warning("could not renew %s, will try again: %s", claim.uri, error)
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()

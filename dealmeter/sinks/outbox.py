@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from dealmeter import senders
 from dealmeter.functions.wire import KINDS
-from dealmeter.operators.keyed import last_per_key
-from dealmeter.sinks.paths import SharedPath
-from dealmeter.sinks.scratch import materialize
+from dealmeter.paths import SharedPath
+from dealmeter.relational.keyed import last_per_key
+from dealmeter.scratch import materialize
 from dealmeter.sinks.tables import AppendTable
 
 # target_id is the remote record that a request addresses, origin_id the deal or account it is for.

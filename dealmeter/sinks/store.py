@@ -9,12 +9,12 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmeter.paths import SharedPath
+from dealmeter.scratch import scratch_folder
 from dealmeter.senders import Sender, dry_run_sender
 from dealmeter.sinks.ledger import Ledger
 from dealmeter.sinks.lock import LEASE_SECONDS, exclusive
 from dealmeter.sinks.outbox import Courier, Outbox
-from dealmeter.sinks.paths import SharedPath
-from dealmeter.sinks.scratch import scratch_folder
 from dealmeter.sinks.tables import AppendTable, SnapshotTable, Transform, UpsertTable
 from dealmeter.sources.schemas import SCHEMAS
 

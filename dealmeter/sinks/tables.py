@@ -11,8 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from dealmeter.paths import OwnPath, SharedPath
 from dealmeter.sinks.lock import exclusive
-from dealmeter.sinks.paths import OwnPath, SharedPath
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -39,12 +39,10 @@ class _Table:
         """Keep other writers out of the table during the block."""
         return exclusive(self.folder, WRITER_WAIT_SECONDS)
 
-    def _scan(self, files: SharedPath | None) -> DataFrame:
-        spark = self.folder.spark
-        if files is not None:
-            return spark.read.schema(self.schema).parquet(files.uri)
-        # The optimizer sees that this is empty and drops any join with it.
-        return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
+    def _no_rows(self) -> DataFrame:
+        """An empty frame that the optimizer knows to be empty, so that it drops joins with it."""
+        nothing = f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0"
+        return self.folder.spark.sql(nothing)
 
 
 @dataclass(frozen=True)
@@ -64,7 +62,9 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if the table doesn't exist yet."""
-        return self._scan(self.folder if self.exists() else None)
+        if not self.exists():
+            return self._no_rows()
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.uri)
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those of ``rows``, which have distinct keys, whose key isn't stored yet."""
@@ -82,9 +82,9 @@ class SnapshotTable(_Table):
     """A table that is replaced as a whole.
 
     Each replacement is written to a new numbered folder, and the newest complete folder is the
-    table. A stop therefore leaves the old or the new rows, never a mixture. Superseded versions stay
-    for whoever is still reading them. A long run removes all but the last few that it wrote itself;
-    expiring those of earlier runs is left to the storage.
+    table. A stop therefore leaves the old or the new rows, never a mixture. Superseded versions
+    stay for whoever is still reading them. A long run removes all but the last few that it wrote
+    itself; expiring those of earlier runs is left to the operator.
     """
 
     _own_versions: list[OwnPath] = field(default_factory=list, init=False, compare=False)
@@ -94,47 +94,56 @@ class SnapshotTable(_Table):
         folders = (self.folder / name for _, name in sorted(self._versions(), reverse=True))
         return next((folder for folder in folders if folder.is_complete()), None)
 
-    def exists(self) -> bool:
-        """Whether a version was ever completed."""
-        return self.current_version() is not None
-
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if the table doesn't exist yet."""
-        return self._scan(self.current_version())
-
-    def read_with(self, original: DataFrame, key: str) -> DataFrame:
-        """The stored rows, and the rows of ``original`` whose ``key`` isn't among them."""
-        held = self.read()
-        return held.unionByName(original.join(held, key, "left_anti"))
+        version = self.current_version()
+        return self._no_rows() if version is None else self._scan(version, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, also if there are none."""
-        self.rewrite(lambda _: rows)
+        self.rewrite(lambda _: rows.select(*self.columns))
 
-    def rewrite(self, change: Transform) -> None:
-        """Replace the table with ``change`` of its latest rows, with no write in between."""
+    def rewrite(self, change: Transform) -> DataFrame:
+        """Replace the table with ``change`` of its latest rows, with no write in between.
+
+        Returns the rows as written. Columns that ``change`` adds, such as a note of what it did to
+        a row, are returned too but aren't part of the table.
+        """
         with self.lock():
-            self.publish(change(self.read()))
+            rows = change(self.read())
+            return self._scan(self._publish(rows), rows.schema)
 
-    def publish(self, rows: DataFrame) -> None:
-        """Write the next version. The caller holds the lock."""
-        last_number = max((number for number, _ in self._versions()), default=0)
-        version = self.folder.new_child(f"version-{last_number + 1:08d}")
-        self._write(rows.select(*self.columns), version)
-        self._own_versions.append(version)
-        if len(self._own_versions) > OWN_VERSIONS_KEPT:
-            self._own_versions.pop(0).remove()
+    def rewrite_copy(self, original: DataFrame, key: str, change: Transform) -> DataFrame:
+        """Like ``rewrite``, after taking in the rows of ``original`` whose ``key`` is missing."""
+
+        def take_in_and_change(held: DataFrame) -> DataFrame:
+            missing = original.join(held, key, "left_anti")
+            return change(held.unionByName(missing, allowMissingColumns=True))
+
+        return self.rewrite(take_in_and_change)
 
     def extend(self, additions: Transform) -> None:
         """Add ``additions`` of the latest rows to them, without rewriting any file."""
         with self.lock():
+            rows = additions(self.read()).select(*self.columns)
             current = self.current_version()
-            rows = additions(self._scan(current)).select(*self.columns)
             if current is None:
-                self.publish(rows)
+                self._publish(rows)
             else:
                 rows.write.mode("append").options(**_COMMIT_PER_TASK).parquet(current.uri)
 
+    def _publish(self, rows: DataFrame) -> SharedPath:
+        last_number = max((number for number, _ in self._versions()), default=0)
+        version = self.folder.new_child(f"version-{last_number + 1:08d}")
+        self._write(rows, version)
+        self._own_versions.append(version)
+        if len(self._own_versions) > OWN_VERSIONS_KEPT:
+            self._own_versions.pop(0).remove()
+        return version
+
+    def _scan(self, version: SharedPath, schema: StructType | str) -> DataFrame:
+        return version.spark.read.schema(schema).parquet(version.uri)
+
     def _write(self, rows: DataFrame, version: SharedPath) -> None:
         rows.write.parquet(version.uri)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from dealmeter.sinks.paths import SharedPath
+from dealmeter.paths import SharedPath
 from dealmeter.sinks.tables import SnapshotTable
 
 # Files with line breaks inside fields can't be split, so they are kept small enough for one task.
@@ -42,16 +43,8 @@ class LoadFiles(SnapshotTable):
     def _write(self, rows: DataFrame, version: SharedPath) -> None:
         rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(version.uri)
 
-    def _scan(self, files: SharedPath | None) -> DataFrame:
-        if files is None:
-            return super()._scan(files)
+    def _scan(self, version: SharedPath, schema: StructType | str) -> DataFrame:
         # Spark reads "" as null unless some other text stands for null, so name one that no field
         # can hold. Empty fields without quotes are still null.
-        reader = self.folder.spark.read.schema(self.schema).options(**CSV_DIALECT)
-        return reader.csv(
-            files.uri,
-            nullValue=uuid.uuid4().hex,
-            multiLine=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-        )
+        reader = version.spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex)
+        return reader.csv(version.uri, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")

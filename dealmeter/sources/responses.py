@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions import json_text
 from dealmeter.functions.predicates import is_present
-from dealmeter.operators.keyed import last_per_key
+from dealmeter.relational.keyed import last_per_key
 
 READ_ORDER = ("received_at", "message_id", "position")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import os
 from collections.abc import Mapping
 
@@ -19,13 +20,18 @@ class Tables:
     ``source`` is a folder that holds each table as ``<name>.parquet``, or a mapping from table
     names to DataFrames, for instance of catalog or JDBC tables. These are fitted to the declared
     schemas by column name, in any letter case. A job needs only the tables that it reads.
-    A DataFrame that is passed by keyword stands in for the table of that name.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, **replaced: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, source: Source) -> None:
         self._spark = spark
         self._folder = None if isinstance(source, Mapping) else os.fspath(source)
-        self._frames = {**source, **replaced} if self._folder is None else replaced
+        self._frames = dict(source) if self._folder is None else {}
+
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables, except for those that are given by name."""
+        changed = copy.copy(self)
+        changed._frames = {**self._frames, **frames}
+        return changed
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with its declared schema."""

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from dealmeter.functions.predicates import is_won
 from dealmeter.functions.wire import EVENT
 from dealmeter.operators.changes import latest_changes
-from dealmeter.operators.joins import lookup, semi_join
 from dealmeter.plans.wins import detect_events, won_events
+from dealmeter.relational.joins import lookup, semi_join
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.scratch import materialize
 from dealmeter.senders import Sender
-from dealmeter.sinks.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Source, Tables

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmeter.sinks.paths import SharedPath
-from dealmeter.sinks.scratch import scratch_scope
+from dealmeter.paths import SharedPath
+from dealmeter.scratch import scratch_scope
 from dealmeter.sinks.store import Store
 from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Tables

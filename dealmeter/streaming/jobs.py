@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmeter.functions.predicates import FLAG
 from dealmeter.functions.wire import SUBSCRIPTION
 from dealmeter.operators.contracts import PAIR, usage_contracts
-from dealmeter.operators.joins import semi_join
 from dealmeter.plans.messages import accept_webhooks
 from dealmeter.plans.provisioning import Directory, Provisioner, describe_subscriptions
 from dealmeter.plans.reconciliation import reconcile_ledger
+from dealmeter.relational.joins import semi_join
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.senders import Sender
 from dealmeter.sinks.store import Output, Store
@@ -18,6 +18,9 @@ from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Source, Tables
 from dealmeter.streaming.feeds import REPLAY, Feed, StreamJob
 
+# A micro-batch that names less than this share of the deals gets by without shuffling the tables.
+SMALL_BATCH_SHARE = 0.05
+
 
 def stream_provision(
     spark: SparkSession,
@@ -36,10 +39,12 @@ def stream_provision(
     provisioner = Provisioner.open(spark, source, output, sender, rules)
     tables, store = provisioner.tables, provisioner.store
     directory = Directory.of(tables.api_message).materialized()
+    few = tables.opportunity.count() * SMALL_BATCH_SHARE
 
     def write_batch(messages: DataFrame, _batch_id: int) -> None:
         webhooks = accept_webhooks(messages, store)
-        provisioner.provision(semi_join(tables.opportunity, webhooks, "opportunity_id"), directory)
+        provision = provisioner.provision_few if webhooks.count() < few else provisioner.provision
+        provision(semi_join(tables.opportunity, webhooks, "opportunity_id"), directory)
 
     StreamJob("provision", ["api_message"], write_batch).run(tables, store, feed)
     replies = store.outbox.attach_created_ids(SUBSCRIPTION, store.outbox.requests(SUBSCRIPTION))

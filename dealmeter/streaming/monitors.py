@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealmeter.functions.times import add_seconds, utc_hour
-from dealmeter.operators.joins import mark_matches
-from dealmeter.operators.keyed import last_per_key
+from dealmeter.relational.keyed import last_per_key
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.tables import Source, Tables
@@ -97,13 +96,14 @@ def count_per_hour(webhooks: DataFrame, opportunities: DataFrame) -> DataFrame:
     """The hourly counts of distinct webhooks, which are summed per deal before any join."""
     deal, calls = F.col("opportunity_id"), F.col("count")
     per_deal = webhooks.groupBy(utc_hour("received_at").alias("hour_start"), deal).count()
+    known = opportunities.select(deal, F.lit(True).alias("is_known"))
     return (
-        mark_matches(per_deal, opportunities, "opportunity_id", "is_known")
+        per_deal.join(known, "opportunity_id", "left")
         .groupBy("hour_start")
         .agg(
             F.sum(calls).alias("n_webhooks"),
             F.sum(F.when(deal.isNull(), calls)).alias("n_bad"),
-            F.sum(F.when(deal.isNotNull() & ~F.col("is_known"), calls)).alias("n_unknown"),
+            F.sum(F.when(deal.isNotNull() & F.col("is_known").isNull(), calls)).alias("n_unknown"),
         )
         .fillna(0)
     )

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions.predicates import none_null
 from dealmeter.functions.times import add_seconds
-from dealmeter.operators.joins import semi_join, skew_join
-from dealmeter.operators.keyed import first_per_key
-from dealmeter.operators.ordered import Timeline, as_of_join
+from dealmeter.relational.joins import semi_join, skew_join
+from dealmeter.relational.keyed import first_per_key
+from dealmeter.relational.ordered import Timeline, as_of_join
 from dealmeter.rules import DEFAULT_RULES, Rules
-from dealmeter.sinks.scratch import materialize
+from dealmeter.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Source, Tables
@@ -57,7 +57,8 @@ def stream_await_orders(
         new_orders = batch.where(none_null("order_id"))
         orders.upsert(new_orders, batch_id)
 
-        quotes = tables.opportunity.select("opportunity_id", "quote_id").where(none_null("quote_id"))
+        quoted = tables.opportunity.where(none_null("quote_id"))
+        quotes = quoted.select("opportunity_id", "quote_id")
         arrived = skew_join(batch.drop("quote_id"), quotes, "opportunity_id")
         waiting = matches.read(lambda it: it.where(F.col("received_at").between(earliest, latest)))
         affected = semi_join(waiting, new_orders, "quote_id")
@@ -71,7 +72,7 @@ def stream_await_orders(
 
 
 def match_orders(webhooks: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
-    """Add the earliest order of each webhook's quote in its time window, ends included, or nulls."""
+    """Add the quote's earliest order in each webhook's time window, ends included, or nulls."""
     opens_at = add_seconds("received_at", -rules.order_lookback_seconds)
     matched = as_of_join(
         Timeline(webhooks.withColumn("opens_at", opens_at), time="opens_at", id="message_id"),

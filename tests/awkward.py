@@ -17,6 +17,7 @@ STAGES = ["Closed Won"] * 6 + ["closed won", "Closed Won ", "Closed Lost", "Prop
 TYPES = ["New Logo"] * 8 + ["NEW LOGO", " New Logo", "Renewal", None]
 TEXTS = ["Acme", 'a "b", c\\', " pad ", "two\nlines", "cr\r\nlf\r", "日本 🌿", "#x", "\\N", "", None]
 PRODUCT_NAMES = ["Meter", "Meter Lite", "meter", "Meter ", "Café ～", "Café 🌿", "a:b", ""]
+KINDS = ["webhook"] * 4 + ["quote", "contact", "rate", "billing", "Webhook"]
 FLAGS = ["FALSE", "FALSE", "false", "true", "TRUE", " false", "0", "", None]
 REGISTERS = ["Cash Metered", "legacy CASH", " cash ", "Cache", "", None]
 BOUNDS = [1, 1, 0, 2, 100, 101, 1000, 1001, 10000, 10001, -5, 2**40, 2**63 - 1, None]
@@ -103,7 +104,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return pick([f"555-{number}", f"(555) {number}", number, "555.555.5555", None])
 
     def line() -> dict | None:
-        return pick([{"line_id": "l", "product_id": dice.key(products, None, "", "p?")}] * 9 + [None])
+        sold = {"line_id": "l", "product_id": dice.key(products, None, "", "p?")}
+        return pick([sold] * 9 + [None])
 
     def price() -> Decimal | None:
         return pick([*map(Decimal, PRICES), None])
@@ -136,7 +138,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             "SBQQ__Price__c": pick([4, 0.25, 0.1234565, -0.1234565, 1e-9, None, "4", True, 1e12]),
         }
 
-    kinds = dice.choices(["webhook"] * 4 + ["quote", "contact", "rate", "billing", "Webhook"], k=1100)
+    kinds = dice.choices(KINDS, k=1100)
     return {
         "opportunity_change": dice.with_copies(
             [

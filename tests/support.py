@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from dealmeter.operators import ordered
+from dealmeter.definitions import definition
+from dealmeter.relational import ordered
 from dealmeter.senders import Rejected, Request, Sender
 from dealmeter.sources.schemas import SCHEMAS
 
@@ -79,9 +80,10 @@ def run_sql(source: Path, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
-def sql_rows(source: Path, statement: str) -> list[tuple]:
-    """The rows of a DuckDB statement as tuples."""
-    return _tuples(run_sql(source, statement))
+def defined_rows(source: Path, name: str, *columns: str) -> list[tuple]:
+    """The rows of one of the library's SQL definitions as tuples, in no order."""
+    table = run_sql(source, definition(name))
+    return _tuples(table.select(columns) if columns else table)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

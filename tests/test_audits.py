@@ -6,10 +6,9 @@ from decimal import Decimal
 
 from dealmeter import Rules, audits
 from dealmeter.audits import ladders
-from dealmeter.definitions import definition
 from tests.awkward import awkward_tables
 from tests.example import EXAMPLE, response
-from tests.support import rows, sql_rows
+from tests.support import defined_rows, rows
 
 
 def test_each_step_of_the_row_limit_cuts_rates(spark, example):
@@ -42,7 +41,7 @@ def test_a_named_account_is_looked_up(spark, example):
 def test_the_nearest_name_is_the_same_for_any_page_size(spark, awkward, monkeypatch):
     monkeypatch.setattr(ladders, "MAPPED_NAMES_PER_PAGE", 1)
 
-    expected = sorted(sql_rows(awkward, definition("unmapped_products")))
+    expected = sorted(defined_rows(awkward, "unmapped_products"))
     assert rows(audits.unmapped_products(spark, awkward)) == expected
 
 
@@ -74,10 +73,13 @@ def test_later_rate_reads_make_price_points_stale(spark, make_source):
 
 
 def test_stale_price_points_are_those_whose_requests_would_differ(spark, awkward, make_source):
-    refreshed = sql_rows(awkward, definition("refresh_rates"))
+    refreshed = defined_rows(awkward, "refresh_rates")
     later = make_source(**{**awkward_tables(seed=1), "consumption_rate": refreshed})
-    bodies = f"SELECT opportunity_id, product_name, prices FROM ({definition('price_points')})"
-    differing = {row[:2] for row in set(sql_rows(awkward, bodies)) ^ set(sql_rows(later, bodies))}
+    before, after = (
+        set(defined_rows(source, "price_points", "opportunity_id", "product_name", "prices"))
+        for source in (awkward, later)
+    )
+    differing = {row[:2] for row in before ^ after}
 
     stale = audits.stale_price_points(spark, awkward)
 

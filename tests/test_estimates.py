@@ -12,12 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealmeter import estimates, plans
-from dealmeter.definitions import definition
 from dealmeter.estimates.customer_search import search_customers
 from dealmeter.rules import ProfileDefaults
 from dealmeter.sources.tables import Tables
 from tests.example import response
-from tests.support import rows, sql_rows
+from tests.support import defined_rows, rows
 
 
 @pytest.fixture
@@ -39,13 +38,7 @@ def assert_quantiles(values: list, found: list, levels: list[float], tolerance:
 
 
 def test_order_delays(spark, source):
-    delays = sql_rows(
-        source,
-        f"""SELECT CAST(date_trunc('month', won_at) AS DATE),
-            list((epoch_us(created_at) - epoch_us(won_at)) / 1e6)
-        FROM opportunity JOIN ({definition("first_orders")}) USING (quote_id)
-        WHERE won_at IS NOT NULL GROUP BY 1 ORDER BY 1""",
-    )
+    delays = sorted(defined_rows(source, "order_delays"))
 
     found = rows(estimates.approx_order_delay(spark, source))
 
@@ -55,12 +48,7 @@ def test_order_delays(spark, source):
 
 
 def test_price_bands(spark, source):
-    prices = sql_rows(
-        source,
-        f"""SELECT component_id, list(unit_price)
-        FROM ({definition("priced_rates")}) JOIN component_map USING (product_name)
-        GROUP BY 1 ORDER BY 1""",
-    )
+    prices = sorted(defined_rows(source, "component_prices"))
 
     found = rows(estimates.approx_price_bands(spark, source))
 
@@ -70,11 +58,7 @@ def test_price_bands(spark, source):
 
 
 def test_active_deals(spark, source):
-    days = sql_rows(
-        source,
-        "SELECT CAST(changed_at AS DATE), list(opportunity_id) FROM opportunity_change "
-        "GROUP BY 1 ORDER BY 1",
-    )
+    days = sorted(defined_rows(source, "changed_deals"))
 
     found = rows(estimates.approx_active_deals(spark, source))
 
@@ -85,16 +69,12 @@ def test_active_deals(spark, source):
 
 
 def test_noisy_deals(spark, source):
-    feeds = {
-        "changes": "opportunity_change",
-        "webhooks": f"api_message JOIN ({definition('decode_webhooks')}) USING (message_id)",
-    }
+    exact = defined_rows(source, "feed_counts")
 
     found = rows(estimates.approx_noisy_deals(spark, source))
 
-    for feed, table in feeds.items():
-        counting = f"SELECT opportunity_id, count(*) FROM {table} WHERE opportunity_id IS NOT NULL"
-        counts = dict(sql_rows(source, f"{counting} GROUP BY 1"))
+    for feed in ("changes", "webhooks"):
+        counts = {deal: count for name, deal, count in exact if name == feed}
         total = sum(counts.values())
         reported = {deal: rest for name, deal, *rest in found if name == feed}
         assert {deal for deal, count in counts.items() if count >= 0.01 * total} <= set(reported)
@@ -121,12 +101,7 @@ def md5_starts_with(text: str, digits: str) -> bool:
 
 def split_rates(source) -> tuple[list[Decimal], list[tuple]]:
     """The prices that the model may learn from, and the other rates."""
-    taken = sql_rows(
-        source,
-        f"""SELECT schedule_id, rate_id, min(product_id), lower_bound, unit_price
-        FROM consumption_rate JOIN ({definition("listed_schedules")}) USING (schedule_id)
-        WHERE lower_bound IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL ORDER BY rate_id""",
-    )
+    taken = sorted(defined_rows(source, "product_rates"), key=lambda row: row[1])
     training = {row for row in taken if (row[4] or 0) > 0 and not md5_starts_with(row[0], "012")}
     return [row[4] for row in training], [row[1:] for row in taken if row not in training]
 
@@ -176,8 +151,7 @@ def test_win_scores_rank_held_out_deals(spark, typical):
 
 
 def test_every_deal_outside_the_training_rows_is_scored(spark, awkward):
-    stages = sql_rows(awkward, "SELECT opportunity_id, lower(stage_name) FROM opportunity")
-    labels = {deal: {"closed won": 1, "closed lost": 0}.get(stage) for deal, stage in stages}
+    labels = dict(defined_rows(awkward, "deal_labels"))
 
     scored = rows(estimates.learned_win_scores(spark, awkward))
 

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dealmeter.operators import ordered
-from dealmeter.operators.joins import anti_join, expand, lookup, mark_matches, semi_join
-from dealmeter.operators.keyed import first_per_key, last_per_key, limit_per_key
-from dealmeter.operators.linkage import connected_groups
-from dealmeter.operators.ordered import Timeline, as_of_join, scan_in_order
+from dealmeter.relational import ordered
+from dealmeter.relational.joins import anti_join, expand, lookup, mark_matches, semi_join
+from dealmeter.relational.keyed import first_per_key, last_per_key, limit_per_key
+from dealmeter.relational.linkage import connected_groups
+from dealmeter.relational.ordered import Timeline, as_of_join, scan_in_order
 from tests.support import at, physical_plan, rows, use_tiny_slices
 
 

@@ -47,7 +47,9 @@ def test_the_latest_read_of_a_record_wins_even_if_null(spark, make_source, outpu
     source = make_source(
         api_message=[
             response(1, "contact", {"Id": "C1", "Email": "a"}, {"Id": "", "Email": "b"}),
-            response(2, "contact", {"Id": "C1"}, {"Id": "C2", "Email": "c"}, {"Id": "C2", "Email": ""}),
+            response(
+                2, "contact", {"Id": "C1"}, {"Id": "C2", "Email": "c"}, {"Id": "C2", "Email": ""}
+            ),
             (3, "contact", at(3), '{"records": [{"Id": "C1", "Email": "d"}'),
             (4, "contact", at(4), '{"errorCode": "BUSY"}'),
         ]

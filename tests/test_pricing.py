@@ -52,7 +52,8 @@ def test_price_points_are_in_wire_format(spark, example):
 
 def test_the_sku_token_is_configurable_and_its_case_counts(spark, example):
     assert rows(plans.sku_gate(spark, example).where("NOT qualifies")) == [("O4", 0, False)]
-    assert plans.sku_gate(spark, example, rules=Rules(sku_token="cash")).where("qualifies").isEmpty()
+    in_lower_case = plans.sku_gate(spark, example, rules=Rules(sku_token="cash"))
+    assert in_lower_case.where("qualifies").isEmpty()
 
 
 def test_two_deals_of_a_new_account_make_one_customer_request(spark, example):

@@ -6,12 +6,11 @@ import json
 
 import pytest
 
-from dealmeter import Rules, dry_run_sender, plans
-from dealmeter.definitions import definition
+from dealmeter import Rules, plans
 from dealmeter.sinks.ledger import Ledger
 from dealmeter.sinks.outbox import Courier
 from dealmeter.sinks.store import Store
-from tests.support import Stop, created_id, rows, sql_rows, stop_at
+from tests.support import Stop, created_id, defined_rows, rows, stop_at
 
 ALL_REQUESTS = [
     "customer:A1",
@@ -77,7 +76,11 @@ def test_rejections_stop_only_what_depends_on_them(spark, example, output, store
 
     retried = plans.provision_won_deals(spark, example, output, sender=remote.sender())
 
-    assert rows(retried, *shown) == [("O1", "success", 2), ("O2", "success", 0), ("O3", "success", 0)]
+    assert rows(retried, *shown) == [
+        ("O1", "success", 2),
+        ("O2", "success", 0),
+        ("O3", "success", 0),
+    ]
     assert remote.new_keys() == [key for key in ALL_REQUESTS if key != "price_point:O3:Plan 1"]
 
 
@@ -122,6 +125,14 @@ def test_webhooks_and_the_backfill_share_out_the_deals(spark, example, output, s
     assert rows(store.quarantined_messages.read(), "payload") == [('{"body": "cut sh',)]
 
 
+def test_a_few_deals_end_as_they_do_in_bulk(spark, typical):
+    expected = sorted(defined_rows(typical, "provision_won_deals"))[::20]
+
+    outcomes = plans.provision_won_deals(spark, typical, opportunity_ids=[it[0] for it in expected])
+
+    assert rows(outcomes) == expected
+
+
 def test_a_kept_output_needs_an_explicit_sender(spark, example, output):
     with pytest.raises(ValueError, match="needs a sender"):
         plans.provision_won_deals(spark, example, output)
@@ -146,7 +157,8 @@ def test_the_cycle_ends_in_the_same_tables_after_restarts(
     def run(folder: str) -> list[list[tuple]]:
         sender, kept = remote.sender("event:O3"), Store(spark, tmp_path / folder)
         fates = plans.deal_to_contract_cycle(spark, example, tmp_path / folder, sender=sender)
-        return [*map(rows, (fates, kept.ledger.read(), kept.outbox.requests(), kept.outbox.attempts()))]
+        stored = (kept.ledger.read(), kept.outbox.requests(), kept.outbox.attempts())
+        return [rows(table) for table in (fates, *stored)]
 
     unbroken, calls = run("unbroken"), remote.new_calls()
     for next_kind in ("customer", "contract_patch"):
@@ -163,44 +175,21 @@ def test_the_cycle_ends_in_the_same_tables_after_restarts(
     ]
 
 
-def test_the_outbox_holds_exactly_what_the_three_jobs_send(spark, typical, output):
-    def keys(kind: str, name: str, target: str, condition: str = "true") -> list[tuple]:
-        columns = f"'{kind}', request_key, CAST({target} AS VARCHAR)"
-        return sql_rows(typical, f"SELECT {columns} FROM ({definition(name)}) WHERE {condition}")
-
-    cleared = f"""opportunity_id IN (
-        SELECT opportunity_id FROM ({definition("provision_won_deals")})
-        WHERE status <> 'customer_failed')"""
-    expected = [
-        *keys("event", "publish_won_events", "opportunity_id"),
-        *keys("customer", "customer_requests", "reference"),
-        *keys("price_point", "price_points", "component_id", f"is_valid AND {cleared}"),
-        *keys("subscription", "subscription_requests", "customer_reference", cleared),
-        *keys("contract_patch", "contract_patches", "contract_id"),
-    ]
-
-    plans.request_outbox(spark, typical, output, sender=dry_run_sender)
-    queued = rows(plans.request_outbox(spark, typical, output, sender=dry_run_sender))
+def test_queueing_everything_again_adds_nothing(spark, example, output, remote):
+    queued = rows(plans.request_outbox(spark, example, output, sender=remote.sender()))
 
-    assert [row[:3] for row in queued] == sorted(expected)
-    assert all(isinstance(json.loads(body), dict) for *_, body in queued)
+    assert rows(plans.request_outbox(spark, example, output, sender=remote.sender())) == queued
     by_folder = spark.read.parquet(str(output / "outbox"))
     assert rows(by_folder, "kind", "request_key", "target_id", "body") == queued
+    assert len(list((output / "outbox").glob("kind=*"))) == 5
 
 
-def test_each_dispatched_request_has_the_receipt_of_its_reply(spark, typical):
-    expected = sql_rows(
-        typical,
-        f"""SELECT request_key, kind, reply % 20 <> 0, CASE WHEN reply % 20 <> 0 THEN reply END
-        FROM (
-            SELECT *, CAST('0x' || left(md5(request_key), 15) AS BIGINT) AS reply
-            FROM (
-                SELECT request_key, 'customer' AS kind FROM ({definition("customer_requests")})
-                UNION ALL
-                SELECT request_key, 'contract_patch' FROM ({definition("contract_patches")})))""",
-    )
+def test_dispatching_again_sends_only_what_failed(spark, example, output, remote):
+    first = plans.dispatch_requests(spark, example, output, sender=remote.sender("customer"))
+    assert rows(first)[-1] == ("customer:A1", "customer", False, None, "Rejected: not today")
+    assert len(remote.new_keys()) == 4
 
-    receipts = rows(plans.dispatch_requests(spark, typical))
+    second = plans.dispatch_requests(spark, example, output, sender=remote.sender())
 
-    assert [row[:4] for row in receipts] == sorted(expected)
-    assert {(ok, bool(error)) for _, _, ok, _, error in receipts} == {(True, False), (False, True)}
+    assert rows(second)[3:] == [("customer:A1", "customer", True, created_id("customer:A1"), None)]
+    assert remote.new_keys() == ["customer:A1"]

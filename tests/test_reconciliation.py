@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -78,8 +79,12 @@ def test_one_rejected_patch_keeps_its_account_pending(spark, example, output, re
     assert remote.new_keys() == ["contract_patch:11:9"]
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(plans.reconcile_contracts, AFTER), (plans.reconcile_confirmed, {**AFTER, "8": None})],
+)
 def test_a_row_appended_during_the_run_stays_pending(
-    spark, example, output, store, remote, monkeypatch
+    spark, example, output, store, remote, monkeypatch, job, expected
 ):
     dispatch = Courier.dispatch
 
@@ -90,9 +95,9 @@ def test_a_row_appended_during_the_run_stays_pending(
 
     monkeypatch.setattr(Courier, "dispatch", dispatch_while_provisioning)
 
-    merged = plans.reconcile_confirmed(spark, example, output, sender=remote.sender())
+    merged = job(spark, example, output, sender=remote.sender())
 
-    assert flags(merged) == {**AFTER, "8": None, "99": "FALSE"}
+    assert flags(merged) == {**expected, "99": "FALSE"}
 
 
 def test_retries_resume_and_end_in_quarantine(spark, example, output, store, remote, monkeypatch):
@@ -164,7 +169,7 @@ def test_catching_up_equals_running_each_quarter(spark, awkward, output, store,
         )
         assert rows(logged) == [patch for patch in log if patch[0] <= (through or dt.date.max)]
 
-    assert rows(store.ledger.read()) == rows(spark.createDataFrame(ledger, SCHEMAS["billing_ledger"]))
+    assert Counter(rows(store.ledger.read())) == Counter(ledger)
     assert (output / "patch_log" / "run_date=2025-04-01").is_dir()
     last_patches = {f"contract_patch:{n}:{value}" for n, value in {p[1]: p[3] for p in log}.items()}
     assert last_patches <= set(remote.new_keys())

@@ -17,10 +17,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dealmeter import plans
+from dealmeter.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from dealmeter.sinks import tables as table_module
 from dealmeter.sinks.lock import LockHeld, exclusive
 from dealmeter.sinks.outbox import SENDER_TASKS_SETTING
-from dealmeter.sinks.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from dealmeter.sinks.store import Store
 from dealmeter.sinks.warehouse import LoadFiles
 from dealmeter.sources.schemas import SCHEMAS

@@ -89,6 +89,7 @@ def test_deals_and_customers_are_provisioned_once(arrive, catch_up, store, remot
     with pytest.raises(StreamingQueryException):
         run()
     arrive("api_message", webhook(3, "O1"), webhook(4, "O2", -1e8))
+    monkeypatch.setattr(streaming.jobs, "SMALL_BATCH_SHARE", 1)
 
     assert rows(run(), "opportunity_id", "n_components") == [("O1", 2), ("O2", 0)]
     assert remote.new_keys() == [

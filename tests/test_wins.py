@@ -58,7 +58,9 @@ def test_a_rerun_posts_only_the_rejected_events(spark, example, output, store, r
     second = plans.publish_won_events(spark, example, output, sender=remote.sender())
 
     assert rows(second, "ok") == [(True,)] * 3
-    assert remote.new_calls() == [Request("event", "event:O3:5", "O3", '{"Opportunity_Id":"O3"}', 2)]
+    assert remote.new_calls() == [
+        Request("event", "event:O3:5", "O3", '{"Opportunity_Id":"O3"}', attempt=2)
+    ]
     assert store.outbox.requests().count() == store.outbox.receipts().count() == 3
 
 
