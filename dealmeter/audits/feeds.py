@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +15,23 @@ from dealmeter.operators.deals import attach_first_order
 from dealmeter.relational.joins import lookup
 from dealmeter.relational.ordered import Timeline, as_of_join
 from dealmeter.rules import DEFAULT_RULES, Rules
-from dealmeter.sources.responses import LAYOUTS, record_count
+from dealmeter.sources.responses import record_count
 from dealmeter.sources.tables import Source, Tables
 from dealmeter.sources.webhooks import addressed_webhooks
 
 
 def response_quality_daily(
-    spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: Source,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    kinds: Sequence[str] = ("quote", "contact", "rate", "billing"),
 ) -> DataFrame:
     """Count the repeated, unreadable, empty and full responses per kind and UTC day.
 
     A full response has reached the CRM's row limit, so it may have been cut off.
     """
-    responses = Tables(spark, source).api_message.where(F.col("kind").isin(*LAYOUTS))
+    responses = Tables(spark, source).api_message.where(F.col("kind").isin(*kinds))
     day, length = times.utc_day("received_at").alias("received_day"), F.col("length")
     return (
         responses.groupBy(day, "kind", "message_id", record_count().alias("length"))

@@ -39,6 +39,7 @@ OPTIONS = {
     "through": {"type": dt.date.fromisoformat, "help": "the date up to which runs are made"},
     "account_id": {"help": "the account to look up"},
     "opportunity_ids": {"nargs": "+", "metavar": "ID", "help": "the only deals to provision"},
+    "kinds": {"nargs": "+", "metavar": "KIND", "help": "the kinds of message to read"},
     "quantities": {"type": int, "nargs": "+", "help": "the quantities to price"},
     "lateness": {"help": "a watermark delay, such as '7 days'"},
 }

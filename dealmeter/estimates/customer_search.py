@@ -43,7 +43,7 @@ def fuzzy_customer_search(
     One row per account. ``match_rule`` is the strongest rule that any customer meets, or null.
     ``n_candidates`` counts the customers that share the matching key, of which the one with the
     least id is given. Provisioning recognises only the rule ``reference``, so any other match is a
-    ``likely_double``.
+    ``likely_double``, except one by ``name`` alone: different companies often share a name.
     """
     tables = Tables(spark, source)
     customers = current_billing_customers(tables.api_message)
@@ -75,14 +75,16 @@ def search_customers(
         )
     )
     wanted = _search_keys(accounts, "account_id", "account_name", id_forms, defaults)
-    hits = skew_join(wanted, index, ["rank", "key"]).drop("key")
+    # Spark's size estimate leaves out the many keys per record, so it must not choose a broadcast.
+    hits = skew_join(wanted, index.hint("merge"), ["rank", "key"]).drop("key")
     best = first_per_key(hits, ["account_id"], ["rank", "billing_customer_id", "n_candidates"])
+    match_rule = F.get(F.lit(list(MATCH_RULES)), "rank")
     return accounts.join(best, "account_id", "left").select(
         "account_id",
         "billing_customer_id",
-        F.get(F.lit(list(MATCH_RULES)), "rank").alias("match_rule"),
+        match_rule.alias("match_rule"),
         F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
-        (F.col("rank") > 0).eqNullSafe(True).alias("likely_double"),
+        match_rule.isin("reference", "name").eqNullSafe(False).alias("likely_double"),
     )
 
 

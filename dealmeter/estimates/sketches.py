@@ -12,7 +12,7 @@ from dealmeter.functions import times
 from dealmeter.functions.predicates import none_null
 from dealmeter.operators import ladders
 from dealmeter.operators.deals import locate_deals
-from dealmeter.relational.joins import skew_join
+from dealmeter.relational.joins import lookup, skew_join
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Source, Tables
@@ -72,7 +72,7 @@ def approx_price_bands(spark: SparkSession, source: Source) -> DataFrame:
     # The sketch holds doubles, which have fewer digits than a price, so look each price up again.
     exact = (F.min(F.when(rough == F.col("quantiles")[name], price)).alias(name) for name in levels)
     return (
-        skew_join(prices, estimates, "component_id")
+        lookup(prices, estimates, "component_id")
         .groupBy("component_id")
         .agg(
             F.count("*").alias("n_rates"),

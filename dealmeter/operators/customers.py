@@ -11,7 +11,7 @@ from dealmeter.functions import wire
 from dealmeter.relational.joins import anti_join, lookup, skew_join
 from dealmeter.relational.keyed import first_per_key
 from dealmeter.rules import Rules
-from dealmeter.sources.responses import current_contacts, current_quotes
+from dealmeter.sources.responses import current_records
 
 # The members of a create-customer request.
 CUSTOMER_FIELDS = (
@@ -32,10 +32,14 @@ CUSTOMER_FIELDS = (
 
 def resolve_quote_contacts(messages: DataFrame) -> DataFrame:
     """The ``contact_email`` of each ``quote_id`` whose primary contact has one."""
-    quotes = current_quotes(messages).select("quote_id", "contact_id")
-    emails = current_contacts(messages).where(F.col("email").isNotNull())
-    reachable = skew_join(quotes, emails.select("contact_id", "email"), "contact_id")
-    return reachable.select("quote_id", F.col("email").alias("contact_email"))
+    quotes = current_records(messages, "quote").select(
+        F.col("record_id").alias("quote_id"), "contact_id"
+    )
+    contacts = current_records(messages, "contact").select(
+        F.col("record_id").alias("contact_id"), F.col("email").alias("contact_email")
+    )
+    reachable = contacts.where(F.col("contact_email").isNotNull())
+    return skew_join(quotes, reachable, "contact_id").drop("contact_id")
 
 
 def build_profiles(

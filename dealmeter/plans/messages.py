@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,21 +30,26 @@ def decode_webhooks(spark: SparkSession, source: Source, output: Output = None)
     return accept_webhooks(Tables(spark, source).api_message, Store(spark, output))
 
 
-def scan_crm_records(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Turn the CRM's query responses into the current quotes and contacts.
+def scan_crm_records(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    kinds: Sequence[str] = ("quote", "contact"),
+) -> DataFrame:
+    """Turn the CRM's query responses into its current records, by default quotes and contacts.
 
-    One row per ``kind`` and ``record_id``, from the message that read it last. Payloads that aren't
-    JSON go to ``quarantine/messages``.
+    One row per ``kind`` and ``record_id``, from the message that read it last. A field that only
+    another of the ``kinds`` has is null. Payloads that aren't JSON go to ``quarantine/messages``.
     """
     messages = Tables(spark, source).api_message
-    Store(spark, output).quarantine(responses.malformed_responses(messages, "quote", "contact"))
-    quotes = responses.current_quotes(messages).withColumnRenamed("quote_id", "record_id")
-    contacts = responses.current_contacts(messages).withColumnRenamed("contact_id", "record_id")
-    return (
-        quotes.withColumn("kind", F.lit("quote"))
-        .unionByName(contacts.withColumn("kind", F.lit("contact")), allowMissingColumns=True)
-        .select("kind", "record_id", "contact_id", "email", "message_id")
-    )
+    entities = [
+        responses.current_records(messages, kind).select(F.lit(kind).alias("kind"), "*")
+        for kind in kinds
+    ]
+    Store(spark, output).quarantine(responses.malformed_responses(messages, *kinds))
+    records = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), entities)
+    return records.select(*records.drop("message_id").columns, "message_id")
 
 
 def scan_billing_customers(spark: SparkSession, source: Source) -> DataFrame:

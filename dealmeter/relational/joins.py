@@ -64,4 +64,7 @@ def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
 
 
 def _recompute(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+    """The same rows, of which Spark no longer knows how they are partitioned by ``keys``."""
+    for key in keys:
+        rows = rows.withColumn(key, F.expr(f"greatest(`{key}`, `{key}`)"))
+    return rows

@@ -6,8 +6,6 @@ then ``message_id``, then its position in the response.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,35 +15,52 @@ from dealmeter.relational.keyed import last_per_key
 
 READ_ORDER = ("received_at", "message_id", "position")
 
+# The CRM's text entities by message kind: each column with the member that it is read from, spelt
+# as the CRM spells it. Every record also has the member Id.
+CRM_FIELDS = {
+    "opportunity": {
+        "account_id": "AccountId",
+        "stage_name": "StageName",
+        "opp_type": "Type",
+        "quote_id": "SBQQ__PrimaryQuote__c",
+    },
+    "opportunity_line": {"opportunity_id": "OpportunityId", "product_id": "Product2Id"},
+    "product": {"product_name": "Name", "product_code": "ProductCode"},
+    "quote": {"contact_id": "SBQQ__PrimaryContact__c"},
+    "contact": {"email": "Email"},
+    "order": {"quote_id": "SBQQ__Quote__c"},
+    "order_item": {"order_id": "OrderId", "product_id": "Product2Id"},
+    "schedule": {"order_item_id": "SBQQ__OrderItem__c"},
+    "account": {
+        "account_name": "Name",
+        "email": "ia_crm__Email_ID__c",
+        "street": "BillingStreet",
+        "city": "BillingCity",
+        "state": "BillingState",
+        "zip": "BillingPostalCode",
+        "country": "BillingCountry",
+        "phone": "Phone",
+    },
+}
 
-@dataclass(frozen=True)
-class ResponseLayout:
-    """The type of a response's records, and the member that lists them unless it is a bare list."""
-
-    record: str
-    member: str | None = "records"
-
+# The records that hold numbers, which are checked by their JSON type.
+RATE_RECORD = (
+    "struct<Id: string, SBQQ__OrderItemConsumptionSchedule__c: string, Name: string, "
+    "SBQQ__LowerBound__c: variant, SBQQ__Price__c: variant>"
+)
+BILLING_HIT = (
+    "struct<customer: struct<id: variant, reference: string, organization: string, "
+    "email: string, zip: string>>"
+)
 
-# The members that the jobs use, by message kind, spelt as the remote systems spell them.
-LAYOUTS = {
-    "quote": ResponseLayout("struct<Id: string, SBQQ__PrimaryContact__c: string>"),
-    "contact": ResponseLayout("struct<Id: string, Email: string>"),
-    "rate": ResponseLayout(
-        "struct<Id: string, SBQQ__OrderItemConsumptionSchedule__c: string, Name: string, "
-        "SBQQ__LowerBound__c: variant, SBQQ__Price__c: variant>"
-    ),
-    "billing": ResponseLayout(
-        "struct<customer: struct<id: variant, reference: string, organization: string, "
-        "email: string, zip: string>>",
-        member=None,
-    ),
-}
+# The CRM lists its records in this member. A billing result is a bare list.
+CRM_LIST = "records"
 
 
-def read_records(messages: DataFrame, kind: str) -> DataFrame:
+def read_records(messages: DataFrame, kind: str, record_schema: str) -> DataFrame:
     """Every read of a ``record`` in the messages of one kind. Unreadable payloads give none."""
-    layout = LAYOUTS[kind]
-    records = json_text.parse_objects(F.col("payload"), layout.record, layout.member)
+    member = None if kind == "billing" else CRM_LIST
+    records = json_text.parse_objects(F.col("payload"), record_schema, member)
     return messages.where(F.col("kind") == kind).select(
         "received_at", "message_id", F.posexplode(records).alias("position", "record")
     )
@@ -53,11 +68,9 @@ def read_records(messages: DataFrame, kind: str) -> DataFrame:
 
 def record_count() -> Column:
     """The length of a response's list of records; null if the payload has no such list."""
-    lists = (
-        F.when(F.col("kind") == kind, json_text.parse_list(F.col("payload"), "string", it.member))
-        for kind, it in LAYOUTS.items()
-    )
-    return F.array_size(F.coalesce(*lists))
+    hits = json_text.parse_list(F.col("payload"), "string")
+    records = json_text.parse_list(F.col("payload"), "string", CRM_LIST)
+    return F.array_size(F.when(F.col("kind") == "billing", hits).otherwise(records))
 
 
 def malformed_responses(messages: DataFrame, *kinds: str) -> DataFrame:
@@ -66,30 +79,21 @@ def malformed_responses(messages: DataFrame, *kinds: str) -> DataFrame:
     return messages.where(is_malformed).withColumn("problem", F.lit("not_json"))
 
 
-def current_quotes(messages: DataFrame) -> DataFrame:
-    """One row per ``quote_id``, with its primary ``contact_id`` and the message that said so."""
-    return _current_crm_records(
-        messages, "quote", "quote_id", F.col("record.SBQQ__PrimaryContact__c").alias("contact_id")
+def current_records(messages: DataFrame, kind: str) -> DataFrame:
+    """One row per ``record_id`` of a CRM entity, with its fields and the message that gave them."""
+    fields = {"record_id": "Id", **CRM_FIELDS[kind]}
+    members = ", ".join(f"{member}: string" for member in fields.values())
+    reads = read_records(messages, kind, f"struct<{members}>").select(
+        *(F.col(f"record.{member}").alias(name) for name, member in fields.items()), *READ_ORDER
     )
-
-
-def current_contacts(messages: DataFrame) -> DataFrame:
-    """One row per ``contact_id``, with its ``email`` and the message that said so."""
-    return _current_crm_records(
-        messages, "contact", "contact_id", F.col("record.Email").alias("email")
-    )
-
-
-def _current_crm_records(messages: DataFrame, kind: str, key: str, value: Column) -> DataFrame:
-    reads = read_records(messages, kind).select(F.col("record.Id").alias(key), value, *READ_ORDER)
-    latest = last_per_key(reads.where(is_present(F.col(key))), [key], READ_ORDER)
+    latest = last_per_key(reads.where(is_present(F.col("record_id"))), ["record_id"], READ_ORDER)
     return latest.drop("received_at", "position")
 
 
 def current_billing_customers(messages: DataFrame) -> DataFrame:
     """One row per ``billing_customer_id``, with its reference, organization, email and zip."""
     customer = F.col("record.customer")
-    hits = read_records(messages, "billing").select(
+    hits = read_records(messages, "billing", BILLING_HIT).select(
         json_text.integer_value(customer.id).alias("billing_customer_id"),
         *(customer[name].alias(name) for name in ("reference", "organization", "email", "zip")),
         *READ_ORDER,
@@ -112,7 +116,7 @@ def rate_reads(messages: DataFrame) -> DataFrame:
         .when(price.isNotNull() & F.col("unit_price").isNull(), "bad_price")
     )
     return (
-        read_records(messages, "rate")
+        read_records(messages, "rate", RATE_RECORD)
         .withColumns(
             {
                 "rate_id": F.col("record.Id"),

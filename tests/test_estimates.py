@@ -16,7 +16,7 @@ from dealmeter.estimates.customer_search import search_customers
 from dealmeter.rules import ProfileDefaults
 from dealmeter.sources.tables import Tables
 from tests.example import response
-from tests.support import defined_rows, rows
+from tests.support import defined_rows, physical_plan, rows
 
 
 @pytest.fixture
@@ -199,8 +199,9 @@ def test_each_account_gets_its_strongest_match(spark, make_source):
     assert found.pop("reference") == [0, "reference", 2, False]
     assert found.pop("short_reference-id") == [1, "short_reference", 1, True]
     assert found.pop("looseReference") == [2, "loose_reference", 1, True]
+    assert found.pop("name") == [9, "name", 1, False]
     assert found.pop("placeholders") == [None, None, 0, False]
-    assert found == {key: [list(cases).index(key), key, 1, True] for key in list(cases)[3:-1]}
+    assert found == {key: [list(cases).index(key), key, 1, True] for key in list(cases)[3:-2]}
 
 
 def test_the_search_never_overrules_an_exact_reference(spark, awkward):
@@ -210,6 +211,7 @@ def test_the_search_never_overrules_an_exact_reference(spark, awkward):
     by_reference = loose.where("match_rule = 'reference'").drop("match_rule", "likely_double")
     assert rows(by_reference) == rows(exact.where("NOT is_new").drop("is_new"))
     assert loose.count() == exact.count()
+    assert "SortMergeJoin [rank" in physical_plan(loose)
 
 
 def test_customers_are_found_again_with_their_references_hidden(spark, typical):

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from dealmeter import plans
 from dealmeter.plans.rates import RATE_SCHEMA
+from dealmeter.sources.responses import CRM_FIELDS
 from tests.example import response
 from tests.support import at, rows
 
@@ -62,6 +63,20 @@ def test_the_latest_read_of_a_record_wins_even_if_null(spark, make_source, outpu
     assert rows(store.quarantined_messages.read(), "message_id", "problem") == [(3, "not_json")]
 
 
+def test_every_crm_entity_comes_back_as_it_was_sent(spark, make_source):
+    messages, expected = [], []
+    for number, (kind, fields) in enumerate(CRM_FIELDS.items()):
+        values = {name: f' "{name}" of {kind}\n' for name in fields}
+        record = {"Id": "X", "attributes": {}, **{fields[name]: values[name] for name in fields}}
+        messages.append(response(number, kind, record))
+        expected.append({"kind": kind, "record_id": "X", **values, "message_id": number})
+
+    scanned = plans.scan_crm_records(spark, make_source(api_message=messages), kinds=[*CRM_FIELDS])
+
+    found = (row.asDict().items() for row in scanned.orderBy("message_id").collect())
+    assert [{name: it for name, it in row if it is not None} for row in found] == expected
+
+
 def rate_response(message_id: int, *rates: tuple[str, str, str]) -> tuple:
     records = ",".join(
         f'{{"Id": "{rate_id}", "SBQQ__OrderItemConsumptionSchedule__c": "S", "Name": "n", '
