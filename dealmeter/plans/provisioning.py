@@ -81,11 +81,11 @@ class Provisioner:
         """Provision rows of the opportunity table, and put each new subscription in the ledger.
 
         A ledger row is stamped with the deal's ``recorded_at`` if there is such a column, else with
-        the present time. Returns one row per deal, with its ``account_id``, ``new_customer``,
-        ``status``, ``n_components`` and ``ab_subscription``.
+        the present time. Returns one row per deal, with its ``account_id``, ``was_ready``,
+        ``new_customer``, ``status``, ``n_components`` and ``ab_subscription``.
         """
         if "recorded_at" not in opportunities.columns:
-            opportunities = opportunities.withColumn("recorded_at", F.current_timestamp())
+            opportunities = opportunities.withColumn("recorded_at", F.lit(None).cast("timestamp"))
         directory = directory or Directory.of(self.tables.api_message)
         assessed, priced = self.assess(opportunities, "recorded_at")
 
@@ -94,11 +94,11 @@ class Provisioner:
         cleared = deals.where(is_ready() & ~F.col("customer_ok").eqNullSafe(False))
         created = self.create_price_points(self._unsubscribed(cleared), priced)
         requests = ladders.build_subscriptions(cleared, created, self.rules)
-        subscriptions = describe_subscriptions(self.courier.deliver(SUBSCRIPTION, requests))
+        self.courier.deliver(SUBSCRIPTION, requests)
 
-        served = deals.join(subscriptions, "opportunity_id", "left")
-        self.store.ledger.append(ledger_rows(served.where(F.col("ab_subscription").isNotNull())))
-        return _report_outcomes(served)
+        subscriptions = stored_subscriptions(self.store)
+        self.record(subscriptions, deals)
+        return _report_outcomes(deals.join(subscriptions, "opportunity_id", "left"))
 
     def provision_few(
         self, opportunities: DataFrame, directory: Directory | None = None
@@ -138,21 +138,30 @@ class Provisioner:
 
         valid = skew_join(mapped, invalid, ladders.LADDER, "left_anti")
         requests = ladders.build_price_points(valid).join(deals, "opportunity_id", "left_semi")
-        accepted = self.courier.deliver(PRICE_POINT, requests).where("ok")
-        return accepted.select(
+        replies = self.courier.deliver(PRICE_POINT, requests)
+        return replies.where(F.col("created_id").isNotNull()).select(
             F.col("origin_id").alias("opportunity_id"),
             F.col("target_id").alias("component_id"),
             F.col("created_id").alias("price_point_id"),
         )
 
+    def record(self, subscriptions: DataFrame, deals: DataFrame) -> None:
+        """Append the created subscriptions that the ledger lacks, also those of a stopped run."""
+        created = subscriptions.where(F.col("ab_subscription").isNotNull())
+        stamped = created.join(deals, "opportunity_id", "left").withColumn(
+            "recorded_at", F.coalesce("recorded_at", F.current_timestamp())
+        )
+        self.store.ledger.append(ledger_rows(stamped))
+
     def _unsubscribed(self, deals: DataFrame) -> DataFrame:
         """Leave out deals whose subscription is queued: it can't take more price points."""
         queued = self.store.outbox.requests(SUBSCRIPTION)
         return deals.join(queued, deals.opportunity_id == queued.origin_id, "left_anti")
 
 
-def describe_subscriptions(replies: DataFrame) -> DataFrame:
-    """Read deal, account, size and any created id from subscription requests with their replies."""
+def stored_subscriptions(store: Store) -> DataFrame:
+    """The deal, account, size and any created id of every subscription that was requested."""
+    replies = store.outbox.attach_created_ids(SUBSCRIPTION, store.outbox.requests(SUBSCRIPTION))
     components = F.from_json("body", "components array<struct<enabled: boolean>>").components
     return replies.select(
         F.col("origin_id").alias("opportunity_id"),

@@ -1,14 +1,14 @@
 """The boundary to the remote systems.
 
-A sender is a function that makes one remote call. It returns the id of whatever it created, or
-``None`` if the call creates nothing, and raises if the request is rejected. Senders run on the
-executors, so they must be picklable.
+A sender is a function that makes one remote call. It returns the numeric id of whatever it
+created, or ``None`` if the call creates nothing, and raises if the request is rejected. Senders run
+on the executors, so they must be picklable.
 """
 
 from __future__ import annotations
 
 import hashlib
-import operator
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ class Request(NamedTuple):
     attempt: int
 
 
-Sender = Callable[[Request], int | None]
+Sender = Callable[[Request], int | str | None]
 
 
 class Rejected(Exception):
@@ -61,26 +61,24 @@ def _dry_run_reply(text: str) -> int:
 
 def send_batches(sender: Sender, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send one task's requests and yield their receipts. A failure stops no other request."""
+    reply_type = pa.struct({"ok": pa.bool_(), "created_id": pa.int64(), "error": pa.string()})
     for batch in batches:
         requests = map(Request, *(batch[name].to_pylist() for name in Request._fields))
-        replies = [_send(sender, request) for request in requests]
-        errors = pa.array([error for _, error in replies], pa.string())
+        replies = pa.array([_send(sender, request) for request in requests], reply_type)
         yield pa.record_batch(
-            {
-                "request_key": batch["request_key"],
-                "attempt": batch["attempt"],
-                "ok": errors.is_null(),
-                "created_id": pa.array([created_id for created_id, _ in replies], pa.int64()),
-                "error": errors,
-            }
+            [batch["request_key"], batch["attempt"], *replies.flatten()],
+            names=["request_key", "attempt", *(field.name for field in reply_type)],
         )
 
 
-def _send(sender: Sender, request: Request) -> tuple[int | None, str | None]:
+def _send(sender: Sender, request: Request) -> tuple[bool, int | None, str | None]:
     try:
         reply = sender(request)
     except Exception as error:
-        return None, f"{type(error).__name__}: {error}"
-    # A reply of the wrong type is a bug in the sender. Filing it as a rejection would have the
-    # accepted request sent again, so it fails the job instead.
-    return (None if reply is None else operator.index(reply)), None
+        return False, None, f"{type(error).__name__}: {error}"
+    if reply is None:
+        return True, None, None
+    if re.fullmatch("[0-9]{1,19}", str(reply)) and int(reply) < 2**63:
+        return True, int(reply), None
+    # The call went through, so it mustn't be made again, whatever came back.
+    return True, None, f"accepted, but {reply!r} is no 64-bit id"

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmeter.functions.predicates import FLAG
-from dealmeter.functions.wire import SUBSCRIPTION
 from dealmeter.operators.contracts import PAIR, usage_contracts
 from dealmeter.plans.messages import accept_webhooks
-from dealmeter.plans.provisioning import Directory, Provisioner, describe_subscriptions
+from dealmeter.plans.provisioning import Directory, Provisioner, stored_subscriptions
 from dealmeter.plans.reconciliation import reconcile_ledger
 from dealmeter.relational.joins import semi_join
 from dealmeter.rules import DEFAULT_RULES, Rules
@@ -47,9 +46,8 @@ def stream_provision(
         provision(semi_join(tables.opportunity, webhooks, "opportunity_id"), directory)
 
     StreamJob("provision", ["api_message"], write_batch).run(tables, store, feed)
-    replies = store.outbox.attach_created_ids(SUBSCRIPTION, store.outbox.requests(SUBSCRIPTION))
     return (
-        describe_subscriptions(replies)
+        stored_subscriptions(store)
         .join(store.ledger.read(), list(PAIR))
         .select("opportunity_id", *PAIR, FLAG, "n_components")
     )

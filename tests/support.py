@@ -49,7 +49,9 @@ def land(folder: Path, table: str, records: list[tuple]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns})
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in records], schema)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream ignores the hidden name, so it never sees half a file.
+    pq.write_table(content, folder / "_landing")
+    (folder / "_landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> Path:

@@ -107,6 +107,18 @@ def test_a_stopped_run_resumes_without_resending(
     assert ledger_rows(store) == pending_rows(O1="A1", O2="A1", O3="A2")
 
 
+def test_a_subscription_reaches_the_ledger_even_if_its_deal_is_gone_by_the_restart(
+    spark, example, empty, output, store, remote, monkeypatch
+):
+    stop_at(monkeypatch, Ledger, "append")
+    with pytest.raises(Stop):
+        plans.provision_won_deals(spark, example, output, sender=remote.sender())
+
+    plans.provision_won_deals(spark, empty, output, sender=remote.sender())
+
+    assert ledger_rows(store) == pending_rows(O1="A1", O2="A1", O3="A2")
+
+
 def test_webhooks_and_the_backfill_share_out_the_deals(spark, example, output, store, remote):
     answered = plans.provision_webhooks(spark, example, output, sender=remote.sender())
     backfilled = plans.backfill_missed_deals(spark, example, output, sender=remote.sender())

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -180,9 +181,9 @@ def test_receipts_of_finished_tasks_outlive_a_failed_job(spark, output, remote):
         deadline = time.monotonic() + 30
         while not any(receipts.glob("*.parquet")) and time.monotonic() < deadline:
             time.sleep(0.05)
-        return "not an id"
+        os._exit(1)
 
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="exited unexpectedly"):
         store.courier(half_broken_sender).deliver("event", requests(session, 20))
     accepted = [key for (key,) in rows(store.outbox.attempts(), "request_key")]
     store.courier(remote.sender()).deliver("event", requests(session, 20))
@@ -191,6 +192,19 @@ def test_receipts_of_finished_tasks_outlive_a_failed_job(spark, output, remote):
     assert sorted(accepted + remote.new_keys()) == sorted(f"k{number}" for number in range(20))
 
 
+def test_any_reply_counts_as_accepted_but_only_whole_numbers_as_ids(spark, store):
+    replies = {"k0": "12", "k1": None, "k2": 2**63, "k3": 12.0}
+
+    store.courier(lambda request: replies[request.request_key]).deliver("event", requests(spark, 4))
+
+    assert [row[1:] for row in rows(store.outbox.receipts().drop("attempt", "kind"))] == [
+        (True, 12, None),
+        (True, None, None),
+        (True, None, f"accepted, but {2**63} is no 64-bit id"),
+        (True, None, "accepted, but 12.0 is no 64-bit id"),
+    ]
+
+
 def test_a_superseded_request_is_not_sent_again(spark, store, remote):
     store.courier(remote.sender("k")).deliver("event", requests(spark, 2))
     remote.new_keys()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -166,6 +168,28 @@ def test_a_late_webhook_unites_two_bursts(arrive, catch_up, crash_after_writing)
     assert rows(run()) == [("O1", at(0), at(1300), 5)]
 
 
+def test_with_an_interval_a_stream_watches_until_it_is_stopped(
+    spark, example, output, tmp_path, arrive
+):
+    def await_batch(number: int) -> None:
+        commit = output / "checkpoints" / "track_deals" / "commits" / str(number)
+        deadline = time.monotonic() + 120
+        while not (commit.exists() or watching.done() or time.monotonic() > deadline):
+            time.sleep(0.1)
+
+    arrive("opportunity_change", (1, "O1", *OPEN, at()))
+    feed = Feed(tmp_path / "feed", interval="200 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(streaming.stream_deal_state, spark, example, output, feed=feed)
+        await_batch(0)
+        arrive("opportunity_change", (2, "O1", *WON, at()))
+        await_batch(1)
+        for query in spark.streams.active:
+            query.stop()
+
+    assert rows(watching.result(), "change_seq", "is_won") == [(2, True)]
+
+
 def test_watching_needs_a_folder():
     with pytest.raises(ValueError, match="need a folder"):
         Feed(interval="1 minute")
