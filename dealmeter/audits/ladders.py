@@ -15,6 +15,8 @@ from dealmeter.operators.ladders import (
     LADDER,
     billable_rates,
     build_tiers,
+    count_bounds,
+    fingerprint,
     is_inverted,
     summarise_ladders,
 )
@@ -83,9 +85,16 @@ def shared_ladders(
 
     One row per group of two or more, named after its least deal and product.
     """
-    ladders = summarise_ladders(build_tiers(billable_rates(Tables(spark, source), rules)))
+    labels = ("account_id", "component_id")
     return (
-        ladders.where("is_valid")
+        count_bounds(billable_rates(Tables(spark, source), rules), *labels)
+        .groupBy(*LADDER, *labels)
+        .agg(
+            F.bool_or("is_repeated").alias("is_invalid"),
+            F.count("*").alias("n_tiers"),
+            fingerprint("lower_bound", "unit_price"),
+        )
+        .where(~F.col("is_invalid"))
         .groupBy("component_id", "n_tiers", "fingerprint")
         .agg(
             F.min(F.struct(*LADDER)).alias("least"),
@@ -146,20 +155,20 @@ def volume_charge_preview(
     Under volume pricing all units cost the price of the tier that holds the quantity. A quantity
     below the first tier has no price.
     """
-    tiers = build_tiers(billable_rates(Tables(spark, source), rules))
+    tiers = count_bounds(billable_rates(Tables(spark, source), rules))
 
     def quote(quantity: int) -> Column:
-        end = F.col("ending_quantity")
-        holds = (F.col("starting_quantity") <= quantity) & (end.isNull() | (end >= quantity))
+        reached = F.when(F.col("lower_bound") <= quantity, F.col("lower_bound"))
         return F.struct(
             F.lit(quantity).cast("bigint").alias("quantity"),
-            *(F.max(F.when(holds, F.col(name))).alias(name) for name in ("tier_no", "unit_price")),
+            F.nullifzero(F.count(reached)).alias("tier_no"),
+            F.max_by("unit_price", reached).alias("unit_price"),
         )
 
     return (
         tiers.groupBy(*LADDER)
         .agg(
-            F.bool_or(is_inverted()).alias("is_invalid"),
+            F.bool_or("is_repeated").alias("is_invalid"),
             F.array(*map(quote, quantities)).alias("quotes"),
         )
         .where(~F.col("is_invalid"))

@@ -41,7 +41,9 @@ def unbilled_order_items(
 
     schedules = rate_cards.item_schedules(lines.where(F.col("reason").isNull()))
     rates = skew_join(schedules, rate_cards.complete_rates(tables.consumption_rate), "schedule_id")
-    bounds = materialize(rates.select(*ladders.LADDER, "order_item_id", "lower_bound"))
+    bounds = materialize(
+        rates.select(*ladders.LADDER, "order_item_id", "lower_bound", "unit_price")
+    )
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(~F.col("has_rates"), "no_rates")

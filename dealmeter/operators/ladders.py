@@ -71,31 +71,39 @@ def is_inverted() -> Column:
     return (F.col("ending_quantity") < F.col("starting_quantity")).eqNullSafe(True)
 
 
-def invalid_ladders(mapped: DataFrame) -> DataFrame:
-    """The ladders that billing would reject, with their least ``repeated_bound``.
+def count_bounds(mapped: DataFrame, *keep: str) -> DataFrame:
+    """One row per ladder and bound, with ``is_repeated`` and the least ``unit_price``.
 
-    They are found by counting bounds, without sorting or assembling any ladder.
+    A valid ladder repeats no bound, so these rows are its tiers, found without sorting anything.
     """
-    repeats = mapped.groupBy(*LADDER, "lower_bound").count().where(F.col("count") > 1)
+    return mapped.groupBy(*LADDER, *keep, "lower_bound").agg(
+        (F.count("*") > 1).alias("is_repeated"), F.min("unit_price").alias("unit_price")
+    )
+
+
+def invalid_ladders(mapped: DataFrame) -> DataFrame:
+    """The ladders that billing would reject, with their least ``repeated_bound``."""
+    repeats = count_bounds(mapped).where("is_repeated")
     return repeats.groupBy(*LADDER).agg(F.min("lower_bound").alias("repeated_bound"))
 
 
-def summarise_ladders(tiers: DataFrame) -> DataFrame:
-    """One row per ladder, with ``n_tiers``, ``is_valid`` and a ``fingerprint`` of its prices.
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that is equal for groups with the same set of rows in the numeric ``columns``.
 
-    The fingerprint is the XOR of a 180-bit digest of each numbered tier. It is equal for ladders
-    that agree tier by tier, and can be aggregated in pieces however long a ladder is.
+    It is the XOR of a 180-bit digest of each row, so it can be merged from pieces however large a
+    group is. No row may occur twice in a group.
     """
-    digest = F.sha2(F.concat_ws(":", "tier_no", "starting_quantity", "unit_price"), 256)
-    words = (F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16, 31))
-    return (
-        tiers.withColumn("digest", digest)
-        .groupBy(*LADDER, "account_id", "component_id")
-        .agg(
-            F.count("*").alias("n_tiers"),
-            F.bool_and(~is_inverted()).alias("is_valid"),
-            F.array(*(F.bit_xor(word.cast("bigint")) for word in words)).alias("fingerprint"),
-        )
+    digest = F.sha2(F.concat_ws(":", *columns), 256)
+    words = (F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16, 31))
+    return F.array(*(F.bit_xor(word.cast("bigint")) for word in words)).alias("fingerprint")
+
+
+def summarise_ladders(tiers: DataFrame) -> DataFrame:
+    """One row per ladder, valid or not, with ``n_tiers``, ``is_valid`` and its ``fingerprint``."""
+    return tiers.groupBy(*LADDER, "component_id").agg(
+        F.count("*").alias("n_tiers"),
+        F.bool_and(~is_inverted()).alias("is_valid"),
+        fingerprint("tier_no", "starting_quantity", "unit_price"),
     )
 
 

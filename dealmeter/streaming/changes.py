@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions.predicates import is_won
 from dealmeter.functions.wire import EVENT
-from dealmeter.operators.changes import latest_changes
-from dealmeter.plans.wins import detect_events, won_events
+from dealmeter.operators.changes import closed_won_transitions, encode_events, latest_changes
+from dealmeter.plans.wins import won_events
 from dealmeter.relational.joins import lookup, semi_join
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.scratch import materialize
@@ -67,9 +67,8 @@ def stream_won_events(
     recorded = won_events(store)
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
-        known = last_seen.read(lambda rows: semi_join(rows, changes, "opportunity_id"))
-        history = materialize(continue_history(known, changes))
-        events = materialize(detect_events(history, tables.opportunity, rules))
+        known = materialize(last_seen.read(lambda it: semi_join(it, changes, "opportunity_id")))
+        events = materialize(encode_events(wins_since(known, changes, rules), tables.opportunity))
         recorded.append_new(events)
         if sender is None:
             store.outbox.add(EVENT, events)
@@ -82,13 +81,12 @@ def stream_won_events(
     return recorded.read().drop("target_id", "origin_id")
 
 
-def continue_history(known: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each deal's last ``known`` change, followed by those of ``changes`` that come after it.
+def wins_since(known: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame:
+    """The wins among those ``changes`` that come after their deal's last ``known`` change.
 
-    The known change takes the place of the deal's insert: it supplies the previous stage but is no
-    win itself.
+    The known change supplies the previous stage. Changes up to it are repeats, and are ignored.
     """
+    wins = closed_won_transitions(changes.unionByName(known), rules)
     reached = known.select("opportunity_id", F.col("change_seq").alias("reached"))
     is_new = F.col("reached").isNull() | (F.col("change_seq") > F.col("reached"))
-    new_changes = lookup(changes, reached, "opportunity_id").where(is_new).drop("reached")
-    return known.unionByName(new_changes)
+    return lookup(wins, reached, "opportunity_id").where(is_new).drop("reached")

@@ -66,6 +66,16 @@ def test_wins_are_found_across_batches_and_stops(arrive, catch_up, store, remote
     assert remote.new_keys() == expected
 
 
+def test_repeats_with_gaps_between_them_make_no_win(arrive, catch_up):
+    stages = [OPEN, WON, WON, OPEN]
+    changes = [(number, "O1", *stage, at()) for number, stage in enumerate(stages, 1)]
+    arrive("opportunity_change", *changes)
+    catch_up(streaming.stream_won_events)
+    arrive("opportunity_change", changes[0], changes[2], (5, "O1", *WON, at()))
+
+    assert rows(catch_up(streaming.stream_won_events), "change_seq") == [(2,), (5,)]
+
+
 def test_a_late_change_never_replaces_a_newer_one(spark, example, output, tmp_path, arrive):
     arrive("opportunity_change", (9, "O1", *WON, at(0)))
     arrive("opportunity_change", (2, "O1", *OPEN, at(50)), (3, "O2", None, None, at(days=-900)))
