@@ -7,17 +7,17 @@ watermark instead, which bounds the state and ignores the rows that arrive later
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealmeter.functions.times import add_seconds, utc_hour
-from dealmeter.relational.keyed import last_per_key
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.tables import Source, Tables
-from dealmeter.sources.webhooks import addressed_webhooks, decode_messages
+from dealmeter.sources.webhooks import decode_messages
 from dealmeter.streaming.feeds import REPLAY, Feed, StreamJob
 
 COUNTS = ("n_webhooks", "n_bad", "n_unknown")
@@ -26,7 +26,7 @@ HEALTH_SCHEMA = (
 )
 SLOT_SCHEMA = (
     "opportunity_id string, slot_start timestamp, first_at timestamp, last_at timestamp, "
-    "n_webhooks bigint"
+    "n_webhooks bigint, batch_id bigint"
 )
 
 
@@ -42,14 +42,11 @@ def stream_webhook_health(
     tables, store = Tables(spark, source), Store(spark, output)
     health = store.snapshot_table("webhook_health", HEALTH_SCHEMA)
 
-    def prepare(messages: DataFrame) -> DataFrame:
-        return _first_copies(decode_messages(messages), lateness)
-
     def write_batch(webhooks: DataFrame, batch_id: int) -> None:
         counts = count_per_hour(webhooks, tables.opportunity)
         health.rewrite(lambda totals: add_counts_once(totals, counts, batch_id))
 
-    StreamJob("count_webhooks", ["api_message"], write_batch, prepare).run(tables, store, feed)
+    _monitor("count_webhooks", write_batch, lateness).run(tables, store, feed)
     return health.read().drop("batch_id")
 
 
@@ -70,25 +67,13 @@ def stream_webhook_bursts(
     needs no watermark before it reports anything.
     """
     tables, store = Tables(spark, source), Store(spark, output)
-    fullest = partial(last_per_key, keys=["opportunity_id", "slot_start"], order=["n_webhooks"])
-    slots = store.upsert_table("webhook_slots", SLOT_SCHEMA, fullest)
-
-    def count_per_slot(messages: DataFrame) -> DataFrame:
-        slot = F.window("received_at", f"{rules.burst_gap_seconds} seconds")
-        return (
-            _first_copies(addressed_webhooks(messages), lateness)
-            .groupBy("opportunity_id", slot)
-            .agg(
-                F.min("received_at").alias("first_at"),
-                F.max("received_at").alias("last_at"),
-                F.count("*").alias("n_webhooks"),
-            )
-            .withColumn("slot_start", F.col("window.start"))
-            .drop("window")
-        )
+    slots = store.upsert_table("webhook_slots", SLOT_SCHEMA, lambda rows: rows.distinct())
 
-    job = StreamJob("find_bursts", ["api_message"], slots.upsert, count_per_slot, "update")
-    job.run(tables, store, feed)
+    def write_batch(webhooks: DataFrame, batch_id: int) -> None:
+        counts = count_per_slot(webhooks, rules.burst_gap_seconds)
+        slots.upsert(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    _monitor("find_bursts", write_batch, lateness).run(tables, store, feed)
     return merge_slots(slots.read(), rules.burst_gap_seconds).where(F.col("n_webhooks") > 1)
 
 
@@ -120,26 +105,59 @@ def add_counts_once(totals: DataFrame, counts: DataFrame, batch_id: int) -> Data
     )
 
 
+def count_per_slot(webhooks: DataFrame, slot_seconds: int) -> DataFrame:
+    """The first and last time and the number of each deal's webhooks, per slot."""
+    slot_start = F.window("received_at", f"{slot_seconds} seconds").start.alias("slot_start")
+    return (
+        webhooks.where(F.col("opportunity_id").isNotNull())
+        .groupBy("opportunity_id", slot_start)
+        .agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.count("*").alias("n_webhooks"),
+        )
+    )
+
+
 def merge_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join each deal's slots into bursts. The calendar bounds how many slots a deal can have."""
+    """Add up what the batches counted per slot, and join each deal's slots into bursts.
+
+    The window sees one row per slot, so the calendar bounds it however much a deal floods.
+    """
+    totals = (
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("n_webhooks").alias("n_webhooks"),
+    )
     in_order = Window.partitionBy("opportunity_id").orderBy("first_at")
     is_break = F.col("first_at") > add_seconds(F.lag("last_at").over(in_order), gap_seconds)
     return (
-        slots.withColumn("is_break", is_break)
+        slots.groupBy("opportunity_id", "slot_start")
+        .agg(*totals)
+        .withColumn("is_break", is_break)
         .withColumn("burst", F.count_if("is_break").over(in_order))
         .groupBy("opportunity_id", "burst")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("n_webhooks").alias("n_webhooks"),
-        )
+        .agg(*totals)
         .drop("burst")
     )
 
 
-def _first_copies(webhooks: DataFrame, lateness: str | None) -> DataFrame:
-    webhooks = webhooks.select("message_id", "received_at", "opportunity_id")
+def _monitor(
+    name: str, write_batch: Callable[[DataFrame, int], None], lateness: str | None
+) -> StreamJob:
+    prepare = partial(_first_copies, lateness=lateness)
+    return StreamJob(name, ["api_message"], write_batch, prepare, output_mode="update")
+
+
+def _first_copies(messages: DataFrame, lateness: str | None) -> DataFrame:
+    """A stream, in update mode, that has each decoded webhook in the first batch that brings it.
+
+    ``dropDuplicates`` would shuffle all copies of a message to one task; an aggregation merges them
+    first. The clock stands still during a batch, so one reading of it means one batch so far.
+    """
+    identity = ("message_id", "received_at", "opportunity_id")
+    webhooks = decode_messages(messages).select(*identity, F.current_timestamp().alias("seen_at"))
     if lateness is not None:
         webhooks = webhooks.withWatermark("received_at", lateness)
-    # Copies share their time, and with it in the key a watermark can expire them.
-    return webhooks.dropDuplicates(["message_id", "received_at"])
+    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+    return webhooks.groupBy(*identity).agg(is_new).where("is_new").drop("is_new")

@@ -52,7 +52,7 @@ def stream_await_orders(
         return addressed_webhooks(messages).unionByName(quoted, allowMissingColumns=True)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch.distinct())
         earliest, latest = _reach(batch, rules)
         new_orders = batch.where(none_null("order_id"))
         orders.upsert(new_orders, batch_id)
