@@ -10,17 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 
 def parse_complete(text: Column, schema: str) -> Column:
     """Parse a text that is exactly one JSON value of the given type; null for anything else."""
-    # The parser reaches the member behind the text only if the text is well-formed to its end.
+    # The parser reaches the member behind the text only if nothing trails the value.
     wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"found array<{schema}>, complete boolean", _STANDARD_JSON_ONLY)
+    layout = f"found array<{schema}>, complete boolean, flawed string"
+    parsed = F.from_json(wrapped, layout, _STRICT)
 
     def only_value(result: Column) -> Column:
-        return F.when(result.complete & (F.size(result.found) == 1), F.get(result.found, 0))
+        is_sound = result.complete & result.flawed.isNull() & (F.size(result.found) == 1)
+        return F.when(is_sound, F.get(result.found, 0))
 
     # As a lambda argument the result is parsed once, however often it is mentioned.
     return F.get(F.transform(F.array(parsed), only_value), 0)
