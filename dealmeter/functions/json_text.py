@@ -54,11 +54,6 @@ def parse_objects(text: Column, element: str, member: str | None = None) -> Colu
     return F.coalesce(parse_list(text, element, member), one_by_one)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep Catalyst from copying a costly expression into each filter on its result."""
-    return F.explode(F.array(value))
-
-
 def string_value(variant: Column) -> Column:
     """The text of a JSON string; null for values of every other type."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

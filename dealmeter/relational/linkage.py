@@ -18,7 +18,7 @@ def connected_groups(keyed: DataFrame) -> DataFrame:
     The members of a key are linked to its least member only, never to each other. The links are
     then flattened with the alternating large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). These never add to the number of links,
-    and the number of passes grows with the logarithm of the longest chain.
+    and in practice the number of passes grows with the logarithm of the longest chain.
     """
     least = keyed.groupBy("link_key").agg(F.min("member").alias("low"), F.count("*").alias("size"))
     shared = least.where(F.col("size") > 1)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dealmeter.functions.evaluation import evaluated_once
 from dealmeter.scratch import materialize
 
 # Slices have about MIN_SLICE_ROWS rows, or as many more as it takes to get by with MAX_CUTS cuts.
@@ -196,13 +197,14 @@ def _assign_slices(
 ) -> DataFrame:
     """Add ``_slice``, the number of the group's cuts at or before the row, and ``_is_cut``.
 
-    This is a binary search with one projection per step, which stays in generated code and reads
-    the broadcast cuts in place.
+    This is an unrolled binary search, which stays in generated code and reads the broadcast cuts in
+    place. Each step mentions the one before several times, so they must not be inlined.
     """
     rows = rows.join(F.broadcast(cuts.by_group), list(keys), "left")
     rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
     for bit in reversed(range(cuts.most.bit_length())):
         further = F.col("_slice") + (1 << bit)
         is_reached = F.get("_cuts", further - 1) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+        step = F.when(is_reached, further).otherwise(F.col("_slice"))
+        rows = rows.withColumn("_slice", evaluated_once(step))
     return rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")

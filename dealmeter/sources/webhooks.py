@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmeter.functions.json_text import evaluated_once, parse_complete, string_value
+from dealmeter.functions.evaluation import evaluated_once
+from dealmeter.functions.json_text import parse_complete, string_value
 
 ENVELOPE = "struct<body: variant>"
 BODY = "struct<Opportunity_Id: variant>"

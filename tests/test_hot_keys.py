@@ -13,6 +13,7 @@ from dealmeter.relational.joins import anti_join, expand, lookup, mark_matches,
 from dealmeter.relational.keyed import first_per_key, last_per_key, limit_per_key
 from dealmeter.relational.linkage import connected_groups
 from dealmeter.relational.ordered import Timeline, as_of_join, scan_in_order
+from dealmeter.scratch import materialize
 from tests.support import at, physical_plan, rows, use_tiny_slices
 
 
@@ -54,6 +55,15 @@ def test_sliced_windows_equal_plain_windows(spark, monkeypatch, max_cuts):
     assert rows(scan_in_order(data, ["key"], ["rank", "id"], measures)) == rows(expected)
 
 
+def test_the_greatest_number_of_cuts_can_still_be_planned(spark, monkeypatch):
+    use_tiny_slices(monkeypatch)
+    data = spark.range(4 * ordered.MAX_CUTS).selectExpr("id < 0 AS key", "id")
+
+    numbered = scan_in_order(materialize(data), ["key"], ["id"], {"place": ordered.row_number()})
+
+    assert numbered.where("place = id + 1").count() == 4 * ordered.MAX_CUTS
+
+
 def largest_window(data) -> int:
     window_size = ordered.Measure(
         within=F.row_number().over,
