@@ -7,6 +7,7 @@ job be rerun or restarted at any point.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,7 +27,9 @@ REQUEST_COLUMNS = ("request_key", "target_id", "origin_id", "body")
 REQUEST_SCHEMA = ", ".join(f"{name} string" for name in REQUEST_COLUMNS)
 RECEIPT_SCHEMA = "request_key string, attempt bigint, ok boolean, created_id bigint, error string"
 
-# The session setting for how many tasks call the sender. Unset, it is the shuffle partition count.
+# The requests are spread over all cores, in tasks small enough that losing one repeats few calls.
+# The session setting fixes the number of tasks instead, which limits the calls in flight.
+REQUESTS_PER_TASK = 10_000
 SENDER_TASKS_SETTING = "spark.dealmeter.senderTasks"
 
 # This is the only module that executors run. It travels with the tasks, so needs no installing.
@@ -105,13 +108,14 @@ class Courier:
         A task's receipts are stored as soon as it ends, so a stop repeats only the calls of the
         tasks that were running.
         """
-        settings = queued.sparkSession.conf
-        tasks = settings.get(SENDER_TASKS_SETTING, settings.get("spark.sql.shuffle.partitions"))
+        tasks = _sender_tasks(queued)
+        if tasks == 0:
+            return
         send = partial(senders.send_batches, self.sender)
         receipts = self.outbox.receipt_table(kind)
         with receipts.lock():
             due = self.due(kind, queued).withColumn("kind", F.lit(kind))
-            calls = due.select(*senders.Request._fields).repartition(int(tasks), "request_key")
+            calls = due.select(*senders.Request._fields).repartition(tasks, "request_key")
             receipts.append(calls.mapInArrow(send, RECEIPT_SCHEMA))
 
     def due(self, kind: str, queued: DataFrame) -> DataFrame:
@@ -131,6 +135,12 @@ class Courier:
         return waiting.where(F.col("attempt") <= self.max_attempts)
 
 
+def _sender_tasks(queued: DataFrame) -> int:
+    spark, n_requests = queued.sparkSession, queued.count()
+    by_size = max(spark.sparkContext.defaultParallelism, math.ceil(n_requests / REQUESTS_PER_TASK))
+    return min(n_requests, max(1, int(spark.conf.get(SENDER_TASKS_SETTING, str(by_size)))))
+
+
 def _label_kinds(tables: dict[str, AppendTable]) -> DataFrame:
     parts = (table.read().withColumn("kind", F.lit(kind)) for kind, table in tables.items())
     return reduce(DataFrame.unionByName, parts)
