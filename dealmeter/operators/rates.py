@@ -1,4 +1,4 @@
-"""The rate table itself: merging later reads into it, and judging its rows."""
+"""The rate table itself: merging later reads into it, and checking its rows."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def merge_reads(rates: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
-def judge_rates(rates: DataFrame, items: DataFrame) -> DataFrame:
+def check_rates(rates: DataFrame, items: DataFrame) -> DataFrame:
     """Add a ``verdict``: the first thing that is wrong with the rate, or ``ok``."""
     step = ["schedule_id", "lower_bound"]
     flaw = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmeter.operators.rates import judge_rates, merge_reads
+from dealmeter.operators.rates import check_rates, merge_reads
 from dealmeter.scratch import materialize
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.responses import rate_reads
@@ -42,9 +42,9 @@ def validate_rates(spark: SparkSession, source: Source, output: Output = None) -
     rates of a schedule that share a bound, the one with the least id is kept.
     """
     tables, store = Tables(spark, source), Store(spark, output)
-    judged = materialize(judge_rates(tables.consumption_rate, tables.order_item))
+    checked = materialize(check_rates(tables.consumption_rate, tables.order_item))
     is_clean = F.col("verdict") == "ok"
-    store.snapshot_table("clean_rates", RATE_SCHEMA).replace(judged.where(is_clean))
+    store.snapshot_table("clean_rates", RATE_SCHEMA).replace(checked.where(is_clean))
     quarantine = store.snapshot_table("quarantine/rates", f"{RATE_SCHEMA}, verdict string")
-    quarantine.replace(judged.where(~is_clean))
-    return judged.select("rate_id", "schedule_id", "verdict")
+    quarantine.replace(checked.where(~is_clean))
+    return checked.select("rate_id", "schedule_id", "verdict")

@@ -32,8 +32,9 @@ def stream_provision(
 ) -> DataFrame:
     """Provision deals as their webhooks arrive, once each, and append them to the ledger.
 
-    Billing's customers and the quotes' contacts are decoded once, when the stream starts. Returns
-    the ledger row of each provisioned deal.
+    Billing's customers and the quotes' contacts are decoded once, when the stream starts. A deal
+    that isn't ready yet is left to its next webhook, or to ``provision_won_deals`` on the same
+    output folder. Returns the ledger row of each provisioned deal.
     """
     provisioner = Provisioner.open(spark, source, output, sender, rules)
     tables, store = provisioner.tables, provisioner.store

@@ -57,12 +57,13 @@ def stream_await_orders(
         new_orders = batch.where(none_null("order_id"))
         orders.upsert(new_orders, batch_id)
 
-        quoted = tables.opportunity.where(none_null("quote_id"))
-        quotes = quoted.select("opportunity_id", "quote_id")
-        arrived = skew_join(batch.drop("quote_id"), quotes, "opportunity_id")
+        # The webhooks to match are the new ones, and the stored ones whose quote has a new order.
+        deals = tables.opportunity.select("opportunity_id", "quote_id").where(none_null("quote_id"))
+        arrived = skew_join(batch.drop("quote_id"), deals, "opportunity_id")
         waiting = matches.read(lambda it: it.where(F.col("received_at").between(earliest, latest)))
         affected = semi_join(waiting, new_orders, "quote_id")
         webhooks = arrived.unionByName(affected).select(*WEBHOOK_COLUMNS).distinct()
+
         nearby = orders.read(lambda it: it.where(F.col("created_at").between(earliest, latest)))
         matches.upsert(match_orders(webhooks, nearby, rules), batch_id)
 
