@@ -72,10 +72,10 @@ def approx_price_bands(spark: SparkSession, source: Source) -> DataFrame:
     # The sketch holds doubles, which have fewer digits than a price, so look each price up again.
     exact = (F.min(F.when(rough == F.col("quantiles")[name], price)).alias(name) for name in levels)
     return (
-        lookup(prices, estimates, "component_id")
+        lookup(prices.groupBy("component_id", price).count(), estimates, "component_id")
         .groupBy("component_id")
         .agg(
-            F.count("*").alias("n_rates"),
+            F.sum("count").alias("n_rates"),
             F.min(price).alias("min_price"),
             *exact,
             F.max(price).alias("max_price"),
