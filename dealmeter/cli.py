@@ -79,7 +79,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job, and write its result as Parquet or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    if "sender" in arguments and "output" not in arguments:
+        parser.error("--sender needs --output, or the next run would repeat every call")
     name, source = arguments.pop("job"), arguments.pop("input")
     report = arguments.pop("report", None)
     feed = {field: arguments.pop(field) for field in FEED_OPTIONS if field in arguments}

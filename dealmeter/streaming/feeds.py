@@ -23,6 +23,9 @@ ARRIVAL_ORDER = {
     "core_contract": "created_at",
 }
 
+# By default Spark skips a file that is a week older than the newest one it has seen.
+FILE_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,7 +33,7 @@ class Feed:
 
     Attributes:
         folder: Where Parquet files land, under ``<folder>/<table>``. Without one, the source's own
-            table is replayed, which backfills a new stream with the history.
+            table is replayed once, which backfills a new stream with the history.
         interval: A trigger interval such as ``"1 minute"``, to keep watching ``folder`` instead of
             returning once the stream has caught up.
         max_files_per_batch: The most files that one micro-batch takes from ``folder``.
@@ -112,7 +115,7 @@ class StreamJob:
 
 
 def _read_stream(folder: SharedPath, schema: str, feed: Feed) -> DataFrame:
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = folder.spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS)
     if feed.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", feed.max_files_per_batch)
     return reader.parquet(folder.uri)

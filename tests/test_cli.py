@@ -38,9 +38,15 @@ def test_a_stream_takes_feed_options_and_shows_its_result(run, example, output,
     assert not (output / "checkpoints" / "track_deals" / "commits" / "1").exists()
 
 
-def test_a_job_refuses_options_that_it_has_no_use_for(run, example):
+@pytest.mark.parametrize(
+    ("job", "complaint"),
+    [("price_tiers", "unrecognized arguments"), ("provision_won_deals", "needs --output")],
+)
+def test_a_sender_is_refused_where_it_is_useless_or_unsafe(run, example, capsys, job, complaint):
     with pytest.raises(SystemExit):
-        run("price_tiers", "--input", example, "--sender", "dealmeter:dry_run_sender")
+        run(job, "--input", example, "--sender", "dealmeter:dry_run_sender")
+
+    assert complaint in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job():

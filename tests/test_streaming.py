@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -87,6 +88,17 @@ def test_a_late_change_never_replaces_a_newer_one(spark, example, output, tmp_pa
     assert (output / "checkpoints" / "track_deals" / "commits" / "1").exists()
 
 
+def test_a_replay_hands_over_to_a_folder_however_old_its_files_are(
+    spark, example, output, tmp_path, arrive, catch_up
+):
+    streaming.stream_deal_state(spark, example, output)
+    arrive("opportunity_change", (7, "O1", *OPEN, at()))
+    for file in (tmp_path / "feed").rglob("*.parquet"):
+        os.utime(file, (0, time.time() - 30 * 86400))
+
+    assert rows(catch_up(streaming.stream_deal_state), "change_seq") == [(5,), (6,), (7,)]
+
+
 def test_a_stopped_replay_carries_on(spark, example, output, crash_after_writing):
     run = partial(streaming.stream_won_events, spark, example, output)
     crash_after_writing(run)
