@@ -33,7 +33,7 @@ def deal_to_contract_cycle(
 
     The three jobs share one outbox, one receipt table and one ledger, and each reads what the one
     before stored. A restart ends in the same tables, because a request is tried only once; run
-    again with a higher ``max_attempts`` to retry the rejected ones.
+    again with a higher ``max_attempts`` to retry rejected events, customers and subscriptions.
 
     One row per deal with an event. ``status`` is ``event_failed`` or the provisioning status,
     ``completed`` tells whether its ledger row is, and ``n_contracts`` counts the contracts that got

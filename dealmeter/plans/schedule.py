@@ -54,19 +54,20 @@ def reconcile_scheduled_runs(
 
     with store.single_run(RECONCILIATION):
         ledger = store.ledger.read()
-        finished = next((row.run_date for row in progress.read().take(1)), None)
-        last = _quarter_start(through) if through else _run_that_sees_all(ledger, tables)
-        if last is None or (finished is not None and finished >= last):
+        first = _settle(progress.read().select(F.add_months(F.max("run_date"), 3)))
+        last = F.trunc(F.lit(through), "quarter") if through else _run_that_sees_all(ledger, tables)
+        is_due = F.coalesce(first <= last, last.isNotNull())
+        last_run = spark.range(1).where(is_due).select(last.alias("run_date"))
+        if last_run.isEmpty():
             return log.read().select(*log.columns)
 
         usage = contracts.usage_contracts(tables.core_contract, tables.core_customer, rules)
-        first = F.add_months(F.lit(finished).cast("date"), 3)
-        patches = materialize(patches_by_run(usage, ledger, first, F.lit(last)))
+        patches = materialize(patches_by_run(usage, ledger, first, last))
         log.append_new(patches)
         final = last_per_key(patches, ["contract_id"], ["run_date"])
         courier.deliver(CONTRACT_PATCH, contracts.build_patches(final))
         store.ledger.merge(ledger, complete_rows_seen(ledger, patches))
-        progress.replace(spark.range(1).select(F.lit(last).alias("run_date")))
+        progress.replace(last_run)
     return log.read().select(*log.columns)
 
 
@@ -96,10 +97,12 @@ def complete_rows_seen(ledger: DataFrame, patches: DataFrame) -> DataFrame:
     return lookup(ledger, last_runs, "ab_reference").withColumn(FLAG, flag).select(*ledger.columns)
 
 
-def _run_that_sees_all(ledger: DataFrame, tables: Tables) -> dt.date | None:
+def _run_that_sees_all(ledger: DataFrame, tables: Tables) -> Column:
     instants = ledger.select("recorded_at").union(tables.core_contract.select("created_at"))
-    return instants.select(next_quarter(F.max("recorded_at"))).first()[0]
+    return _settle(instants.select(next_quarter(F.max("recorded_at"))))
 
 
-def _quarter_start(day: dt.date) -> dt.date:
-    return day.replace(month=day.month - (day.month - 1) % 3, day=1)
+def _settle(one_date: DataFrame) -> Column:
+    """A frame's only value as a literal. It travels as a number, as it may lie beyond year 9999."""
+    (days,) = one_date.toDF("day").select(F.unix_date("day")).first()
+    return F.date_from_unix_date(F.lit(days).cast("int"))

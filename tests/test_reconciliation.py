@@ -173,3 +173,13 @@ def test_catching_up_equals_running_each_quarter(spark, awkward, output, store,
     assert (output / "patch_log" / "run_date=2025-04-01").is_dir()
     last_patches = {f"contract_patch:{n}:{value}" for n, value in {p[1]: p[3] for p in log}.items()}
     assert last_patches <= set(remote.new_keys())
+
+
+def test_a_contract_dated_at_the_end_of_time_stops_no_run(spark, make_source):
+    never = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+    contracts = [*EXAMPLE["core_contract"], (99, None, None, None, None, never)]
+    source = make_source(**{**EXAMPLE, "core_contract": contracts})
+
+    assert rows(plans.reconcile_scheduled_runs(spark, source), "run_date", "contract_id") == [
+        (dt.date(2025, 4, 1), contract) for contract in (10, 11, 20)
+    ]
