@@ -7,9 +7,14 @@ and its members by their JSON type, which is what these functions add.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+_TOKEN = f"token_{secrets.token_hex(16)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,25 +23,16 @@ _STRICT = {
 
 
 def parse_complete(text: Column, schema: str) -> Column:
-    """Parse a text that is exactly one JSON value of the given type; null for anything else."""
-    # The parser reaches the member behind the text only if nothing trails the value.
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
-    layout = f"found array<{schema}>, complete boolean, flawed string"
-    parsed = F.from_json(wrapped, layout, _STRICT)
-
-    def only_value(result: Column) -> Column:
-        is_sound = result.complete & result.flawed.isNull() & (F.size(result.found) == 1)
-        return F.when(is_sound, F.get(result.found, 0))
+    """Parse a text that is exactly one JSON value of the given type; null for anything else.
 
-    # As a lambda argument the result is parsed once, however often it is mentioned.
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    The type's first scalar must be a string or a variant.
+    """
+    return F.get(_parse_before_sentinel(text, schema), 0)
 
 
 def is_json(text: Column) -> Column:
     """Whether a text is one complete JSON value of any type."""
-    in_object = F.concat(F.lit('{"value":['), text, F.lit("]}"))
-    values = parse_complete(in_object, "struct<value: array<string>>").value
-    return F.array_size(values).eqNullSafe(1)
+    return _parse_before_sentinel(text, "string").isNotNull()
 
 
 def parse_list(text: Column, element: str, member: str | None = None) -> Column:
@@ -74,3 +70,32 @@ def whole_number(literal: Column) -> Column:
     rough = literal.try_cast("double")
     is_whole = literal.rlike(r"^-?\d+(\.0+)?$") | (literal.contains("E") & (F.rint(rough) == rough))
     return F.when(is_whole, literal.try_cast("decimal(38,0)").try_cast("bigint"))
+
+
+def _parse_before_sentinel(text: Column, schema: str) -> Column:
+    """The list of the text's value and a sentinel; null unless the text is exactly one value.
+
+    The sentinel is the list's second element only if the text neither ends early nor closes the
+    list. A text can imitate neither it nor the list's name, as both hold the unguessable token.
+    """
+    sentinel, token_in = _sentinel(DataType.fromDDL(schema))
+    wrapped = F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f",{sentinel}]}}"))
+    parsed = F.from_json(wrapped, f"{_TOKEN} array<{schema}>, flawed string", _STRICT)
+
+    def if_sound(result: Column) -> Column:
+        values = result[_TOKEN]
+        return F.when(result.flawed.isNull() & (token_in(F.get(values, 1)) == _TOKEN), values)
+
+    # As a lambda argument the result is parsed once, however often it is mentioned.
+    return F.get(F.transform(F.array(parsed), if_sound), 0)
+
+
+def _sentinel(kind: DataType) -> tuple[str, Callable[[Column], Column]]:
+    """JSON of the given type with the token as its first scalar, and how to read that back."""
+    if isinstance(kind, ArrayType):
+        inner, token_in = _sentinel(kind.elementType)
+        return f"[{inner}]", lambda value: token_in(F.get(value, 0))
+    if isinstance(kind, StructType):
+        inner, token_in = _sentinel(kind[0].dataType)
+        return f'{{"{kind[0].name}":{inner}}}', lambda value: token_in(value[kind[0].name])
+    return f'"{_TOKEN}"', lambda value: value.cast("string")
