@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmeter.functions.predicates import none_null
 from dealmeter.functions.times import whole_seconds_between
 from dealmeter.operators.changes import closed_won_transitions
 from dealmeter.operators.contracts import PAIR, count_subscriptions
+from dealmeter.operators.deals import is_ready
+from dealmeter.plans.pricing import deal_readiness
 from dealmeter.relational.joins import lookup, skew_join
 from dealmeter.relational.ordered import Timeline, as_of_join
 from dealmeter.rules import DEFAULT_RULES, Rules
@@ -36,7 +37,7 @@ def unearned_webhooks(
     first_won_at = F.col("first_won_at")
     finding = F.when(first_won_at.isNull(), "never_won").otherwise("before_win")
     return (
-        lookup(_webhooks_of_known_deals(tables), first_wins, "opportunity_id")
+        lookup(_webhooks_for(tables, tables.opportunity), first_wins, "opportunity_id")
         .where(first_won_at.isNull() | (first_won_at > F.col("received_at")))
         .select("message_id", "opportunity_id", "received_at", "first_won_at")
         .withColumn("finding", finding)
@@ -44,50 +45,62 @@ def unearned_webhooks(
 
 
 def surplus_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the accounts that have more subscriptions than deals with a webhook.
+    """Find the accounts with several subscriptions, and with more than their webhooks name deals.
 
-    They may be billed twice. ``explained_by_repeats`` tells whether there were enough repeated
-    webhooks to have caused the whole surplus.
+    ``finding`` is ``repeated_webhooks`` if there were enough repeats to have caused the surplus, so
+    that the account is probably billed twice, and ``unexplained`` if there weren't. It is
+    ``no_webhook_logged`` if the log tells nothing of the account, which is no sign of a double.
     """
     tables = Tables(spark, source)
     asked = (
-        _webhooks_of_known_deals(tables)
+        _webhooks_for(tables, tables.opportunity)
         .groupBy("ab_reference")
         .agg(F.count_distinct("opportunity_id").alias("n_deals"), F.count("*").alias("n_webhooks"))
     )
+    finding = (
+        F.when(F.col("n_webhooks") == 0, "no_webhook_logged")
+        .when(F.col("n_webhooks") >= F.col("n_subscriptions"), "repeated_webhooks")
+        .otherwise("unexplained")
+    )
     return (
         count_subscriptions(tables.billing_ledger)
         .join(asked, "ab_reference", "left")
         .fillna(0)
-        .where(F.col("n_subscriptions") > F.col("n_deals"))
-        .withColumn("explained_by_repeats", F.col("n_subscriptions") <= F.col("n_webhooks"))
+        .where(F.col("n_subscriptions") > F.greatest("n_deals", F.lit(1)))
+        .withColumn("finding", finding)
     )
 
 
-def subscription_origins(spark: SparkSession, source: Source) -> DataFrame:
+def subscription_origins(
+    spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Attribute each subscription in the ledger to the deal that most likely caused it.
 
-    That is the deal of the account's last webhook before the subscription was first recorded. A
-    small ``lag_seconds`` makes it all but certain. Use this to keep the deals that an earlier
-    system provisioned out of a bulk run.
+    That is the deal of the account's last webhook before the subscription was first recorded, among
+    the deals that can be provisioned. ``confidence`` is ``likely`` if the ledger row followed
+    within the time that provisioning takes, ``doubtful`` if it came later, and ``none`` without
+    such a webhook. Only a likely match is evidence that a deal is billed.
     """
     tables = Tables(spark, source)
     recorded = tables.billing_ledger.groupBy(*PAIR).agg(F.min("recorded_at").alias("recorded_at"))
-    calls = (
-        _webhooks_of_known_deals(tables)
-        .where(none_null("ab_reference"))
-        .withColumn("call", F.struct("message_id", "opportunity_id"))
-    )
+    ready = deal_readiness(spark, source, rules=rules).where(is_ready())
+    calls = _webhooks_for(tables, ready)
+    calls = calls.withColumn("call", F.struct("message_id", "opportunity_id"))
     matched = as_of_join(
         Timeline(recorded, time="recorded_at", id="ab_subscription"),
         Timeline(calls, time="received_at", id="call"),
         on="ab_reference",
     )
     lag = whole_seconds_between("received_at", "recorded_at")
-    return matched.select(*PAIR, "call.*", lag.alias("lag_seconds"))
+    confidence = (
+        F.when(lag.isNull(), "none")
+        .when(lag <= rules.provisioning_seconds, "likely")
+        .otherwise("doubtful")
+    )
+    return matched.select(*PAIR, "call.*", lag.alias("lag_seconds"), confidence.alias("confidence"))
 
 
-def _webhooks_of_known_deals(tables: Tables) -> DataFrame:
-    """Each webhook for an existing deal once, with the deal's account as ``ab_reference``."""
-    deals = tables.opportunity.select("opportunity_id", F.col("account_id").alias("ab_reference"))
+def _webhooks_for(tables: Tables, deals: DataFrame) -> DataFrame:
+    """Each webhook for one of the deals once, with the deal's account as ``ab_reference``."""
+    deals = deals.select("opportunity_id", F.col("account_id").alias("ab_reference"))
     return skew_join(addressed_webhooks(tables.api_message).distinct(), deals, "opportunity_id")

@@ -43,6 +43,7 @@ class Rules:
         order_wait_seconds: How long after a webhook the deal's order may still be created.
         order_lookback_seconds: How much older than a webhook a streamed order may be.
         prompt_webhook_seconds: How soon after a win its webhook is expected.
+        provisioning_seconds: How soon after a webhook its subscription is expected in the ledger.
         burst_gap_seconds: The longest pause between two webhooks of one burst.
         crm_row_limit: The most rows that the CRM returns for one query.
     """
@@ -56,6 +57,7 @@ class Rules:
     order_wait_seconds: int = 30
     order_lookback_seconds: int = 24 * 60 * 60
     prompt_webhook_seconds: int = 60
+    provisioning_seconds: int = 15 * 60
     burst_gap_seconds: int = 10 * 60
     crm_row_limit: int = 200
     profile_defaults: ProfileDefaults = field(default_factory=ProfileDefaults)
