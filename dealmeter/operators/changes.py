@@ -55,10 +55,10 @@ def closed_won_transitions(changes: DataFrame, rules: Rules) -> DataFrame:
     """The updates in which a new-customer deal enters the won stage, with ``previous_stage``.
 
     An insert never counts, nor does a change of type alone. A deal that is reopened and won again
-    counts again. Copies of a change needn't be removed: each follows its twin, so keeps the stage.
+    counts again. Copies of a change count once.
     """
     neighbours = {"before": previous(F.struct("stage_name"))}
-    history = scan_in_order(changes, DEAL, IN_SEQUENCE, neighbours)
+    history = scan_in_order(changes, DEAL, IN_SEQUENCE, neighbours, drop_copies=True)
     previous_stage = F.col("before.stage_name")
     is_win = (
         F.col("before").isNotNull()

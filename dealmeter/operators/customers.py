@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmeter.functions import wire
-from dealmeter.relational.joins import anti_join, lookup, skew_join
+from dealmeter.relational.joins import lookup, skew_join
 from dealmeter.relational.keyed import first_per_key
 from dealmeter.rules import Rules
 from dealmeter.sources.responses import current_records
@@ -45,7 +45,13 @@ def resolve_quote_contacts(messages: DataFrame) -> DataFrame:
 def build_profiles(
     deals: DataFrame, accounts: DataFrame, quote_contacts: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The billing profile of each deal that has a quote and a known account.
+    """The billing profile of each deal that has a quote and a known account."""
+    quoted = deals.select("opportunity_id", "account_id", "quote_id").where("quote_id IS NOT NULL")
+    return fill_profiles(lookup(quoted, quote_contacts, "quote_id"), accounts, rules)
+
+
+def fill_profiles(deals: DataFrame, accounts: DataFrame, rules: Rules, *keep: str) -> DataFrame:
+    """The profile, with the columns ``keep``, of each deal that comes with its ``contact_email``.
 
     The email is the account's, else that of the quote's contact, else a placeholder. Only null
     counts as missing; an empty string is passed on.
@@ -57,8 +63,8 @@ def build_profiles(
         .when(F.col("contact_email").isNotNull(), "contact")
         .otherwise("default")
     )
-    quoted = deals.select("opportunity_id", "account_id", "quote_id").where("quote_id IS NOT NULL")
-    return skew_join(lookup(quoted, quote_contacts, "quote_id"), accounts, "account_id").select(
+    return skew_join(deals, accounts, "account_id").select(
+        *keep,
         "opportunity_id",
         F.col("account_id").alias("reference"),
         "account_name",
@@ -87,7 +93,7 @@ def new_customer_deals(deals: DataFrame, billing_customers: DataFrame) -> DataFr
         deals.select("account_id", "opportunity_id", "quote_id"), ["account_id"], ["opportunity_id"]
     )
     known = billing_customers.select(F.col("reference").alias("account_id"))
-    return anti_join(first_deals, known, "account_id")
+    return first_deals.join(known.distinct(), "account_id", "left_anti")
 
 
 def build_customer_requests(profiles: DataFrame, rules: Rules) -> DataFrame:

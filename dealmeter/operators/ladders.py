@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from dealmeter.functions import wire
 from dealmeter.functions.predicates import is_won
 from dealmeter.operators.deals import screen_deals
-from dealmeter.operators.rate_cards import drop_unpriced_rows, flatten
-from dealmeter.relational.joins import lookup, skew_join
+from dealmeter.operators.rate_cards import priced_lines
+from dealmeter.relational.joins import skew_join
 from dealmeter.relational.ordered import Measure, following, row_number, scan_in_order
 from dealmeter.rules import Rules
 from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Tables
 
 LADDER = ("opportunity_id", "product_name")
-TIER_ORDER = ("lower_bound", "rate_id")
+# Two items may list one schedule, whose rates are then tiers twice over.
+TIER_ORDER = ("lower_bound", "rate_id", "order_item_id")
+TIERS_PER_PAGE = 200
 PRICING_SCHEME = "volume"
 
 
@@ -32,8 +34,7 @@ def won_usage_deals(tables: Tables, rules: Rules) -> DataFrame:
 
 def ladder_rates(located: DataFrame, tables: Tables) -> DataFrame:
     """The priced rates of the located deals, with just the columns that ladders are made of."""
-    priced = drop_unpriced_rows(flatten(located, tables))
-    return priced.select(
+    return priced_lines(located, tables).select(
         *LADDER, *TIER_ORDER, "unit_price", "account_id", "account_name", "order_id"
     )
 
@@ -49,9 +50,9 @@ def billable_rates(tables: Tables, rules: Rules) -> DataFrame:
     return map_components(priced, tables.component_map)
 
 
-def build_tiers(mapped: DataFrame, **more: Measure) -> DataFrame:
-    """One tier per mapped rate, numbered within its ladder, plus any ``more`` ladder measures."""
-    rates = mapped.select(*LADDER, *TIER_ORDER, "unit_price", "account_id", "component_id")
+def build_tiers(mapped: DataFrame, *keep: str, **more: Measure) -> DataFrame:
+    """One numbered tier per mapped rate, with the columns ``keep`` and any ``more`` measures."""
+    rates = mapped.select(*LADDER, *TIER_ORDER, "unit_price", "account_id", "component_id", *keep)
     measures = {"tier_no": row_number(), "next_bound": following(F.col("lower_bound")), **more}
     return scan_in_order(materialize(rates), LADDER, TIER_ORDER, measures).select(
         "opportunity_id",
@@ -62,6 +63,7 @@ def build_tiers(mapped: DataFrame, **more: Measure) -> DataFrame:
         F.col("lower_bound").alias("starting_quantity"),
         _ending_quantity(F.col("next_bound")).alias("ending_quantity"),
         "unit_price",
+        *keep,
         *more,
     )
 
@@ -107,39 +109,55 @@ def summarise_ladders(tiers: DataFrame) -> DataFrame:
     )
 
 
-def build_price_points(mapped: DataFrame) -> DataFrame:
-    """One price point request per ladder.
-
-    Billing takes a ladder in a single call, so this is the one step that gathers all of a ladder's
-    tiers in one row. The jobs that send requests take out ``invalid_ladders`` beforehand.
-    """
-    steps = F.col("steps")
-
-    def tier(step: Column, index: Column) -> Column:
-        end = _ending_quantity(F.get(steps, index + 1).lower_bound)
-        return wire.wire_tier(step.lower_bound, end, step.unit_price)
-
-    fields = {
+def build_pages(mapped: DataFrame) -> DataFrame:
+    """Each ladder's tiers in numbered pages, as the JSON array ``prices``, and its settings."""
+    tier = wire.wire_tier(*map(F.col, ("starting_quantity", "ending_quantity", "unit_price")))
+    tiers = F.sort_array(F.collect_list(F.struct("tier_no", tier.alias("tier")))).tier
+    page_no = F.ceil(F.col("tier_no") / TIERS_PER_PAGE).alias("page_no")
+    settings = {
         "name": wire.price_point_name(),
         "pricing_scheme": F.lit(PRICING_SCHEME),
-        "prices": F.transform(steps, tier),
         "use_site_exchange_rate": F.lit(False),
     }
     return (
-        mapped.groupBy(*LADDER, "account_name", "component_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*TIER_ORDER, "unit_price"))).alias("steps"))
-        .withColumns(fields)
-        .select(
-            *LADDER,
-            "component_id",
-            *fields,
-            F.size(steps).cast("bigint").alias("n_tiers"),
-            (F.size(F.array_distinct(steps.lower_bound)) == F.size(steps)).alias("is_valid"),
-            wire.request_key(wire.PRICE_POINT, *LADDER),
-            F.col("component_id").alias("target_id"),
-            F.col("opportunity_id").alias("origin_id"),
-            wire.to_body(F.struct(*fields)).alias("body"),
+        build_tiers(mapped, "account_name")
+        .groupBy(*LADDER, "account_name", "component_id", page_no)
+        .agg(
+            wire.to_body(tiers).alias("prices"),
+            F.min("tier_no").alias("first_tier_no"),
+            F.count("*").alias("n_page_tiers"),
+            F.bool_and(~is_inverted()).alias("is_page_valid"),
         )
+        .withColumns(settings)
+        .select("*", wire.request_key(wire.PRICE_POINT, *LADDER))
+    )
+
+
+def ladder_totals() -> tuple[Column, Column]:
+    """The aggregates ``n_tiers`` and ``is_valid`` over the pages of a ladder."""
+    return F.sum("n_page_tiers").alias("n_tiers"), F.bool_and("is_page_valid").alias("is_valid")
+
+
+def build_price_points(mapped: DataFrame) -> DataFrame:
+    """One price point request per ladder.
+
+    Billing takes a ladder in a single call, so its text has to end up in one row. The tiers are
+    sorted and rendered page by page in many tasks, and only the finished pages are joined.
+    """
+    page = F.struct("page_no", F.btrim("prices", F.lit("[]")).alias("entries"))
+    entries = F.array_join(F.sort_array(F.collect_list(page)).entries, ",")
+    settings = ("name", "pricing_scheme", "use_site_exchange_rate")
+    members = F.btrim(wire.to_body(F.struct(*settings)), F.lit("{}"))
+    request = {
+        "target_id": F.col("component_id"),
+        "origin_id": F.col("opportunity_id"),
+        "body": F.concat(F.lit("{"), members, F.lit(',"prices":'), "prices", F.lit("}")),
+    }
+    return (
+        build_pages(mapped)
+        .groupBy(*LADDER, "component_id", "request_key", *settings)
+        .agg(F.concat(F.lit("["), entries, F.lit("]")).alias("prices"), *ladder_totals())
+        .withColumns(request)
     )
 
 
@@ -165,7 +183,8 @@ def build_subscriptions(deals: DataFrame, created: DataFrame, rules: Rules) -> D
         "components": F.coalesce(F.transform("entries", component), F.array()),
     }
     return (
-        lookup(deals.select("opportunity_id", "account_id"), per_deal, "opportunity_id")
+        deals.select("opportunity_id", "account_id")
+        .join(per_deal, "opportunity_id", "left")
         .withColumns(fields)
         .select(
             "opportunity_id",

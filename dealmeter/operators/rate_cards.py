@@ -39,35 +39,30 @@ def order_lines(located: DataFrame, items: DataFrame, products: DataFrame) -> Da
     return attach_product_name(skew_join(located, items, "order_id"), products)
 
 
-def attach_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per line, schedule and rate. Lines and schedules without any stay, with nulls."""
-    scheduled = expand(item_schedules(lines), rates, "schedule_id")
-    unscheduled = lines.where(~has_schedule()).drop("schedule_ids")
-    return scheduled.unionByName(unscheduled, allowMissingColumns=True)
-
-
 def flatten(located: DataFrame, tables: Tables) -> DataFrame:
-    """The whole rate card of each located deal as one wide table."""
-    lines = order_lines(located, tables.order_item, tables.crm_product)
-    return attach_rates(lines, tables.consumption_rate)
+    """The whole rate card of each located deal: one row per line, schedule and rate.
 
+    Lines without a schedule and schedules without a rate stay, with nulls.
+    """
+    schedule = F.explode_outer(F.filter(F.array_distinct("schedule_ids"), is_present))
+    lines = order_lines(located, tables.order_item, tables.crm_product)
+    scheduled = materialize(lines.withColumn("schedule_id", schedule).drop("schedule_ids"))
+    return expand(scheduled, tables.consumption_rate, "schedule_id")
 
-def drop_unpriced_rows(wide: DataFrame) -> DataFrame:
-    """Keep the rows that lack no name, bound or price.
 
-    Catalyst moves these tests down to the scans and removes the branches of ``flatten`` that could
-    only produce nulls, so what runs is a chain of inner joins.
-    """
-    return wide.where(none_null("account_name", "product_name", *RATE_VALUES))
+def priced_lines(located: DataFrame, tables: Tables) -> DataFrame:
+    """The rows of ``flatten`` that lack no name, bound or price, by a chain of inner joins."""
+    lines = order_lines(located, tables.order_item, tables.crm_product)
+    named = lines.where(none_null("account_name", "product_name"))
+    return skew_join(item_schedules(named), complete_rates(tables.consumption_rate), "schedule_id")
 
 
-def narrow_to_deals(tables: Tables, opportunities: DataFrame) -> Tables:
-    """The tables cut down to the rows that a few ``opportunities`` reach.
+def narrow_to_deals(tables: Tables, deals: DataFrame) -> Tables:
+    """The tables cut down to the rows that a few materialized ``deals`` reach.
 
     Each step is written out, so Spark knows how small it is and broadcasts its keys to the scan of
     the next table. The large tables are then read once but never shuffled.
     """
-    deals = materialize(opportunities)
     orders = materialize(semi_join(tables.sales_order, deals, "quote_id"))
     items = materialize(semi_join(tables.order_item, orders, "order_id"))
     return tables.replacing(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealmeter.functions.predicates import is_won
-from dealmeter.functions.wire import to_body
 from dealmeter.operators import ladders, rate_cards
 from dealmeter.operators.deals import apply_sku_gate, assess_readiness, locate_deals, screen_deals
+from dealmeter.relational.joins import skew_join
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.scratch import materialize
 from dealmeter.sources.tables import Source, Tables
 
 
@@ -40,8 +42,7 @@ def flatten_rate_cards(spark: SparkSession, source: Source) -> DataFrame:
     Items without a schedule and schedules without a rate stay, with nulls.
     """
     tables = Tables(spark, source)
-    deals = tables.opportunity.select("opportunity_id", "account_id", "quote_id")
-    return rate_cards.flatten(locate_deals(deals, tables), tables).select(
+    return rate_cards.flatten(_all_deals(tables), tables).select(
         "opportunity_id",
         "order_id",
         "order_item_id",
@@ -57,8 +58,16 @@ def flatten_rate_cards(spark: SparkSession, source: Source) -> DataFrame:
 
 def priced_rates(spark: SparkSession, source: Source) -> DataFrame:
     """List the rates that each deal can be priced from: those in which nothing is missing."""
-    priced = rate_cards.drop_unpriced_rows(flatten_rate_cards(spark, source))
-    return priced.drop("order_id", "schedule_id", "product_id")
+    tables = Tables(spark, source)
+    return rate_cards.priced_lines(_all_deals(tables), tables).select(
+        "opportunity_id",
+        "order_item_id",
+        "rate_id",
+        "account_id",
+        "account_name",
+        "product_name",
+        *rate_cards.RATE_VALUES,
+    )
 
 
 def price_tiers(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,14 +85,29 @@ def price_points(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_
     Those that billing would reject are included, with ``is_valid`` false.
     """
     points = ladders.build_price_points(ladders.billable_rates(Tables(spark, source), rules))
-    return points.select(
+    return points.drop("target_id", "origin_id", "body")
+
+
+def price_point_pages(
+    spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Give the price points with their tiers in pages of 200, so that no row holds a whole ladder.
+
+    ``n_pages``, ``n_tiers`` and ``is_valid`` describe the ladder, and are the same on all its
+    pages.
+    """
+    pages = materialize(ladders.build_pages(ladders.billable_rates(Tables(spark, source), rules)))
+    totals = pages.groupBy(*ladders.LADDER).agg(
+        F.count("*").alias("n_pages"), *ladders.ladder_totals()
+    )
+    return skew_join(pages, totals, ladders.LADDER).select(
         *ladders.LADDER,
-        "component_id",
-        "request_key",
-        "name",
-        "pricing_scheme",
-        "use_site_exchange_rate",
-        to_body(points.prices).alias("prices"),
-        "n_tiers",
-        "is_valid",
+        *("page_no", "n_pages", "first_tier_no", "n_page_tiers"),
+        *("component_id", "request_key", "name", "pricing_scheme", "use_site_exchange_rate"),
+        *("prices", "n_tiers", "is_valid"),
     )
+
+
+def _all_deals(tables: Tables) -> DataFrame:
+    deals = tables.opportunity.select("opportunity_id", "account_id", "quote_id")
+    return locate_deals(deals, tables)

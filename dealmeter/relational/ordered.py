@@ -85,13 +85,13 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows sorted by ``order``.
 
-    ``rows`` is read several times, so it should be a scan or a materialized result. Only exact
-    copies may tie in ``order``. No cut can separate those, so they are dropped if one row has
-    enough of them to fill a slice. ``drop_copies`` drops them in any case, for one more shuffle.
+    ``rows`` is read several times, so it should be a scan or a materialized result. No cut can
+    separate rows that tie in ``order``, so it should tell all rows apart. Where exact copies mean
+    nothing, ``drop_copies`` removes them first.
     """
     position = F.struct(*order)
     cuts = _choose_cuts(rows, keys, position)
-    if drop_copies or (cuts is not None and cuts.coincide):
+    if drop_copies:
         rows = rows.distinct()
     if cuts is None:
         whole_group = Window.partitionBy(*keys).orderBy(*order)
@@ -160,11 +160,10 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 
 
 class _Cuts(NamedTuple):
-    """The sorted ``_cuts`` of each large group, the most that a group has, and if two are equal."""
+    """The sorted ``_cuts`` of each large group, and the most that a group has."""
 
     by_group: DataFrame
     most: int
-    coincide: bool
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> _Cuts | None:
@@ -181,15 +180,15 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> _Cut
         .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
         .limit(MAX_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
     )
     # The cuts are used twice, so they are fixed here instead of being sampled again.
     fixed = cuts.toArrow()
     sizes = [len(group) for group in fixed["_cuts"]]
     if not sizes:
         return None
-    by_group = rows.sparkSession.createDataFrame(fixed, cuts.schema).drop("_drawn")
-    return _Cuts(by_group, max(sizes), coincide=sum(sizes) < sum(fixed["_drawn"].to_pylist()))
+    by_group = rows.sparkSession.createDataFrame(fixed, cuts.schema)
+    return _Cuts(by_group, max(sizes))
 
 
 def _assign_slices(

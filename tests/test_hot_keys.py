@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dealmeter import audits, plans
 from dealmeter.relational import ordered
 from dealmeter.relational.joins import anti_join, expand, lookup, mark_matches, semi_join
 from dealmeter.relational.keyed import first_per_key, last_per_key, limit_per_key
 from dealmeter.relational.linkage import connected_groups
 from dealmeter.relational.ordered import Timeline, as_of_join, scan_in_order
 from dealmeter.scratch import materialize
+from tests.example import EXAMPLE
 from tests.support import at, physical_plan, rows, use_tiny_slices
 
 
@@ -64,14 +67,14 @@ def test_the_greatest_number_of_cuts_can_still_be_planned(spark, monkeypatch):
     assert numbered.where("place = id + 1").count() == 4 * ordered.MAX_CUTS
 
 
-def largest_window(data) -> int:
+def largest_window(data, drop_copies: bool = False) -> int:
     window_size = ordered.Measure(
         within=F.row_number().over,
         summary=F.count,
         across=lambda size, window: F.max(size).over(window),
         combine=lambda place, _: place,
     )
-    places = scan_in_order(data, ["key"], ["id"], {"place": window_size})
+    places = scan_in_order(data, ["key"], ["id"], {"place": window_size}, drop_copies)
     return places.agg(F.max("place")).first()[0]
 
 
@@ -79,10 +82,30 @@ def test_no_window_holds_a_whole_hot_key(spark):
     assert largest_window(skewed(spark, 900_000)) < 4 * ordered.MIN_SLICE_ROWS
 
 
-def test_no_window_holds_a_flood_of_copies(spark):
+def test_a_flood_of_copies_is_dropped_only_on_request(spark):
     copies = spark.range(300_000).selectExpr("CAST(5 AS bigint) AS key", "CAST(5 AS bigint) AS id")
+    data = skewed(spark, 9_000).union(copies)
 
-    assert largest_window(skewed(spark, 9_000).union(copies)) == 3_000
+    assert largest_window(data, drop_copies=True) == 3_000
+    assert scan_in_order(data, ["key"], ["id"], {"place": ordered.row_number()}).count() == 309_000
+
+
+def test_items_that_share_a_schedule_keep_their_tiers_at_any_size(spark, make_source):
+    items = [(f"I{number}", "R1", "P1", ["S2"]) for number in range(40_000)]
+    items += [("J1", "R2", "P1", ["S1"]), ("J2", "R2", "P1", ["S1"])]
+    source = make_source(**{**EXAMPLE, "order_item": items})
+
+    tiers = plans.price_tiers(spark, source)
+
+    numbers = tiers.groupBy("opportunity_id").agg(F.count_distinct("tier_no"), F.max("tier_no"))
+    assert rows(numbers) == [("O1", 40_000, 40_000), ("O2", 6, 6)]
+    assert "_slice" in physical_plan(tiers)
+    defects = rows(audits.ladder_defects(spark, source), "opportunity_id", "defect", "n_tiers")
+    assert defects == [("O1", "inverted", 39_999), ("O2", "inverted", 3)]
+    pages = rows(plans.price_point_pages(spark, source).where("n_pages = 200"), "page_no", "prices")
+    (_, whole), _ = rows(plans.price_points(spark, source), "opportunity_id", "prices")
+    assert [tier for _, page in pages for tier in json.loads(page)] == json.loads(whole)
+    assert [tier["ending_quantity"] for tier in json.loads(whole)] == ["0"] * 39_999 + [None]
 
 
 @pytest.mark.parametrize("forward", [False, True])
