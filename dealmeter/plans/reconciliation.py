@@ -34,6 +34,15 @@ def plan_patches(tables: Tables, ledger: DataFrame, rules: Rules) -> DataFrame:
     return contracts.build_patches(contracts.eligible_contracts(usage, ledger))
 
 
+def patch_pending(
+    usage: DataFrame, ledger: DataFrame, store: Store, courier: Courier
+) -> tuple[DataFrame, DataFrame]:
+    """Patch the pending accounts' contracts. Returns the replies and the staged accounts."""
+    patches = contracts.build_patches(contracts.eligible_contracts(usage, ledger))
+    replies = _by_account(courier.deliver(CONTRACT_PATCH, patches))
+    return replies, _stage_accounts(contracts.completion_rows(replies, ledger), store)
+
+
 def reconcile_ledger(usage: DataFrame, store: Store, courier: Courier) -> DataFrame:
     """Patch the ``usage`` contracts of the stored ledger's pending accounts, and complete those.
 
@@ -42,9 +51,7 @@ def reconcile_ledger(usage: DataFrame, store: Store, courier: Courier) -> DataFr
     """
     with store.single_run(RECONCILIATION):
         ledger = store.ledger.read()
-        patches = contracts.build_patches(contracts.eligible_contracts(usage, ledger))
-        replies = _by_account(courier.deliver(CONTRACT_PATCH, patches))
-        staged = _stage_accounts(contracts.completion_rows(replies, ledger), store)
+        replies, staged = patch_pending(usage, ledger, store, courier)
         if not staged.isEmpty():
             store.ledger.merge(ledger, contracts.merge_account_flags(ledger, staged))
     return replies

@@ -25,7 +25,11 @@ from dealmeter.senders import Sender
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.tables import Source, Tables
 
-PATCH_LOG_SCHEMA = "run_date date, contract_id bigint, ab_reference string, ab_subscription string"
+PATCH_LOG_SCHEMA = (
+    "run_date date, contract_id bigint, ab_reference string, ab_subscription string, "
+    "logged_at timestamp"
+)
+PATCH = ("run_date", "contract_id")
 
 
 def reconcile_scheduled_runs(
@@ -43,11 +47,14 @@ def reconcile_scheduled_runs(
     last finished one, up to the date ``through`` or else until one has seen every row. Each patch
     is logged in ``patch_log/run_date=...``, but a contract that several of the runs patch is sent
     only its final value.
+
+    Runs that lie in the future, or that only rows dated in the future call for, are made but not
+    taken as finished. Rows that arrive later therefore still get their run.
     """
     tables, store = Tables(spark, source), Store(spark, output)
     courier = store.courier(sender)
     log = store.append_table(
-        "patch_log", PATCH_LOG_SCHEMA, ["run_date", "contract_id"], partition_by=["run_date"]
+        "patch_log", PATCH_LOG_SCHEMA, [*PATCH, "ab_subscription"], partition_by=["run_date"]
     )
     progress = store.snapshot_table("last_scheduled_run", "run_date date")
     store.ledger.adopt(tables.billing_ledger)
@@ -55,20 +62,20 @@ def reconcile_scheduled_runs(
     with store.single_run(RECONCILIATION):
         ledger = store.ledger.read()
         first = _settle(progress.read().select(F.add_months(F.max("run_date"), 3)))
-        last = F.trunc(F.lit(through), "quarter") if through else _run_that_sees_all(ledger, tables)
+        instants = ledger.select("recorded_at").union(tables.core_contract.select("created_at"))
+        last = F.trunc(F.lit(through), "quarter") if through else _run_that_sees_all(instants)
         is_due = F.coalesce(first <= last, last.isNotNull())
-        last_run = spark.range(1).where(is_due).select(last.alias("run_date"))
-        if last_run.isEmpty():
-            return log.read().select(*log.columns)
+        if spark.range(1).where(is_due).isEmpty():
+            return _latest_entries(log.read())
 
         usage = contracts.usage_contracts(tables.core_contract, tables.core_customer, rules)
         patches = materialize(patches_by_run(usage, ledger, first, last))
-        log.append_new(patches)
+        log.append_new(patches.withColumn("logged_at", F.current_timestamp()))
         final = last_per_key(patches, ["contract_id"], ["run_date"])
         courier.deliver(CONTRACT_PATCH, contracts.build_patches(final))
         store.ledger.merge(ledger, complete_rows_seen(ledger, patches))
-        progress.replace(last_run)
-    return log.read().select(*log.columns)
+        progress.rewrite(lambda held: _last_finished_run(held, instants, last))
+    return _latest_entries(log.read())
 
 
 def patches_by_run(usage: DataFrame, ledger: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -97,8 +104,20 @@ def complete_rows_seen(ledger: DataFrame, patches: DataFrame) -> DataFrame:
     return lookup(ledger, last_runs, "ab_reference").withColumn(FLAG, flag).select(*ledger.columns)
 
 
-def _run_that_sees_all(ledger: DataFrame, tables: Tables) -> Column:
-    instants = ledger.select("recorded_at").union(tables.core_contract.select("created_at"))
+def _latest_entries(log: DataFrame) -> DataFrame:
+    """One row per run and contract, though an unfinished run may be made more than once."""
+    return last_per_key(log, PATCH, ["logged_at"]).select(*PATCH, *contracts.PAIR)
+
+
+def _last_finished_run(held: DataFrame, instants: DataFrame, last: Column) -> DataFrame:
+    """The latest run up to ``last`` whose date has come and that a row of the past called for."""
+    now = F.current_timestamp()
+    finished = F.least(last, next_quarter("recorded_at"), F.add_months(next_quarter(now), -3))
+    runs = held.union(instants.where(F.col("recorded_at") <= now).select(finished))
+    return runs.select(F.max("run_date").alias("run_date"))
+
+
+def _run_that_sees_all(instants: DataFrame) -> Column:
     return _settle(instants.select(next_quarter(F.max("recorded_at"))))
 
 

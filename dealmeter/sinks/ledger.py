@@ -2,54 +2,107 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmeter.functions.predicates import COMPLETE, FLAG, is_pending
 from dealmeter.paths import SharedPath
-from dealmeter.relational.joins import anti_join
+from dealmeter.relational.joins import mark_matches
 from dealmeter.relational.keyed import first_per_key
-from dealmeter.sinks.tables import SnapshotTable, Transform
+from dealmeter.sinks.tables import COMPACT_EVERY_BATCHES, SnapshotTable, Transform
 from dealmeter.sinks.warehouse import lowercase_columns, uppercase_columns
 from dealmeter.sources.schemas import SCHEMAS
 
 ROW_IDENTITY = ("ab_subscription", "ab_reference", "recorded_at")
+COPIES_PER_ARRAY = 10_000
 
 
 class Ledger:
-    """The stored ledger. Its files have upper-case column names, as the warehouse wants them."""
+    """The stored ledger. Its files have upper-case column names, as the warehouse wants them.
+
+    Rows are never removed. A stream notes the rows that it completes in a log inside the current
+    version, which counts on reading and is folded into the next version.
+    """
 
     def __init__(self, folder: SharedPath) -> None:
         self._table = SnapshotTable(folder, SCHEMAS["billing_ledger"].upper())
 
     def read(self) -> DataFrame:
         """The stored rows, with lower-case column names."""
-        return lowercase_columns(self._table.read())
+        rows, logs = lowercase_columns(self._table.read()), self._completion_logs()
+        if not logs:
+            return rows
+        completed = rows.sparkSession.read.schema(rows.drop(FLAG).schema).parquet(*logs)
+        marked = mark_matches(rows, completed, ROW_IDENTITY, "is_completed")
+        flag = F.when(F.col("is_completed"), COMPLETE).otherwise(F.col(FLAG))
+        return marked.withColumn(FLAG, flag).select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Append the earliest row of each subscription that the ledger doesn't hold yet."""
         earliest = first_per_key(rows, ["ab_subscription"], ["recorded_at", "ab_reference"])
-        self._table.extend(_as_stored(lambda held: anti_join(earliest, held, "ab_subscription")))
+
+        def missing(stored: DataFrame) -> DataFrame:
+            numbers = lowercase_columns(stored).select("ab_subscription")
+            held = numbers.join(earliest, "ab_subscription", "left_semi").distinct()
+            return uppercase_columns(earliest.join(held, "ab_subscription", "left_anti"))
+
+        self._table.extend(missing)
 
     def adopt(self, rows: DataFrame) -> None:
-        """Copy in the rows of another ledger that aren't held yet, with their flags and repeats."""
-        self._table.extend(_as_stored(lambda held: anti_join(rows, held, ROW_IDENTITY)))
+        """Copy in, all at once, the rows and repeats of another ledger that aren't held yet."""
+        if self._table.current_version() is None or not _surplus(rows, self.read()).isEmpty():
+            self._rewrite(lambda held: held.unionByName(_surplus(rows, held)))
 
     def merge(self, seen: DataFrame, updated: DataFrame) -> None:
         """Put ``updated`` in place of ``seen``, an earlier ``read``, all at once.
 
-        Rows that were appended since then are carried over as they are, so provisioning may go on
-        while a run is busy sending patches. No other merge may have happened in between.
+        Rows that were added since then are carried over as they are, so provisioning may go on
+        while a run is busy sending patches. No row may have been completed in between.
         """
 
         def with_newcomers(latest: DataFrame) -> DataFrame:
-            new_files = sorted(set(latest.inputFiles()) - set(seen.inputFiles()))
-            if not new_files:
+            if latest.count() == seen.count():
                 return updated
-            names = [file.rpartition("/")[2] for file in new_files]
-            return updated.unionByName(latest.where(F.col("_metadata.file_name").isin(names)))
-
-        self._table.rewrite(_as_stored(with_newcomers))
-
-
-def _as_stored(step: Transform) -> Transform:
-    return lambda stored: uppercase_columns(step(lowercase_columns(stored)))
+            return updated.unionByName(_surplus(latest, seen))
+
+        self._rewrite(with_newcomers)
+
+    def complete(self, rows: DataFrame) -> None:
+        """Set the flag of some stored rows, all at once, writing no more than those rows."""
+        with self._table.lock():
+            entry = (self._table.current_version() / "_completed").new_child("rows")
+            rows.select(*ROW_IDENTITY).write.parquet(entry.uri)
+        if len(self._completion_logs()) >= COMPACT_EVERY_BATCHES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the logged completions, if there are any, into a new version."""
+        if self._completion_logs():
+            self._rewrite(lambda rows: rows)
+
+    def _rewrite(self, change: Transform) -> None:
+        self._table.rewrite(lambda _: uppercase_columns(change(self.read())))
+
+    def _completion_logs(self) -> list[str]:
+        version = self._table.current_version()
+        if version is None:
+            return []
+        log = version / "_completed"
+        return [(log / name).uri for name in log.entries() if (log / name).is_complete()]
+
+
+def _surplus(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """As many of ``rows`` as ``held`` lacks of each identity, whatever became of its flags."""
+    if held.isEmpty():
+        return rows
+    signed = rows.withColumn("n", F.lit(1)).unionByName(held.withColumn("n", F.lit(-1)))
+    per_flag = signed.groupBy(*ROW_IDENTITY, FLAG).agg(F.sum("n").alias("n"))
+    # If it is open which copies are new, the pending ones are taken, so that no work is lost.
+    identity = Window.partitionBy(*ROW_IDENTITY)
+    spare = F.greatest("n", F.lit(0))
+    taken_before = F.sum(spare).over(identity.orderBy(~is_pending(), FLAG)) - spare
+    wanted = per_flag.withColumn("copies", F.least(spare, F.sum("n").over(identity) - taken_before))
+    remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_ARRAY)))
+    copy = F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(COPIES_PER_ARRAY))))
+    repeated = wanted.where(F.col("copies") > 0).withColumn("remaining", remaining)
+    return repeated.withColumn("copy", copy).select(*rows.columns)

@@ -13,11 +13,13 @@ from dealmeter.sinks import store as store_module
 from dealmeter.sinks.ledger import Ledger
 from dealmeter.sinks.lock import LockHeld
 from dealmeter.sinks.outbox import Courier
+from dealmeter.sinks.tables import SnapshotTable
 from dealmeter.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.example import EXAMPLE
 from tests.support import Stop, at, rows, stop_at
 
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 PATCHES = ["contract_patch:10:9", "contract_patch:11:9", "contract_patch:20:20"]
 BEFORE = {"8": None, "9": "FALSE", "10": "false", "20": "FALSE", "30": "FALSE"}
 AFTER = {"8": "true", "9": "true", "10": "true", "20": "true", "30": "FALSE"}
@@ -183,3 +185,46 @@ def test_a_contract_dated_at_the_end_of_time_stops_no_run(spark, make_source):
     assert rows(plans.reconcile_scheduled_runs(spark, source), "run_date", "contract_id") == [
         (dt.date(2025, 4, 1), contract) for contract in (10, 11, 20)
     ]
+
+
+@pytest.mark.parametrize("year", [2099, 9999])
+def test_a_future_date_blocks_no_later_patch(spark, make_source, output, remote, year):
+    stray = (99, None, None, None, None, dt.datetime(year, 12, 31, tzinfo=dt.timezone.utc))
+    tables = {**EXAMPLE, "core_contract": [*EXAMPLE["core_contract"], stray]}
+    plans.reconcile_scheduled_runs(spark, make_source(**tables), output, sender=remote.sender())
+    tables["billing_ledger"] = [*EXAMPLE["billing_ledger"], ("21", "A2", "FALSE", at(days=190))]
+
+    log = plans.reconcile_scheduled_runs(
+        spark, make_source(**tables), output, sender=remote.sender()
+    )
+
+    assert rows(log)[3:] == [(dt.date(2025, 10, 1), 20, "A2", "21")]
+    assert remote.new_keys() == [*PATCHES, "contract_patch:20:21"]
+
+
+def test_a_late_copy_of_a_ledger_row_stays(spark, example, make_source, output, remote):
+    plans.reconcile_contracts(spark, example, output, sender=remote.sender())
+    ledger = [*EXAMPLE["billing_ledger"], *EXAMPLE["billing_ledger"][-2:] * 2]
+    source = make_source(**{**EXAMPLE, "billing_ledger": ledger})
+
+    for _ in range(2):
+        merged = plans.reconcile_contracts(spark, source, output, sender=remote.sender())
+        found = rows(merged, "ab_subscription", "ab_contract_assoc_complete")
+        assert found == sorted((number, AFTER[number]) for number, *_ in ledger)
+
+
+def test_a_stop_while_adopting_leaves_the_old_ledger(spark, store, monkeypatch):
+    ledger = spark.createDataFrame(EXAMPLE["billing_ledger"], SCHEMAS["billing_ledger"])
+    store.ledger.adopt(ledger.where("ab_reference = 'A1'"))
+
+    def write_a_part_and_stop(_table, content, version):
+        content.limit(4).write.option(SUCCESS_MARKER, "false").parquet(version.uri)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(SnapshotTable, "_write", write_a_part_and_stop)
+        store.ledger.adopt(ledger)
+    assert store.ledger.read().count() == 3
+
+    store.ledger.adopt(ledger)
+    assert rows(store.ledger.read()) == rows(ledger)
