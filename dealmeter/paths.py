@@ -46,6 +46,14 @@ class SharedPath:
             for status in self._fs.listStatus(self._path)
         }
 
+    def write_text(self, text: str) -> None:
+        """Make this a file that holds the text."""
+        stream = self._fs.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def new_child(self, prefix: str) -> OwnPath:
         """A path in this folder that nobody has used before."""
         return OwnPath(self, prefix)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,16 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 
 class LoadFiles(SnapshotTable):
-    """The export of one table. Each export takes the place of the one before, all at once."""
+    """The export of one table. Each export takes the place of the one before, all at once.
+
+    ``manifest.json`` names the files of the current export, for loaders that know no versions.
+    """
+
+    def _publish(self, rows: DataFrame) -> SharedPath:
+        version = super()._publish(rows)
+        files = sorted(f"{version.name}/{it}" for it in version.entries() if it.endswith(".csv"))
+        (self.folder / "manifest.json").write_text(json.dumps({"files": files}))
+        return version
 
     def _write(self, rows: DataFrame, version: SharedPath) -> None:
         rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(version.uri)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
 import time
@@ -108,8 +109,9 @@ def test_load_files_return_any_text_and_time_unchanged(spark, example, make_sour
     for name in ("core_contract", "billing_ledger", "core_customer"):
         reloaded = LoadFiles(store.root / "export" / name, SCHEMAS[name].upper()).read()
         assert rows(reloaded) == rows(spark.read.parquet(str(source / f"{name}.parquet")))
-    first_file = min((output / "export" / "core_customer").rglob("*.csv"))
-    assert first_file.read_text().startswith("CUSTOMER_ID,CUSTOMER_NUMBER\n")
+    export = output / "export" / "core_customer"
+    current = json.loads((export / "manifest.json").read_text())["files"]
+    assert [(export / file).read_text() for file in current] == ["CUSTOMER_ID,CUSTOMER_NUMBER\n"]
 
 
 def test_a_lock_is_renewed_while_held_and_free_afterwards(store):
