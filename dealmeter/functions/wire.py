@@ -27,6 +27,16 @@ def to_body(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def body_member(name: str) -> Column:
+    """A member of a stored request's ``body``: a string as its text, anything else as JSON."""
+    return F.from_json("body", f"{name} string")[name]
+
+
+def list_length(name: str) -> Column:
+    """The length of a list in a stored request's ``body``."""
+    return F.json_array_length(body_member(name)).cast("bigint")
+
+
 def wire_tier(start: Column, end: Column, price: Column) -> Column:
     """One tier as billing takes it: all numbers as plain strings, and an open end as null."""
     return F.struct(

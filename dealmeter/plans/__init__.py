@@ -15,6 +15,7 @@ from dealmeter.plans.messages import decode_webhooks, scan_billing_customers, sc
 from dealmeter.plans.pricing import (
     deal_readiness,
     flatten_rate_cards,
+    price_point_pages,
     price_points,
     price_tiers,
     priced_rates,
@@ -36,6 +37,11 @@ from dealmeter.plans.reconciliation import (
     reconcile_contracts,
     retry_rejected_patches,
 )
+from dealmeter.plans.rereads import (
+    load_crm_responses,
+    provision_from_responses,
+    revise_rejected_requests,
+)
 from dealmeter.plans.schedule import reconcile_scheduled_runs
 from dealmeter.plans.warehouse import ledger_append, warehouse_export_reload
 from dealmeter.plans.wins import (
@@ -59,11 +65,14 @@ __all__ = [
     "dispatch_requests",
     "flatten_rate_cards",
     "ledger_append",
+    "load_crm_responses",
     "match_customers",
     "opportunity_upsert",
+    "price_point_pages",
     "price_points",
     "price_tiers",
     "priced_rates",
+    "provision_from_responses",
     "provision_webhooks",
     "provision_won_deals",
     "provisioning_funnel",
@@ -74,6 +83,7 @@ __all__ = [
     "refresh_rates",
     "request_outbox",
     "retry_rejected_patches",
+    "revise_rejected_requests",
     "scan_billing_customers",
     "scan_crm_records",
     "sku_gate",

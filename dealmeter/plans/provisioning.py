@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions.predicates import is_won
 from dealmeter.functions.times import utc_day
-from dealmeter.functions.wire import CUSTOMER, PRICE_POINT, SUBSCRIPTION, to_body
+from dealmeter.functions.wire import CUSTOMER, PRICE_POINT, SUBSCRIPTION, list_length, to_body
 from dealmeter.operators import customers, ladders
 from dealmeter.operators.contracts import ledger_rows
 from dealmeter.operators.deals import assess_readiness, is_ready, screen_deals
@@ -27,6 +27,8 @@ from dealmeter.sources.tables import Source, Tables
 from dealmeter.sources.webhooks import addressed_webhooks
 
 SUCCESS = "success"
+NO_ID = "accepted_without_id"
+NO_ID_SCHEMA = "opportunity_id string, ab_reference string, problem string"
 INVALID_LADDER_SCHEMA = "opportunity_id string, product_name string, repeated_bound bigint"
 
 
@@ -42,9 +44,13 @@ class Directory:
         """The directory that a log of messages holds."""
         return cls(current_billing_customers(messages), customers.resolve_quote_contacts(messages))
 
-    def materialized(self) -> Directory:
-        """The same directory, decoded once for use in many runs."""
-        return Directory(materialize(self.billing_customers), materialize(self.quote_contacts))
+
+@dataclass(frozen=True)
+class Replies:
+    """One run's assessed deals, and its requests by kind with ``ok`` and ``created_id``."""
+
+    deals: DataFrame
+    by_kind: dict[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -77,35 +83,37 @@ class Provisioner:
         store = Store(spark, output)
         return cls(Tables(spark, source), store, store.courier(sender), rules)
 
-    def provision(self, opportunities: DataFrame, directory: Directory | None = None) -> DataFrame:
+    def provision(self, opportunities: DataFrame) -> DataFrame:
         """Provision rows of the opportunity table, and put each new subscription in the ledger.
 
-        A ledger row is stamped with the deal's ``recorded_at`` if there is such a column, else with
-        the present time. Returns one row per deal, with its ``account_id``, ``was_ready``,
-        ``new_customer``, ``status``, ``n_components`` and ``ab_subscription``.
+        That includes any that a stopped run left out. A ledger row is stamped with the deal's
+        ``recorded_at`` if there is such a column, else with the present time. Returns one row per
+        deal, with its ``account_id``, ``was_ready``, ``new_customer``, ``status``, ``n_components``
+        and ``ab_subscription``.
         """
-        if "recorded_at" not in opportunities.columns:
-            opportunities = opportunities.withColumn("recorded_at", F.lit(None).cast("timestamp"))
-        directory = directory or Directory.of(self.tables.api_message)
-        assessed, priced = self.assess(opportunities, "recorded_at")
+        deals = self.send(opportunities, Directory.of(self.tables.api_message)).deals
+        subscriptions = materialize(stored_subscriptions(self.store))
+        self.record(subscriptions.join(deals, "opportunity_id", "left"))
+        return _report_outcomes(deals.join(subscriptions, "opportunity_id", "left"))
 
-        accounts = self.create_customers(assessed.where(is_ready()), directory)
+    def send(self, opportunities: DataFrame, directory: Directory) -> Replies:
+        """Take the deals through the three steps, leaving the ledger to ``record``."""
+        stamp = {"recorded_at"} & set(opportunities.columns)
+        assessed, priced = self.assess(opportunities, *stamp)
+        new_customers = self.create_customers(assessed.where(is_ready()), directory)
+        accounts = new_customers.select("origin_id", "ok").toDF("account_id", "customer_ok")
         deals = materialize(lookup(assessed, accounts, "account_id"))
         cleared = deals.where(is_ready() & ~F.col("customer_ok").eqNullSafe(False))
-        created = self.create_price_points(self._unsubscribed(cleared), priced)
-        requests = ladders.build_subscriptions(cleared, created, self.rules)
-        self.courier.deliver(SUBSCRIPTION, requests)
-
-        subscriptions = stored_subscriptions(self.store)
-        self.record(subscriptions, deals)
-        return _report_outcomes(deals.join(subscriptions, "opportunity_id", "left"))
+        price_points = self.create_price_points(cleared, priced)
+        requests = ladders.build_subscriptions(cleared, _created(price_points), self.rules)
+        subscriptions = self.courier.deliver(SUBSCRIPTION, requests)
+        return Replies(
+            deals, {CUSTOMER: new_customers, PRICE_POINT: price_points, SUBSCRIPTION: subscriptions}
+        )
 
-    def provision_few(
-        self, opportunities: DataFrame, directory: Directory | None = None
-    ) -> DataFrame:
-        """Like ``provision``, but cheaper if the deals are a small part of all."""
-        narrowed = narrow_to_deals(self.tables, opportunities)
-        return replace(self, tables=narrowed).provision(narrowed.opportunity, directory)
+    def narrowed_to(self, deals: DataFrame) -> Provisioner:
+        """A provisioner that sees only these materialized deals, and so shuffles no large table."""
+        return replace(self, tables=narrow_to_deals(self.tables, deals))
 
     def assess(self, opportunities: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
         """The deals with their readiness ``status``, and the priced rates of the ready ones."""
@@ -114,7 +122,7 @@ class Provisioner:
         return assess_readiness(screened, priced), priced
 
     def create_customers(self, ready: DataFrame, directory: Directory) -> DataFrame:
-        """Request the missing customers. Returns each such ``account_id`` with ``customer_ok``."""
+        """Request the missing customers, and return the replies."""
         profiles = customers.build_profiles(
             customers.new_customer_deals(ready, directory.billing_customers),
             self.tables.crm_account,
@@ -122,12 +130,10 @@ class Provisioner:
             self.rules,
         )
         requests = customers.build_customer_requests(profiles, self.rules)
-        return self.courier.deliver(CUSTOMER, requests).select(
-            F.col("origin_id").alias("account_id"), F.col("ok").alias("customer_ok")
-        )
+        return self.courier.deliver(CUSTOMER, requests)
 
     def create_price_points(self, deals: DataFrame, priced: DataFrame) -> DataFrame:
-        """Request the valid price points of ``deals``, and return those that were created.
+        """Request the valid price points of ``deals``, and return the replies.
 
         Invalid ladders are set aside in ``quarantine/ladders`` without being assembled or sent.
         """
@@ -136,38 +142,42 @@ class Provisioner:
         aside = self.store.append_table("quarantine/ladders", INVALID_LADDER_SCHEMA, ladders.LADDER)
         aside.append_new(invalid)
 
-        valid = skew_join(mapped, invalid, ladders.LADDER, "left_anti")
-        requests = ladders.build_price_points(valid).join(deals, "opportunity_id", "left_semi")
-        replies = self.courier.deliver(PRICE_POINT, requests)
-        return replies.where(F.col("created_id").isNotNull()).select(
-            F.col("origin_id").alias("opportunity_id"),
-            F.col("target_id").alias("component_id"),
-            F.col("created_id").alias("price_point_id"),
-        )
+        wanted = skew_join(mapped, deals, "opportunity_id", "left_semi")
+        valid = skew_join(wanted, invalid, ladders.LADDER, "left_anti")
+        return self.courier.deliver(PRICE_POINT, ladders.build_price_points(valid))
 
-    def record(self, subscriptions: DataFrame, deals: DataFrame) -> None:
-        """Append the created subscriptions that the ledger lacks, also those of a stopped run."""
-        created = subscriptions.where(F.col("ab_subscription").isNotNull())
-        stamped = created.join(deals, "opportunity_id", "left").withColumn(
-            "recorded_at", F.coalesce("recorded_at", F.current_timestamp())
-        )
-        self.store.ledger.append(ledger_rows(stamped))
+    def record(self, subscriptions: DataFrame) -> None:
+        """Append those of the created subscriptions that the ledger lacks.
 
-    def _unsubscribed(self, deals: DataFrame) -> DataFrame:
-        """Leave out deals whose subscription is queued: it can't take more price points."""
-        queued = self.store.outbox.requests(SUBSCRIPTION)
-        return deals.join(queued, deals.opportunity_id == queued.origin_id, "left_anti")
+        One that billing accepted without naming a numeric id can't be linked to a contract, and
+        mustn't be sent again. It goes to ``quarantine/subscriptions``.
+        """
+        has_id = F.col("ab_subscription").isNotNull()
+        stamp = F.coalesce(*{"recorded_at"} & set(subscriptions.columns), F.current_timestamp())
+        created = subscriptions.where(has_id).withColumn("recorded_at", stamp)
+        self.store.ledger.append(ledger_rows(created))
+
+        aside = self.store.append_table(
+            "quarantine/subscriptions", NO_ID_SCHEMA, ["opportunity_id"]
+        )
+        nameless = subscriptions.where(F.col("is_accepted") & ~has_id)
+        aside.append_new(nameless.withColumn("problem", F.lit(NO_ID)).select(*aside.columns))
 
 
 def stored_subscriptions(store: Store) -> DataFrame:
-    """The deal, account, size and any created id of every subscription that was requested."""
-    replies = store.outbox.attach_created_ids(SUBSCRIPTION, store.outbox.requests(SUBSCRIPTION))
-    components = F.from_json("body", "components array<struct<enabled: boolean>>").components
+    """The ``subscriptions_in`` all requests that were ever queued."""
+    requests = store.outbox.requests(SUBSCRIPTION)
+    return subscriptions_in(store.outbox.attach_created_ids(SUBSCRIPTION, requests))
+
+
+def subscriptions_in(replies: DataFrame) -> DataFrame:
+    """The deal, account, size, acceptance and any created id of each subscription request."""
     return replies.select(
         F.col("origin_id").alias("opportunity_id"),
         F.col("target_id").alias("ab_reference"),
         F.col("created_id").cast("string").alias("ab_subscription"),
-        F.array_size(components).cast("bigint").alias("n_components"),
+        list_length("components").alias("n_components"),
+        F.col("ok").alias("is_accepted"),
     )
 
 
@@ -182,16 +192,15 @@ def provision_won_deals(
 ) -> DataFrame:
     """Provision every won new-customer deal that is ready, or only those of ``opportunity_ids``.
 
-    One row per such deal. ``status`` is ``customer_failed``, ``subscription_failed`` or
-    ``success``, and ``n_components`` counts its accepted price points.
+    One row per such deal. ``status`` is ``customer_failed``, ``subscription_failed``,
+    ``accepted_without_id`` or ``success``, and ``n_components`` counts its accepted price points.
     """
     provisioner = Provisioner.open(spark, source, output, sender, rules)
     won = provisioner.tables.opportunity.where(is_won(rules))
-    if opportunity_ids is None:
-        outcomes = provisioner.provision(won)
-    else:
-        outcomes = provisioner.provision_few(won.where(won.opportunity_id.isin(*opportunity_ids)))
-    return outcomes.where("was_ready").drop("was_ready")
+    if opportunity_ids is not None:
+        won = materialize(won.where(won.opportunity_id.isin(*opportunity_ids)))
+        provisioner = provisioner.narrowed_to(won)
+    return provisioner.provision(won).where("was_ready").drop("was_ready")
 
 
 def provision_webhooks(
@@ -283,7 +292,7 @@ def subscription_requests(
     provisioner = Provisioner.open(spark, source, output, sender, rules)
     assessed, priced = provisioner.assess(provisioner.tables.opportunity.where(is_won(rules)))
     ready = assessed.where(is_ready())
-    created = provisioner.create_price_points(ready, priced)
+    created = _created(provisioner.create_price_points(ready, priced))
     return ladders.build_subscriptions(ready, created, rules).select(
         "opportunity_id",
         "request_key",
@@ -304,12 +313,21 @@ def _answer_webhooks(provisioner: Provisioner) -> DataFrame:
     return answered.withColumn("status", F.coalesce("status", unanswered))
 
 
+def _created(price_points: DataFrame) -> DataFrame:
+    return price_points.where(F.col("created_id").isNotNull()).select(
+        F.col("origin_id").alias("opportunity_id"),
+        F.col("target_id").alias("component_id"),
+        F.col("created_id").alias("price_point_id"),
+    )
+
+
 def _report_outcomes(deals: DataFrame) -> DataFrame:
     status = (
         F.when(~is_ready(), F.col("status"))
         .when(~F.col("customer_ok"), "customer_failed")
-        .when(F.col("ab_subscription").isNull(), "subscription_failed")
-        .otherwise(SUCCESS)
+        .when(F.col("ab_subscription").isNotNull(), SUCCESS)
+        .when(F.col("is_accepted"), NO_ID)
+        .otherwise("subscription_failed")
     )
     return deals.select(
         "opportunity_id",

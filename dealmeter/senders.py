@@ -8,6 +8,7 @@ on the executors, so they must be picklable.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -52,8 +53,24 @@ def flaky_dry_run_sender(request: Request) -> int:
     return _dry_run_reply(request.request_key + suffix)
 
 
+def validating_dry_run_sender(request: Request) -> int:
+    """Give the ids of ``dry_run_sender``, but reject just the bodies that billing would."""
+    body = json.loads(request.body)
+    if "email" in body and ("@" not in body["email"] or " " in body["email"]):
+        raise Rejected("the email is no address")
+    if any(float(tier["unit_price"]) < 0 for tier in body.get("prices", ())):
+        raise Rejected("a price is negative")
+    if body.get("components") == []:
+        raise Rejected("there is nothing to subscribe to")
+    return _made_up_id(request.request_key)
+
+
+def _made_up_id(text: str) -> int:
+    return int(hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()[:15], 16)
+
+
 def _dry_run_reply(text: str) -> int:
-    number = int(hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()[:15], 16)
+    number = _made_up_id(text)
     if number % DRY_RUN_REJECTS_ONE_IN == 0:
         raise Rejected("turned down by the dry run")
     return number

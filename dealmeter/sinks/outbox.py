@@ -1,8 +1,8 @@
 """The outbox: every outbound write is stored first, then sent, and leaves a receipt.
 
-A request is identified by its ``request_key``. It is queued once, is always sent with the body
-that was queued, and is never sent again once it has an accepted receipt. That is what lets every
-job be rerun or restarted at any point.
+A request is identified by its ``request_key``. Once it has an accepted receipt it is never changed
+or sent again, which lets every job be rerun or restarted at any point. Until then, queueing it with
+other content adds a revision, and the latest revision is the one that is sent.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ RECEIPT_SCHEMA = "request_key string, attempt bigint, ok boolean, created_id big
 REQUESTS_PER_TASK = 10_000
 SENDER_TASKS_SETTING = "spark.dealmeter.senderTasks"
 
-# This is the only module that executors run. It travels with the tasks, so needs no installing.
+# The module that executors run travels with the tasks, so it needs no installing.
 cloudpickle.register_pickle_by_value(senders)
 
 
@@ -44,28 +44,32 @@ class Outbox:
 
     def add(self, kind: str, requests: DataFrame) -> None:
         """Store the requests whose keys are new."""
-        self.request_table(kind).append_new(requests.select(*REQUEST_COLUMNS))
+        self.request_table(kind).append_new(_first_revisions(requests))
 
     def queue(self, kind: str, requests: DataFrame) -> DataFrame:
-        """Like ``add``, but also return all of ``requests`` as stored, computing them only once."""
+        """Store the new requests, revise the changed ones, and return all as they now stand."""
         table = self.request_table(kind)
-        requests = requests.select(*REQUEST_COLUMNS)
+        requests = _first_revisions(requests)
         with table.lock():
             if not table.exists():
                 table.append(requests)
                 return table.read()
         requests = materialize(requests)
-        table.append_new(requests)
-        return table.read().join(requests, "request_key", "left_semi")
+        with table.lock():
+            standing = materialize(self._revise(kind, requests))
+            table.append(standing.where("is_news").drop("is_news"))
+        return standing.drop("is_news")
 
     def attach_created_ids(self, kind: str, queued: DataFrame) -> DataFrame:
         """Add ``ok`` and ``created_id`` from the stored receipts."""
-        accepted = self.attempts(kind).where("ok").select("request_key", "ok", "created_id")
+        receipts = _concerning(self.attempts(kind).where("ok"), queued)
+        accepted = receipts.select("request_key", "ok", "created_id")
         return queued.join(accepted, "request_key", "left").fillna({"ok": False})
 
     def requests(self, *kinds: str) -> DataFrame:
-        """The queued requests of the given kinds, or of all, each with its ``kind``."""
-        return _label_kinds({kind: self.request_table(kind) for kind in kinds or KINDS})
+        """The latest revision of each request of the given kinds, or of all, with its ``kind``."""
+        revisions = _label_kinds({kind: self.request_table(kind) for kind in kinds or KINDS})
+        return last_per_key(revisions, ["request_key"], ["revision"])
 
     def attempts(self, *kinds: str) -> DataFrame:
         """One receipt for every time that a request of the given kinds, or of any, was sent."""
@@ -77,13 +81,32 @@ class Outbox:
 
     def request_table(self, kind: str) -> AppendTable:
         """The folder of one kind's requests."""
-        return AppendTable(self._root / f"outbox/kind={kind}", REQUEST_SCHEMA, ["request_key"])
+        folder = self._root / f"outbox/kind={kind}"
+        return AppendTable(folder, f"{REQUEST_SCHEMA}, revision int", ["request_key"])
 
     def receipt_table(self, kind: str) -> AppendTable:
         """The folder of one kind's receipts."""
         folder = self._root / f"receipts/kind={kind}"
         return AppendTable(folder, RECEIPT_SCHEMA, ["request_key", "attempt"])
 
+    def _revise(self, kind: str, requests: DataFrame) -> DataFrame:
+        """Each request as it is to stand, and whether that ``is_news`` to the outbox."""
+        revisions = _concerning(self.request_table(kind).read(), requests).fillna({"revision": 1})
+        latest = revisions.groupBy("request_key").agg(
+            F.max_by(F.struct(*requests.columns), "revision").alias("held")
+        )
+        held = F.col("held")
+        differs = held.dropFields("revision") != F.struct(*REQUEST_COLUMNS)
+        is_news = held.isNull() | (differs & ~F.col("ok"))
+        revision = F.coalesce(held.revision + 1, F.lit(1)).alias("revision")
+        standing = F.when(is_news, F.struct(*REQUEST_COLUMNS, revision)).otherwise(held)
+        return (
+            self.attach_created_ids(kind, requests)
+            .join(latest, "request_key", "left")
+            .select(standing.alias("standing"), is_news.alias("is_news"))
+            .select("standing.*", "is_news")
+        )
+
 
 @dataclass(frozen=True)
 class Courier:
@@ -108,20 +131,18 @@ class Courier:
         A task's receipts are stored as soon as it ends, so a stop repeats only the calls of the
         tasks that were running.
         """
-        tasks = _sender_tasks(queued)
-        if tasks == 0:
-            return
         send = partial(senders.send_batches, self.sender)
         receipts = self.outbox.receipt_table(kind)
         with receipts.lock():
             due = self.due(kind, queued).withColumn("kind", F.lit(kind))
-            calls = due.select(*senders.Request._fields).repartition(tasks, "request_key")
-            receipts.append(calls.mapInArrow(send, RECEIPT_SCHEMA))
+            if tasks := _sender_tasks(due):
+                calls = due.select(*senders.Request._fields).repartition(tasks, "request_key")
+                receipts.append(calls.mapInArrow(send, RECEIPT_SCHEMA))
 
     def due(self, kind: str, queued: DataFrame) -> DataFrame:
         """The requests that are neither accepted nor out of attempts, with the next ``attempt``."""
         history = (
-            self.outbox.attempts(kind)
+            _concerning(self.outbox.attempts(kind), queued)
             .groupBy("request_key")
             .agg(F.max("attempt").alias("attempts"), F.bool_or("ok").alias("accepted"))
         )
@@ -135,8 +156,17 @@ class Courier:
         return waiting.where(F.col("attempt") <= self.max_attempts)
 
 
-def _sender_tasks(queued: DataFrame) -> int:
-    spark, n_requests = queued.sparkSession, queued.count()
+def _first_revisions(requests: DataFrame) -> DataFrame:
+    return requests.select(*REQUEST_COLUMNS, F.lit(1).alias("revision"))
+
+
+def _concerning(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows with these requests' keys. For a few requests, the history is never shuffled."""
+    return history.join(requests.select("request_key"), "request_key", "left_semi")
+
+
+def _sender_tasks(due: DataFrame) -> int:
+    spark, n_requests = due.sparkSession, due.count()
     by_size = max(spark.sparkContext.defaultParallelism, math.ceil(n_requests / REQUESTS_PER_TASK))
     return min(n_requests, max(1, int(spark.conf.get(SENDER_TASKS_SETTING, str(by_size)))))
 

@@ -28,7 +28,7 @@ class Store:
     """The outbox, the ledger and the other tables under one output folder.
 
     Without a folder the run is a trial: it writes to a scratch folder that goes away with the
-    application, and may do without a sender.
+    application, and a dry run answers its requests.
     """
 
     def __init__(self, spark: SparkSession, output: Output = None) -> None:
@@ -50,7 +50,10 @@ class Store:
         """A courier for this outbox.
 
         Only a trial may leave the sender out: stored dry-run receipts would block the real calls.
+        And a trial may not have one, as its receipts are gone by the next run.
         """
+        if sender is not None and self.is_trial:
+            raise ValueError("a sender needs an output, or the next run would repeat every call")
         if sender is None and not self.is_trial:
             raise ValueError("a run that keeps its output needs a sender")
         return Courier(self.outbox, trial_sender if sender is None else sender, max_attempts)

@@ -25,13 +25,13 @@ CRM_FIELDS = {
         "quote_id": "SBQQ__PrimaryQuote__c",
     },
     "opportunity_line": {"opportunity_id": "OpportunityId", "product_id": "Product2Id"},
-    "product": {"product_name": "Name", "product_code": "ProductCode"},
+    "crm_product": {"product_name": "Name", "product_code": "ProductCode"},
     "quote": {"contact_id": "SBQQ__PrimaryContact__c"},
     "contact": {"email": "Email"},
-    "order": {"quote_id": "SBQQ__Quote__c"},
+    "sales_order": {"quote_id": "SBQQ__Quote__c", "created_at": "CreatedDate"},
     "order_item": {"order_id": "OrderId", "product_id": "Product2Id"},
-    "schedule": {"order_item_id": "SBQQ__OrderItem__c"},
-    "account": {
+    "consumption_schedule": {"order_item_id": "SBQQ__OrderItem__c"},
+    "crm_account": {
         "account_name": "Name",
         "email": "ia_crm__Email_ID__c",
         "street": "BillingStreet",
@@ -79,30 +79,39 @@ def malformed_responses(messages: DataFrame, *kinds: str) -> DataFrame:
     return messages.where(is_malformed).withColumn("problem", F.lit("not_json"))
 
 
-def current_records(messages: DataFrame, kind: str) -> DataFrame:
-    """One row per ``record_id`` of a CRM entity, with its fields and the message that gave them."""
+def record_reads(messages: DataFrame, kind: str) -> DataFrame:
+    """Every read of a CRM entity: its ``record_id``, if it has one, and its fields."""
     fields = {"record_id": "Id", **CRM_FIELDS[kind]}
     members = ", ".join(f"{member}: string" for member in fields.values())
-    reads = read_records(messages, kind, f"struct<{members}>").select(
+    return read_records(messages, kind, f"struct<{members}>").select(
         *(F.col(f"record.{member}").alias(name) for name, member in fields.items()), *READ_ORDER
     )
-    latest = last_per_key(reads.where(is_present(F.col("record_id"))), ["record_id"], READ_ORDER)
-    return latest.drop("received_at", "position")
 
 
-def current_billing_customers(messages: DataFrame) -> DataFrame:
-    """One row per ``billing_customer_id``, with its reference, organization, email and zip."""
+def current_records(messages: DataFrame, kind: str) -> DataFrame:
+    """One row per ``record_id`` of a CRM entity, with its fields and the message that gave them."""
+    reads = record_reads(messages, kind).where(is_present(F.col("record_id")))
+    return last_per_key(reads, ["record_id"], READ_ORDER).drop("received_at", "position")
+
+
+def billing_reads(messages: DataFrame) -> DataFrame:
+    """Every hit with a ``billing_customer_id``, and its reference, organization, email and zip."""
     customer = F.col("record.customer")
     hits = read_records(messages, "billing", BILLING_HIT).select(
         json_text.integer_value(customer.id).alias("billing_customer_id"),
         *(customer[name].alias(name) for name in ("reference", "organization", "email", "zip")),
         *READ_ORDER,
     )
-    identified = hits.where(F.col("billing_customer_id").isNotNull())
-    return last_per_key(identified, ["billing_customer_id"], READ_ORDER).drop(*READ_ORDER)
+    return hits.where(F.col("billing_customer_id").isNotNull())
+
+
+def current_billing_customers(messages: DataFrame) -> DataFrame:
+    """The latest of the ``billing_reads`` of each customer."""
+    latest = last_per_key(billing_reads(messages), ["billing_customer_id"], READ_ORDER)
+    return latest.drop(*READ_ORDER)
 
 
-def rate_reads(messages: DataFrame) -> DataFrame:
+def rate_reads(messages: DataFrame, kind: str = "rate") -> DataFrame:
     """Every read of a rate, in the columns of the rate table.
 
     A read that the table can't take has a ``problem`` and keeps its ``raw_record``. Prices are
@@ -116,7 +125,7 @@ def rate_reads(messages: DataFrame) -> DataFrame:
         .when(price.isNotNull() & F.col("unit_price").isNull(), "bad_price")
     )
     return (
-        read_records(messages, "rate", RATE_RECORD)
+        read_records(messages, kind, RATE_RECORD)
         .withColumns(
             {
                 "rate_id": F.col("record.Id"),

@@ -34,6 +34,8 @@ SCHEMAS = {
     ),
     # Raw JSON as it was received. Rows that share a message_id are copies.
     "api_message": "message_id bigint, kind string, received_at timestamp, payload string",
+    # Raw responses to CRM queries. Rows that share a response_id are copies.
+    "crm_response": "response_id bigint, entity string, received_at timestamp, payload string",
     # The work queue of created subscriptions. It has no key.
     "billing_ledger": (
         "ab_subscription string, ab_reference string, ab_contract_assoc_complete string, "

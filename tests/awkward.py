@@ -27,6 +27,21 @@ PRICES = ["4", "4", "0.25", "0.000001", "0", "-1.5", "999999999999.999999", "123
 SECONDS = [0, -0.000001, 30, 30.000001, 60, 60.999999, 61, 600, 1200.000001, 3600, 86400, -86400]
 DAYS = [0, 0, 0, 1, 67, 68, 90, 181, -92, -366]
 
+CRM_LINKS = {
+    "AccountId": "crm_account",
+    "OpportunityId": "opportunity",
+    "Product2Id": "crm_product",
+    "OrderId": "sales_order",
+    "SBQQ__OrderItem__c": "order_item",
+}
+CRM_DATES = [
+    "2025-03-01T12:00:00.000+0000",
+    "2024-02-29T23:59:59.999-0330",
+    "2025-02-30T12:00:00.000+0000",
+    "2025-03-01",
+    None,
+]
+
 JUNK_PAYLOADS = [
     None,
     "",
@@ -138,6 +153,28 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             "SBQQ__Price__c": pick([4, 0.25, 0.1234565, -0.1234565, 1e-9, None, "4", True, 1e12]),
         }
 
+    record_ids = {
+        "opportunity": deals[:30],
+        "opportunity_line": [f"l{n}" for n in range(60)],
+        "crm_account": accounts,
+        "crm_product": products,
+        "sales_order": orders[:30],
+        "order_item": [f"i{n}" for n in range(30)],
+        "consumption_schedule": schedules,
+        "consumption_rate": rates[:60],
+        "Opportunity": deals,
+    }
+
+    def crm_response(number: int) -> tuple:
+        entity = pick([*record_ids])
+        text = json.dumps({"records": dice.few(lambda: crm_record(entity), 6)})
+        return number, entity, dice.instant(), pick([text, text, text, pick(JUNK_PAYLOADS)])
+
+    def crm_record(entity: str) -> dict:
+        targets = {"Id": entity, **CRM_LINKS}
+        links = {member: dice.key(record_ids[it], None, "") for member, it in targets.items()}
+        return {**record("rate"), **links, "SBQQ__Quote__c": "q1", "CreatedDate": pick(CRM_DATES)}
+
     kinds = dice.choices(KINDS, k=1100)
     return {
         "opportunity_change": dice.with_copies(
@@ -209,4 +246,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             )
             for n in range(300)
         ],
+        "crm_response": dice.with_copies([crm_response(n) for n in range(500)]),
     }

@@ -7,18 +7,20 @@ import json
 from pyspark.sql import functions as F
 
 from dealmeter.functions.json_text import is_json
-from dealmeter.sources.responses import record_count
+from dealmeter.sources.responses import billing_reads, rate_reads, record_count, record_reads
 from dealmeter.sources.tables import Tables
 from dealmeter.sources.webhooks import decode_messages
 from tests.support import at, rows
 
 NOT_JSON = object()
 INSERTIONS = [*'{}[]",:\\ 1x\n', "null", "},{", "],[", ']},"z":{"y":[']
+# Endings that try to close a list or an object around the text, and to open one for what follows.
+ESCAPES = ['],"x":[1', ',null],"x":[1', ']},{"x":[1', "]} ", ",{}", ",[]", ',"text"']
 
 
 def damaged(text: str) -> list[str]:
     """The text cut off, with a stretch left out, or with something put in, at each position."""
-    variants = {text}
+    variants = {text, f'1],"found":[{text}', *(text + escape for escape in ESCAPES)}
     for place in range(len(text) + 1):
         head, tail = text[:place], text[place:]
         variants |= {head, tail, *(head + tail[length:] for length in (1, 2, 9))}
@@ -41,6 +43,7 @@ def messages(spark, make_source, kind: str, payloads: list[str]):
 def test_damaged_webhooks(spark, make_source):
     body = json.dumps({"n": [1], "Opportunity_Id": "O1", "m": {}})
     payloads = damaged(json.dumps({"h": {"a": [1.5, None]}, "body": body, "z": [{"b": True}]}))
+    payloads += [json.dumps({"body": body + escape}) for escape in ESCAPES]
 
     def decode(payload: str) -> tuple:
         if not isinstance(envelope := parse(payload), dict):
@@ -69,6 +72,19 @@ def test_damaged_responses(spark, make_source):
         assert [row for row in rows(measured) if row[1:] != measure(kind, row[0])] == []
 
 
+def test_no_response_can_close_the_wrapper_that_it_is_parsed_in(spark, make_source):
+    crm, billing = '{"records": [{"Id": "a"}]}', '[{"customer": {"id": 2}}]'
+    readers = [
+        ("quote", crm, lambda log: record_reads(log, "quote")),
+        ("rate", crm, rate_reads),
+        ("billing", billing, billing_reads),
+    ]
+    for kind, sound, read in readers:
+        log = messages(spark, make_source, kind, [sound + escape for escape in ("", *ESCAPES)])
+
+        assert rows(read(log), "message_id") == [(0,)]
+
+
 def measure(kind: str, payload: str) -> tuple[bool, int | None]:
     found = document = parse(payload)
     if kind != "billing":

@@ -79,9 +79,12 @@ def test_rejections_stop_only_what_depends_on_them(spark, example, output, store
     assert rows(retried, *shown) == [
         ("O1", "success", 2),
         ("O2", "success", 0),
-        ("O3", "success", 0),
+        ("O3", "success", 1),
+    ]
+    assert remote.new_keys() == ALL_REQUESTS
+    assert rows(store.outbox.requests().where("revision > 1"), "request_key") == [
+        ("subscription:O3",)
     ]
-    assert remote.new_keys() == [key for key in ALL_REQUESTS if key != "price_point:O3:Plan 1"]
 
 
 @pytest.mark.parametrize(
@@ -152,6 +155,25 @@ def test_a_kept_output_needs_an_explicit_sender(spark, example, output):
     assert not output.exists()
 
 
+def test_a_sender_needs_a_kept_output(spark, example, remote):
+    with pytest.raises(ValueError, match="needs an output"):
+        plans.provision_won_deals(spark, example, sender=remote.sender())
+
+    assert remote.new_keys() == []
+
+
+def test_a_subscription_without_an_id_is_quarantined(spark, example, output, store):
+    def sender(request):
+        return "sub_abc" if request.request_key == "subscription:O2" else len(request.body)
+
+    outcomes = plans.provision_won_deals(spark, example, output, sender=sender)
+
+    assert ("O2", "accepted_without_id") in rows(outcomes, "opportunity_id", "status")
+    aside = spark.read.parquet(str(output / "quarantine" / "subscriptions"))
+    assert rows(aside) == [("O2", "A1", "accepted_without_id")]
+    assert len(ledger_rows(store)) == 2
+
+
 def test_created_customers_join_the_stored_list_once(spark, example, output, remote):
     plans.billing_customer_append(spark, example, output, sender=remote.sender())
     listed = plans.billing_customer_append(spark, example, output, sender=remote.sender())
