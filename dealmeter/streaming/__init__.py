@@ -6,6 +6,7 @@ then returns its stored result. Called again with the same folder, it carries on
 """
 
 from dealmeter.streaming.changes import stream_deal_state, stream_won_events
+from dealmeter.streaming.customers import stream_resolve_customers
 from dealmeter.streaming.feeds import Feed
 from dealmeter.streaming.jobs import stream_provision, stream_reconcile
 from dealmeter.streaming.monitors import stream_webhook_bursts, stream_webhook_health
@@ -17,6 +18,7 @@ __all__ = [
     "stream_deal_state",
     "stream_provision",
     "stream_reconcile",
+    "stream_resolve_customers",
     "stream_webhook_bursts",
     "stream_webhook_health",
     "stream_won_events",

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmeter.paths import SharedPath
-from dealmeter.scratch import scratch_scope
+from dealmeter.relational.joins import anti_join
+from dealmeter.scratch import materialize, scratch_scope
 from dealmeter.sinks.store import Store
 from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Tables
 
-# The tables that can be streamed, each with the column that gives its order in a replay.
-ARRIVAL_ORDER = {
-    "opportunity_change": "change_seq",
-    "api_message": "message_id",
-    "sales_order": "created_at",
-    "core_contract": "created_at",
+# The tables that can be streamed, each with the column that identifies a row and with the one
+# that gives its order in a replay.
+REPLAY_COLUMNS = {
+    "opportunity_change": ("change_seq", "change_seq"),
+    "api_message": ("message_id", "received_at"),
+    "sales_order": ("order_id", "created_at"),
+    "core_contract": ("contract_id", "created_at"),
 }
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
@@ -33,7 +35,8 @@ class Feed:
 
     Attributes:
         folder: Where Parquet files land, under ``<folder>/<table>``. Without one, the source's own
-            table is replayed once, which backfills a new stream with the history.
+            table is replayed, which backfills a new stream with the history. A later replay adds
+            the rows that the table has gained.
         interval: A trigger interval such as ``"1 minute"``, to keep watching ``folder`` instead of
             returning once the stream has caught up.
         max_files_per_batch: The most files that one micro-batch takes from ``folder``.
@@ -65,14 +68,14 @@ class StreamJob:
         write_batch: Stores a micro-batch. After a stop it is called again with the same rows and
             batch id, so it must not store them twice.
         prepare: Turns the input streams into the one that is written.
-        output_mode: ``update`` if ``prepare`` aggregates.
+        kinds: The kinds of message that the job needs; a replay leaves out the others.
     """
 
     name: str
     inputs: Sequence[str]
     write_batch: Callable[[DataFrame, int], None]
     prepare: Callable[..., DataFrame] = lambda stream: stream
-    output_mode: str = "append"
+    kinds: Sequence[str] = ("webhook",)
 
     def run(self, tables: Tables, store: Store, feed: Feed) -> None:
         """Process the feed, starting from the checkpoint if there is one."""
@@ -83,15 +86,21 @@ class StreamJob:
                 self._consume(SharedPath(store.root.spark, feed.folder), store, feed)
 
     def _replay(self, tables: Tables, store: Store, feed: Feed) -> None:
+        """Land the rows that no earlier replay has landed, a part at a time, and consume each."""
         landing = store.root / "replays" / self.name
-        parts = {name: _split(tables.read(name), name, feed.replay_batches) for name in self.inputs}
-        for number in range(feed.replay_batches):
-            folders = {name: landing / name / f"part-{number}" for name in self.inputs}
-            missing = [name for name, folder in folders.items() if not folder.is_complete()]
-            for name in missing:
-                parts[name][number].write.mode("append").parquet(folders[name].uri)
-            if missing or number == feed.replay_batches - 1:
-                self._consume(landing, store, feed)
+        parts = {
+            name: _unlanded_parts(self._wanted(tables, name), landing / name, feed.replay_batches)
+            for name in self.inputs
+        }
+        for number in range(max(1, *map(len, parts.values()))):
+            for name in self.inputs:
+                if number < len(parts[name]):
+                    parts[name][number].write.parquet((landing / name).new_child("part").uri)
+            self._consume(landing, store, feed)
+
+    def _wanted(self, tables: Tables, name: str) -> DataFrame:
+        rows = tables.read(name)
+        return rows.where(F.col("kind").isin(*self.kinds)) if name == "api_message" else rows
 
     def _consume(self, landing: SharedPath, store: Store, feed: Feed) -> None:
         streams = (_read_stream(landing / name, SCHEMAS[name], feed) for name in self.inputs)
@@ -99,7 +108,6 @@ class StreamJob:
         query = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self._write_and_tidy)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", (store.root / "checkpoints" / self.name).uri)
             .trigger(**trigger)
             .start()
@@ -121,9 +129,23 @@ def _read_stream(folder: SharedPath, schema: str, feed: Feed) -> DataFrame:
     return reader.parquet(folder.uri)
 
 
-def _split(rows: DataFrame, table: str, n_parts: int) -> list[DataFrame]:
+def _unlanded_parts(rows: DataFrame, folder: SharedPath, n_parts: int) -> list[DataFrame]:
+    """The rows that aren't in their table's landing folder yet, in consecutive parts."""
+    key, order = REPLAY_COLUMNS[folder.name]
+    earlier = [folder / name for name in folder.entries()]
+    if not earlier:
+        return _split(rows, order, n_parts)
+    landed = folder.spark.read.schema(rows.schema).parquet(folder.uri, recursiveFileLookup=True)
+    rest = materialize(anti_join(rows, landed, key).select(*rows.columns))
+    if rest.isEmpty():
+        return []
+    # A part that was left half written has gaps, which the very next batch must close.
+    return _split(rest, order, n_parts) if all(it.is_complete() for it in earlier) else [rest]
+
+
+def _split(rows: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
     """Cut a table into consecutive ranges of its arrival order, all of one width."""
-    arrival = F.col(ARRIVAL_ORDER[table]).cast("bigint")
+    arrival = F.col(order).cast("bigint")
     least, greatest = rows.agg(F.min(arrival), F.max(arrival)).first()
     if least is None:
         return [rows] * n_parts

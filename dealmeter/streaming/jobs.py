@@ -1,24 +1,30 @@
-"""Provisioning and reconciliation as streams. Each micro-batch is one run of the batch job."""
+"""Provisioning and reconciliation as streams.
+
+A micro-batch scans the tables that it looks rows up in, but prices, sends and writes only what it
+holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealmeter.functions.predicates import FLAG
-from dealmeter.operators.contracts import PAIR, usage_contracts
+from dealmeter.functions.predicates import FLAG, in_usage_register
+from dealmeter.functions.wire import SUBSCRIPTION, request_key
+from dealmeter.operators.contracts import PAIR, account_contracts
 from dealmeter.plans.messages import accept_webhooks
-from dealmeter.plans.provisioning import Directory, Provisioner, stored_subscriptions
-from dealmeter.plans.reconciliation import reconcile_ledger
-from dealmeter.relational.joins import semi_join
+from dealmeter.plans.provisioning import Provisioner, stored_subscriptions, subscriptions_in
+from dealmeter.plans.reconciliation import RECONCILIATION, patch_pending
+from dealmeter.relational.joins import lookup, semi_join
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.scratch import materialize
 from dealmeter.senders import Sender
 from dealmeter.sinks.store import Output, Store
-from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Source, Tables
+from dealmeter.streaming.directory import DirectoryLog
 from dealmeter.streaming.feeds import REPLAY, Feed, StreamJob
 
-# A micro-batch that names less than this share of the deals gets by without shuffling the tables.
-SMALL_BATCH_SHARE = 0.05
+USAGE_CONTRACT_SCHEMA = "contract_id bigint, customer_id bigint, ab_reference string"
 
 
 def stream_provision(
@@ -32,19 +38,24 @@ def stream_provision(
 ) -> DataFrame:
     """Provision deals as their webhooks arrive, once each, and append them to the ledger.
 
-    Billing's customers and the quotes' contacts are decoded once, when the stream starts. A deal
-    that isn't ready yet is left to its next webhook, or to ``provision_won_deals`` on the same
-    output folder. Returns the ledger row of each provisioned deal.
+    Billing's customers and the quotes' contacts are those in the source and those that have arrived
+    since. A deal that isn't ready yet, or is rejected, is left to its next webhook or to
+    ``provision_won_deals`` on the same output folder. Returns each provisioned deal's ledger row.
     """
     provisioner = Provisioner.open(spark, source, output, sender, rules)
     tables, store = provisioner.tables, provisioner.store
-    directory = Directory.of(tables.api_message).materialized()
-    few = tables.opportunity.count() * SMALL_BATCH_SHARE
+    directory = DirectoryLog(store, "provisioning_directory")
+    directory.learn(tables.api_message, batch_id=0)
+    # A stop may have fallen between a subscription's receipt and its ledger row.
+    provisioner.record(stored_subscriptions(store))
 
-    def write_batch(messages: DataFrame, _batch_id: int) -> None:
-        webhooks = accept_webhooks(messages, store)
-        provision = provisioner.provision_few if webhooks.count() < few else provisioner.provision
-        provision(semi_join(tables.opportunity, webhooks, "opportunity_id"), directory)
+    def write_batch(messages: DataFrame, batch_id: int) -> None:
+        directory.learn(messages, batch_id)
+        unfinished = _unsubscribed(accept_webhooks(messages, store), store)
+        deals = materialize(tables.opportunity.join(unfinished, "opportunity_id", "left_semi"))
+        if not deals.isEmpty():
+            replies = provisioner.narrowed_to(deals).send(deals, directory.current(deals))
+            provisioner.record(materialize(subscriptions_in(replies.by_kind[SUBSCRIPTION])))
 
     StreamJob("provision", ["api_message"], write_batch).run(tables, store, feed)
     return (
@@ -65,17 +76,41 @@ def stream_reconcile(
 ) -> DataFrame:
     """Complete pending ledger rows as finance contracts arrive, and return the stored ledger.
 
-    Each micro-batch reconciles against all the contracts in ``seen_contracts``, so it also picks up
-    subscriptions that were provisioned after their contract came.
+    Each micro-batch reconciles against all of ``usage_contracts`` so far, so it also picks up
+    subscriptions that were provisioned after their contract came. It only logs the rows that it
+    completes; the ledger is rewritten every few dozen batches and when the stream ends.
     """
     tables, store = Tables(spark, source), Store(spark, output)
     courier = store.courier(sender)
     store.ledger.adopt(tables.billing_ledger)
-    seen = store.append_table("seen_contracts", SCHEMAS["core_contract"], ["contract_id"])
+    seen = store.append_table("usage_contracts", USAGE_CONTRACT_SCHEMA, ["contract_id"])
 
     def write_batch(contracts: DataFrame, _batch_id: int) -> None:
-        seen.append_new(contracts.dropDuplicates(["contract_id"]))
-        reconcile_ledger(usage_contracts(seen.read(), tables.core_customer, rules), store, courier)
+        arrived = contracts.where(in_usage_register(rules)).dropDuplicates(["contract_id"])
+        numbers = tables.core_customer.withColumnRenamed("customer_number", "ab_reference")
+        seen.append_new(lookup(arrived, numbers, "customer_id").select(*seen.columns))
+        usage = _with_late_customers(seen.read(), tables.core_customer)
+        with store.single_run(RECONCILIATION):
+            ledger = store.ledger.read()
+            _, staged = patch_pending(usage, ledger, store, courier)
+            if not staged.isEmpty():
+                store.ledger.complete(semi_join(ledger, staged, "ab_reference"))
 
     StreamJob("link_contracts", ["core_contract"], write_batch).run(tables, store, feed)
+    store.ledger.compact()
     return store.ledger.read()
+
+
+def _unsubscribed(webhooks: DataFrame, store: Store) -> DataFrame:
+    """The deals that the webhooks name and for which billing has accepted no subscription."""
+    named = (
+        webhooks.select("opportunity_id", request_key(SUBSCRIPTION, "opportunity_id")).distinct()
+    )
+    return materialize(store.outbox.attach_created_ids(SUBSCRIPTION, named).where(~F.col("ok")))
+
+
+def _with_late_customers(usage: DataFrame, customers: DataFrame) -> DataFrame:
+    """Look up the account again for the contracts that arrived before their customer."""
+    has_account = F.col("ab_reference").isNotNull()
+    found_since = account_contracts(usage.where(~has_account).drop("ab_reference"), customers)
+    return usage.where(has_account).unionByName(found_since)

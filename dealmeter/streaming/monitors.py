@@ -146,18 +146,16 @@ def _monitor(
     name: str, write_batch: Callable[[DataFrame, int], None], lateness: str | None
 ) -> StreamJob:
     prepare = partial(_first_copies, lateness=lateness)
-    return StreamJob(name, ["api_message"], write_batch, prepare, output_mode="update")
+    return StreamJob(name, ["api_message"], write_batch, prepare)
 
 
 def _first_copies(messages: DataFrame, lateness: str | None) -> DataFrame:
-    """A stream, in update mode, that has each decoded webhook in the first batch that brings it.
+    """A stream that has each decoded webhook once, in the first batch that brings it.
 
-    ``dropDuplicates`` would shuffle all copies of a message to one task; an aggregation merges them
-    first. The clock stands still during a batch, so one reading of it means one batch so far.
+    Copies are first dropped per input partition, so that a flood of them never meets in one task.
     """
     identity = ("message_id", "received_at", "opportunity_id")
-    webhooks = decode_messages(messages).select(*identity, F.current_timestamp().alias("seen_at"))
+    webhooks = decode_messages(messages).select(*identity, F.spark_partition_id().alias("part"))
     if lateness is not None:
         webhooks = webhooks.withWatermark("received_at", lateness)
-    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-    return webhooks.groupBy(*identity).agg(is_new).where("is_new").drop("is_new")
+    return webhooks.dropDuplicates().drop("part").dropDuplicates()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,13 +12,15 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dealmeter import streaming
+from dealmeter import dry_run_sender, streaming
+from dealmeter.definitions import definition
 from dealmeter.sinks.ledger import Ledger
 from dealmeter.sinks.tables import UpsertTable
 from dealmeter.streaming import Feed
 from dealmeter.streaming.feeds import StreamJob
-from tests.example import EXAMPLE, OPEN, WON
-from tests.support import Stop, at, land, rows, stop_at, webhook
+from tests.awkward import awkward_tables
+from tests.example import EXAMPLE, OPEN, WON, response
+from tests.support import Stop, assert_same_table, at, land, rows, run_sql, stop_at, webhook
 
 
 @pytest.fixture
@@ -106,6 +110,50 @@ def test_a_stopped_replay_carries_on(spark, example, output, crash_after_writing
     assert rows(run(), "change_seq") == [(4,), (5,), (6,)]
 
 
+@pytest.mark.parametrize("name", [name for name in streaming.__all__ if name.startswith("stream_")])
+def test_a_replay_that_stops_while_its_source_grows_loses_nothing(
+    spark, make_source, awkward, output, crash_after_writing, name
+):
+    tables = awkward_tables(seed=1)
+    tables["opportunity_change"] = [row for row in tables["opportunity_change"] if row[0] < 4000]
+    for table, time_column in (("api_message", 2), ("sales_order", 2), ("core_contract", 5)):
+        tables[table] = [row for row in tables[table] if row[time_column] < at(days=2)]
+    job = partial(getattr(streaming, name), spark, output=output, feed=Feed(replay_batches=2))
+    if "sender" in inspect.signature(job).parameters:
+        job = partial(job, sender=dry_run_sender)
+
+    crash_after_writing(lambda: job(make_source(**tables)))
+
+    assert_same_table(job(awkward).toArrow(), run_sql(awkward, definition(name)))
+
+
+def test_a_finished_replay_takes_in_rows_added_later(spark, make_source, output):
+    calls = [webhook(number, "O1", 100 * number) for number in range(6)]
+    streaming.stream_webhook_health(spark, make_source(api_message=calls[1:5:2]), output)
+
+    health = streaming.stream_webhook_health(spark, make_source(api_message=calls), output)
+
+    assert rows(health, "n_webhooks") == [(6,)]
+
+
+@pytest.mark.parametrize(
+    ("news", "emails"),
+    [
+        (response(20, "contact", {"Id": "C1", "Email": "new@acme.example"}), ["new@acme.example"]),
+        (response(20, "billing", {"customer": {"id": 8, "reference": "A1"}}), []),
+    ],
+)
+def test_provisioning_sees_the_contacts_and_customers_that_arrive(
+    arrive, catch_up, remote, news, emails
+):
+    arrive("api_message", news, webhook(21, "O1", 100))
+
+    catch_up(streaming.stream_provision, sender=remote.sender())
+
+    sent = [json.loads(call.body) for call in remote.new_calls() if call.kind == "customer"]
+    assert [body["email"] for body in sent] == emails
+
+
 def test_deals_and_customers_are_provisioned_once(arrive, catch_up, store, remote, monkeypatch):
     run = partial(catch_up, streaming.stream_provision, sender=remote.sender())
     arrive("api_message", webhook(1, "O1"), (2, "webhook", at(), None))
@@ -113,7 +161,6 @@ def test_deals_and_customers_are_provisioned_once(arrive, catch_up, store, remot
     with pytest.raises(StreamingQueryException):
         run()
     arrive("api_message", webhook(3, "O1"), webhook(4, "O2", -1e8))
-    monkeypatch.setattr(streaming.jobs, "SMALL_BATCH_SHARE", 1)
 
     assert rows(run(), "opportunity_id", "n_components") == [("O1", 2), ("O2", 0)]
     assert remote.new_keys() == [
@@ -145,6 +192,17 @@ def test_rows_stay_pending_until_a_contract_arrives(arrive, catch_up, remote, cr
     assert remote.new_keys() == ["contract_patch:10:9", "contract_patch:20:20"]
 
 
+def test_batches_log_their_completions_instead_of_rewriting_the_ledger(
+    spark, example, output, remote
+):
+    streaming.stream_reconcile(spark, example, output, sender=remote.sender())
+
+    adopted, compacted = sorted((output / "ledger").iterdir())
+    assert len(list((adopted / "_completed").iterdir())) == 2
+    flags = rows(spark.read.parquet(str(compacted)), "AB_CONTRACT_ASSOC_COMPLETE")
+    assert flags == [("FALSE",), *[("true",)] * 4]
+
+
 def test_a_webhook_gets_the_earliest_order_in_its_window(arrive, catch_up, crash_after_writing):
     run = partial(catch_up, streaming.stream_await_orders)
     arrive("api_message", webhook(1, "O1"), webhook(2, "O2"), webhook(9, "unknown"))
