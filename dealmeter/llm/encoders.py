@@ -12,14 +12,36 @@ import re
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-MAX_REMEMBERED_WORDS = 600_000
+# The steps of a tokenizer that drops white space, lower-cases and splits off punctuation.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = '!"#$%&()*+,./:;?-'
+# Byte-level vocabularies write the bytes that aren't printable as the characters from U+0100 on.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class Tokens(NamedTuple):
@@ -53,9 +75,9 @@ class PieceEncoder:
         is_known = any(self._model.unk_id() not in self.ids(char) for char in (before, after))
         return is_known and pair not in self._adjacent
 
-    def packer(self) -> Callable[[bytes], bytes]:
-        """A function from a UTF-8 text to its packed ids."""
-        return lambda text: pack_ids(self.ids(text.decode(errors="replace")))
+    def packed_ids(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        return _pack_each(self.ids, texts)
 
     @cached_property
     def _adjacent(self) -> set[str]:
@@ -70,6 +92,7 @@ class WordEncoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
 
     def ids(self, text: str) -> list[int]:
         """The ids of the text's tokens."""
@@ -87,12 +110,42 @@ class WordEncoder:
             return False
         return any(end == 1 for _, (_, end) in splitter.pre_tokenize_str(before + after + before))
 
-    def packer(self) -> Callable[[bytes], bytes]:
-        """A function from a UTF-8 text to its packed ids; word by word where that is exact."""
-        if not _WordMemo.suits(self._tokenizer):
-            return lambda text: pack_ids(self.ids(text.decode(errors="replace")))
-        recall = _WordMemo(self._tokenizer).__getitem__
-        return lambda text: b"".join(map(recall, text.split()))
+    def packed_ids(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. Where that is exact, each distinct word is encoded once."""
+        if not self._treats_words_alone:
+            return _pack_each(self.ids, texts)
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(self._packed_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), _NOTHING)
+
+    def _packed_words(self, words: pa.Array) -> pa.Array:
+        """Encode words, sending the letters of plain Latin ones straight to the merges.
+
+        Most of the library's time goes into normalising and splitting, whose outcome is known here.
+        """
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _PUNCTUATION)), "")
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        return pc.binary_join_element_wise(
+            _once_each(partial(_pack_each, self._merged), letters),
+            _once_each(partial(_pack_each, self.ids), rest),
+            _NOTHING,
+        )
+
+    def _merged(self, letters: str) -> list[int]:
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [token.id for token in self._merge(letters)]
+
+    @cached_property
+    def _treats_words_alone(self) -> bool:
+        """Whether the tokenizer has just the steps that ``_packed_words`` stands in for."""
+        steps = json.loads(self._tokenizer.to_str())
+        return (
+            (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+            and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+            and all(re.fullmatch(r"<\S+>", token["content"]) for token in steps["added_tokens"])
+        )
 
 
 Encoder = PieceEncoder | WordEncoder
@@ -123,66 +176,11 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-# The steps of a tokenizer that drops white space, lower-cases and splits off punctuation.
-_WORD_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_SPLITTERS = [
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
-# Byte-level vocabularies write the bytes that aren't printable as the characters from U+0100 on.
-_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_CHARACTERS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
-
-
-class _WordMemo(dict):
-    """The packed ids of the words seen lately, by their UTF-8 bytes.
-
-    Most of the library's time goes into normalising and splitting. For Latin letters with closing
-    punctuation the outcome of both is plain, so such a word goes straight to the merges.
-    """
-
-    def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
+def _pack_each(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.Array:
+    return pa.array([pack_ids(encode(text)) for text in texts.to_numpy(False)], pa.large_binary())
 
-    @staticmethod
-    def suits(tokenizer: tokenizers.Tokenizer) -> bool:
-        """Whether the tokenizer treats each word alike wherever it stands."""
-        normalizer, splitter = (
-            json.loads(step.__getstate__()) if step is not None else {}
-            for step in (tokenizer.normalizer, tokenizer.pre_tokenizer)
-        )
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        return (
-            normalizer.get("normalizers") == _WORD_NORMALIZERS
-            and splitter.get("pretokenizers") == _WORD_SPLITTERS
-            and all(re.fullmatch(r"<\S+>", content) for content in added)
-        )
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        latin = _LATIN_WORD.fullmatch(text)
-        if latin is None:
-            ids = pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        elif (letters := latin[1].lower()) != text:
-            ids = self[letters.encode()] + self[latin[2].encode()]
-        else:
-            spelling = (
-                text if word.isascii() else word.decode("latin-1").translate(_BYTE_CHARACTERS)
-            )
-            ids = pack_ids([token.id for token in self._merge(spelling)])
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+def _once_each(convert: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """``convert(values)``, computed on the distinct values only."""
+    coded = values.dictionary_encode()
+    return convert(coded.dictionary).take(coded.indices)

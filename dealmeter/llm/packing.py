@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealmeter.llm.corpus import one_row_per_id, whole_text
 from dealmeter.llm.differencing import Span, fill_windows
-from dealmeter.llm.encoders import TokenizerFile, pack_ids
+from dealmeter.llm.encoders import Encoder, TokenizerFile, pack_ids
 
 ID_BYTES = 4
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -63,25 +63,24 @@ def pack_documents(
     tokenizer = TokenizerFile.read(tokenizer_path)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = tokenizer.load().packer(), pack_ids([end_id])
-        pieces = _pieces(batches, lambda text: encode(text) + end, capacity)
+        pieces = _pieces(batches, tokenizer.load(), pack_ids([end_id]), capacity)
         sequence_ids = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in _gather(pieces, windows_per_batch * capacity * ID_BYTES):
             lengths = [len(piece.ids) // ID_BYTES for piece in batch]
             yield _lay_out(batch, fill_windows(lengths, capacity, max_padding), sequence_ids)
 
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
 
 
 def _pieces(
-    batches: Iterable[pa.RecordBatch], encode: Callable[[bytes], bytes], capacity: int
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end: bytes, capacity: int
 ) -> Iterator[_Piece]:
-    """The documents' ids, cut after every ``capacity`` of them."""
+    """The documents' ids with their end, cut after every ``capacity`` of them."""
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py())
+        for doc_id, packed in zip(batch["doc_id"].to_pylist(), encoder.packed_ids(batch["text"])):
+            ids = packed.as_py() + end
             n_tokens = len(ids) // ID_BYTES
             for start in range(0, n_tokens, capacity):
                 yield _Piece(doc_id, n_tokens, start, _cut(ids, start, capacity))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import itertools
 
+import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from dealmeter.llm import queries
@@ -78,14 +79,10 @@ def test_the_overlap_widens_across_a_stretch_without_a_boundary(encoder):
     assert 20 < len(runs) < len(text) // 200 - 10
 
 
-def test_encoding_word_by_word_changes_no_token(encoder):
-    packer = encoder.packer()
+@settings(deadline=None, database=None, max_examples=300)
+@given(texts=st.lists(TRICKY_TEXTS | st.text(st.characters(max_codepoint=0x17F)), max_size=3))
+@example(texts=[f"{chr(code)} a{chr(code)} {chr(code)}b." for code in range(0x180)])
+def test_encoding_word_by_word_changes_no_token(encoder, texts):
+    packed = encoder.packed_ids(pa.array(texts, pa.string()))
 
-    @settings(deadline=None, database=None, max_examples=300)
-    @given(TRICKY_TEXTS | st.text(st.characters(max_codepoint=0x17F)))
-    def check(text):
-        assert packer(text.encode()) == pack_ids(encoder.ids(text))
-
-    check()
-    singles = " ".join(f"{chr(code)} a{chr(code)} {chr(code)}b." for code in range(0x180))
-    assert packer(singles.encode()) == pack_ids(encoder.ids(singles))
+    assert packed.to_pylist() == [pack_ids(encoder.ids(text)) for text in texts]
