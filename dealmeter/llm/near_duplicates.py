@@ -5,8 +5,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed. The work
 1. Documents with the same shingle set are reduced to one.
 2. Each document is tried against one anchor, the one that leads most of its buckets. That costs a
    comparison per document, and already joins the bulk of any large group.
-3. Only the buckets that still hold several components matter now. They are pooled into crowds, and
-   a document that shares too little with the rest of its crowd to link anywhere is ruled out.
+3. Only the buckets that still hold several components matter now. They are pooled into crowds. In
+   a large one, a document that shares too little with the others to link anywhere is ruled out.
 4. What is left is compared in tiles of bounded size, across components only. A tile returns just
    the links that join two components.
 
@@ -32,6 +32,8 @@ from dealmeter.scratch import materialize
 # A tile holds two blocks, each with about this many documents or shingles at most.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 1_000_000
+# In a smaller crowd, comparing all members costs less than ruling some out.
+MIN_SCREENED_CROWD = 64
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -109,18 +111,20 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 def _anchor_links(entries: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links between a document and the anchor that it meets in the most bands."""
-    pairs = (
+    pairs = materialize(
         entries.where(F.col("doc_id") != F.col("anchor"))
         .groupBy("doc_id")
         .agg(F.mode("anchor", deterministic=True).alias("anchor"))
     )
-    anchors = sets.toDF("anchor", "anchor_size", "anchor_signature", "anchor_shingles")
+    followers = pairs.join(keep_documents(sets, pairs), "doc_id")
+    anchors = keep_documents(sets, pairs.select("anchor").toDF("doc_id"))
+    anchors = anchors.toDF("anchor", "anchor_size", "anchor_signature", "anchor_shingles")
     agreement = F.array_size(
         F.filter(F.zip_with("signature", "anchor_signature", F.equal_null), lambda x: x)
     )
     common = F.array_size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
     return (
-        skew_join(pairs.join(sets, "doc_id"), anchors, "anchor")
+        skew_join(followers, anchors, "anchor")
         .where(agreement >= minhash.min_agreement)
         .where(minhash.is_similar(common, F.col("size"), F.col("anchor_size")))
         .select("doc_id", "anchor")
@@ -144,7 +148,7 @@ def _crowds(entries: DataFrame, components: DataFrame) -> DataFrame:
         (F.min("component") < F.max("component")).alias("is_mixed"),
     )
     mixed = skew_join(placed, buckets.where("is_mixed"), "bucket")
-    return mixed.select("crowd", "doc_id", "component").distinct()
+    return materialize(mixed.select("crowd", "doc_id", "component").distinct())
 
 
 def _contenders(crowds: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -154,18 +158,24 @@ def _contenders(crowds: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFra
     as small as those and the crowd's smallest set allow. Texts that merely share a passage fail.
     """
     member = ["crowd", "doc_id", "component", "size"]
-    members = materialize(crowds).join(sets, "doc_id")
-    held = members.select(*member, F.explode("shingles").alias("shingle"))
+    members = crowds.join(sets.select("doc_id", "size"), "doc_id")
+    extents = members.groupBy("crowd").agg(
+        F.min("size").alias("smallest"), (F.count("*") >= MIN_SCREENED_CROWD).alias("is_large")
+    )
+    members = materialize(skew_join(members, extents, "crowd"))
+    screened = members.where("is_large")
+    held = screened.join(keep_documents(sets.drop("size"), screened), "doc_id")
+    held = held.select(*member, "smallest", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("crowd", "shingle").agg(
         (F.min("component") < F.max("component")).alias("is_shared")
     )
     shared = skew_join(held, spread.where("is_shared"), ["crowd", "shingle"], "left_semi")
-    overlaps = shared.groupBy(*member).agg(F.count("*").alias("overlap"))
-    smallest = members.groupBy("crowd").agg(F.min("size").alias("smallest"))
+    overlaps = shared.groupBy(*member, "smallest").agg(F.count("*").alias("overlap"))
     can_link = minhash.is_similar(
         F.col("overlap"), F.col("size"), F.greatest("overlap", "smallest")
     )
-    return materialize(skew_join(overlaps, smallest, "crowd").where(can_link).select(*member))
+    unscreened = members.where(~F.col("is_large")).select(*member)
+    return materialize(overlaps.where(can_link).select(*member).union(unscreened))
 
 
 def _tile_links(contenders: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -187,7 +197,7 @@ def _tile_links(contenders: DataFrame, sets: DataFrame, minhash: MinHash) -> Dat
     n_met = F.when(is_core, n_fringe).otherwise(n_fringe + n_core)
     tiles = (
         skew_join(contenders, layout.where(n_fringe > 0), "crowd")
-        .join(sets.drop("size"), "doc_id")
+        .join(keep_documents(sets.drop("size"), contenders), "doc_id")
         .withColumn("block", block)
         .withColumn(
             "met", F.explode(F.array_remove(F.sequence(F.lit(0), n_met - 1), F.col("block")))
