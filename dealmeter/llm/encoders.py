@@ -140,11 +140,15 @@ class WordEncoder:
     @cached_property
     def _treats_words_alone(self) -> bool:
         """Whether the tokenizer has just the steps that ``_packed_words`` stands in for."""
-        steps = json.loads(self._tokenizer.to_str())
+        normalizer, splitter = (
+            {} if step is None else json.loads(step.__getstate__())
+            for step in (self._tokenizer.normalizer, self._tokenizer.pre_tokenizer)
+        )
+        added = self._tokenizer.get_added_tokens_decoder().values()
         return (
-            (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-            and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-            and all(re.fullmatch(r"<\S+>", token["content"]) for token in steps["added_tokens"])
+            normalizer.get("normalizers") == _WORD_NORMALIZERS
+            and splitter.get("pretokenizers") == _WORD_SPLITTERS
+            and all(re.fullmatch(r"<\S+>", token.content) for token in added)
         )
 
 

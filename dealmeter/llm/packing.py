@@ -23,6 +23,8 @@ from dealmeter.llm.differencing import Span, fill_windows
 from dealmeter.llm.encoders import Encoder, TokenizerFile, pack_ids
 
 ID_BYTES = 4
+# At most about this much text is tokenized at once, which takes six times as much memory.
+SLICE_BYTES = 16 << 20
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SCHEMA = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 
@@ -78,7 +80,7 @@ def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end: bytes, capacity: int
 ) -> Iterator[_Piece]:
     """The documents' ids with their end, cut after every ``capacity`` of them."""
-    for batch in batches:
+    for batch in _slices(batches):
         for doc_id, packed in zip(batch["doc_id"].to_pylist(), encoder.packed_ids(batch["text"])):
             ids = packed.as_py() + end
             n_tokens = len(ids) // ID_BYTES
@@ -86,6 +88,13 @@ def _pieces(
                 yield _Piece(doc_id, n_tokens, start, _cut(ids, start, capacity))
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = 1 + batch.num_rows // (1 + batch.nbytes // SLICE_BYTES)
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def _gather(pieces: Iterable[_Piece], max_bytes: int) -> Iterator[list[_Piece]]:
     """Consecutive batches of pieces, none with more than ``max_bytes`` of ids."""
     batch, size = [], 0
