@@ -147,11 +147,14 @@ def build_price_points(mapped: DataFrame) -> DataFrame:
     page = F.struct("page_no", F.btrim("prices", F.lit("[]")).alias("entries"))
     entries = F.array_join(F.sort_array(F.collect_list(page)).entries, ",")
     settings = ("name", "pricing_scheme", "use_site_exchange_rate")
-    members = F.btrim(wire.to_body(F.struct(*settings)), F.lit("{}"))
+    before, after = (
+        F.btrim(wire.to_body(F.struct(*names)), F.lit("{}"))
+        for names in (settings[:2], settings[2:])
+    )
     request = {
         "target_id": F.col("component_id"),
         "origin_id": F.col("opportunity_id"),
-        "body": F.concat(F.lit("{"), members, F.lit(',"prices":'), "prices", F.lit("}")),
+        "body": F.format_string('{%s,"prices":%s,%s}', before, "prices", after),
     }
     return (
         build_pages(mapped)

@@ -46,8 +46,9 @@ def stream_provision(
     tables, store = provisioner.tables, provisioner.store
     directory = DirectoryLog(store, "provisioning_directory")
     directory.learn(tables.api_message, batch_id=0)
-    # A stop may have fallen between a subscription's receipt and its ledger row.
-    provisioner.record(stored_subscriptions(store))
+    if store.outbox.receipt_table(SUBSCRIPTION).exists():
+        # A stop may have fallen between a subscription's receipt and its ledger row.
+        provisioner.record(stored_subscriptions(store))
 
     def write_batch(messages: DataFrame, batch_id: int) -> None:
         directory.learn(messages, batch_id)
