@@ -70,6 +70,8 @@ def pack_documents(
         for batch in _gather(pieces, windows_per_batch * capacity * ID_BYTES):
             lengths = [len(piece.ids) // ID_BYTES for piece in batch]
             yield _lay_out(batch, fill_windows(lengths, capacity, max_padding), sequence_ids)
+        # The worker goes on to other tasks, which shouldn't inherit these buffers.
+        pa.default_memory_pool().release_unused()
 
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
