@@ -4,8 +4,10 @@ A reply often quotes what it answers, in lines that start with one ``>`` per lev
 quoted passages are normalised, hashed and joined to the earlier message that first said them. That
 turns a conversation into a tree, which is read depth first and rendered without the quotes.
 
-No step gathers a conversation in one task, however long it is. Linking and ordering move only
-hashes and numbers, and the texts join them at the end. Everything runs inside the JVM.
+No step gathers more than one part of a conversation in a task, however long it is. Linking and
+ordering move only hashes and numbers. The texts are shuffled once, to the part that they are
+rendered in; those of a conversation with several parts move once more, to learn which is theirs.
+Everything runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ _ATTRIBUTION = r"^[^\n>]{0,200}+(?<=wrote:|wrote:\r)\n++"
 # Group 1 is fenced code, in which ">" marks no quote. Group 2 is a block of quoted lines.
 _CODE_OR_QUOTE = rf"(?md)({_FENCED_CODE})|(?:{_ATTRIBUTION})?((?:{_MARKS}[^\n]*+\n?)++)"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\s*\n"
+_MESSAGE = ("conv_id", "turn", "role", "text")
+_OUTLINED = ("position", "quoted_turn", "quote_depth")
 
 
-def thread_messages(turns: DataFrame) -> DataFrame:
+def thread_messages(turns: DataFrame, part_messages: int = 128) -> DataFrame:
     """Link and order the messages (``conv_id``, ``turn``, ``role``, ``text``) of conversations.
 
     A message replies to the earlier one that it quotes at the shallowest level. Ties go to the one
@@ -36,53 +40,61 @@ def thread_messages(turns: DataFrame) -> DataFrame:
 
     Returns a row per message: ``conv_id``, ``position`` (in reply order, from 0), ``turn``,
     ``role``, ``text`` (without quotes and their "... wrote:" lines), ``quoted_turn`` (of the
-    message that it was linked to by a quote) and ``quote_depth`` (its deepest level).
+    message that it was linked to by a quote), ``quote_depth`` (its deepest level) and ``part``
+    (from 0; a new one begins after every ``part_messages`` messages).
 
     Repeated rows are one message. Messages that tie in ``turn`` are ordered by a digest, and null
     turns come first. A null text is empty, a null role is ``unknown``, and the rows without a
     ``conv_id`` are one conversation. An empty table gives an empty result.
     """
+    if part_messages < 1:
+        raise ValueError("part_messages must be positive")
     messages = turns.select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         whole_text().alias("text"),
+        F.struct("conv_id").alias("conversation"),
     )
-    messages = messages.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-    index = _index(messages)
-    links = materialize(_quote_links(index))
-    outline = (
-        index.join(links, "number", "left")
-        .join(_reply_order(index, links), "number", "left")
-        .select(
-            "digest",
-            F.coalesce("position", F.col("number") - F.col("first")).alias("position"),
-            "quoted_turn",
-            "quote_depth",
-        )
+    involved = materialize(_long_or_quoting(messages, part_messages))
+    outline = _outline(skew_join(messages, involved, "conversation"))
+    outline = materialize(outline.withColumn("part", F.floor(F.col("position") / part_messages)))
+    texts = _assign_parts(messages, involved.where("is_long"), outline)
+
+    # A text meets its outline row by grouping, as a join would shuffle it by a key of its own.
+    part, order = ["conv_id", "part"], ["turn", "digest"]
+    gathered = (
+        texts.unionByName(outline, allowMissingColumns=True)
+        .repartition(*part)
+        .withColumn("digest", F.coalesce("digest", _digest()))
+        .groupBy(*part, *order)
+        .agg(*(F.max(name).alias(name) for name in ("role", "text", *_OUTLINED)))
     )
-    return (
-        messages.dropDuplicates(["digest"])
-        .join(outline, "digest")
-        .withColumn("text", F.btrim(_own_text(), F.lit("\r\n")))
-        .select("conv_id", "position", "turn", "role", "text", "quoted_turn", "quote_depth")
+    in_turn_order = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
+    return gathered.select(
+        "conv_id",
+        F.coalesce("position", in_turn_order).alias("position"),
+        "turn",
+        "role",
+        F.btrim(_own_text(), F.lit("\r\n")).alias("text"),
+        "quoted_turn",
+        F.coalesce("quote_depth", F.lit(0)).alias("quote_depth"),
+        "part",
     )
 
 
 def render_conversations(
-    messages: DataFrame, template: str = "<|im_start|>%s\n%s<|im_end|>\n", part_messages: int = 128
+    messages: DataFrame, template: str = "<|im_start|>%s\n%s<|im_end|>\n"
 ) -> DataFrame:
     """Render the result of ``thread_messages``, filling ``template`` with each role and text.
 
-    A long conversation continues in further parts, so that no row has to hold all of it. Returns
-    ``conv_id``, ``part`` (from 0), ``n_messages``, ``n_quoting``, ``n_linked``, ``turns`` (in reply
-    order, joined by commas) and ``text``.
+    Returns a row per part, so that no row has to hold all of a long conversation: ``conv_id``,
+    ``part``, ``n_messages``, ``n_quoting``, ``n_linked``, ``turns`` (in reply order, joined by
+    commas) and ``text``.
     """
     rendered = F.format_string(template, "role", "text")
     entry = F.struct("position", F.col("turn").cast("string").alias("turn"), rendered.alias("text"))
-    parts = messages.groupBy(
-        "conv_id", F.floor(F.col("position") / part_messages).alias("part")
-    ).agg(
+    parts = messages.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("quote_depth") > 0).alias("n_quoting"),
         F.count("quoted_turn").alias("n_linked"),
@@ -95,6 +107,44 @@ def render_conversations(
     return parts.withColumns(joined).drop("entries")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*_MESSAGE)), 256))
+
+
+def _long_or_quoting(messages: DataFrame, part_messages: int) -> DataFrame:
+    """The conversations that need an outline. Any other is a single part in turn order."""
+    text = F.col("text")
+    conversations = messages.groupBy("conversation").agg(
+        (F.count("*") > part_messages).alias("is_long"),
+        F.bool_or(text.contains(">") & text.rlike(f"(?md){_MARKS}")).alias("has_marks"),
+    )
+    return conversations.where(F.col("is_long") | F.col("has_marks"))
+
+
+def _outline(messages: DataFrame) -> DataFrame:
+    """Each distinct message's link and its position in reply order, without its text."""
+    index = _index(messages)
+    links = materialize(_quote_links(index))
+    return (
+        index.join(links, "number", "left")
+        .join(_reply_order(index, links), "number", "left")
+        .withColumn("position", F.coalesce("position", F.col("number") - F.col("first")))
+        .select("conversation.conv_id", "turn", "digest", *_OUTLINED)
+    )
+
+
+def _assign_parts(messages: DataFrame, long: DataFrame, outline: DataFrame) -> DataFrame:
+    """The messages with their ``part``, which only those of ``long`` conversations look up."""
+    undivided = skew_join(messages, long, "conversation", "left_anti")
+    divided = (
+        skew_join(messages, long, "conversation", "left_semi")
+        .withColumn("digest", _digest())
+        .dropDuplicates(["digest"])
+        .join(outline.select("digest", "part"), "digest")
+    )
+    return divided.select(*_MESSAGE, "part").union(undivided.select(*_MESSAGE, F.lit(0)))
+
+
 def _own_text() -> Column:
     text = F.col("text")
     return F.when(text.contains(">"), F.regexp_replace(text, _CODE_OR_QUOTE, "$1")).otherwise(text)
@@ -142,14 +192,15 @@ def _quoted_passages(lines: Column) -> Column:
 def _index(messages: DataFrame) -> DataFrame:
     """The messages without their texts, numbered through all conversations in turn order.
 
-    ``said`` and ``quoted`` hold the passages. ``first``, the number of a conversation's first
-    message, names the conversation from here on.
+    ``said`` and ``quoted`` hold the passages, where the conversation ``has_marks`` of quotation.
+    ``first``, the number of a conversation's first message, names the conversation in joins.
     """
+    said = F.transform(_passages(_own_text()), lambda it: F.xxhash64(it))
     parsed = messages.withColumn("lines", evaluated_once(_quoted_lines())).select(
-        F.struct("conv_id").alias("conversation"),
+        "conversation",
         "turn",
-        "digest",
-        F.transform(_passages(_own_text()), lambda it: F.xxhash64(it)).alias("said"),
+        _digest().alias("digest"),
+        F.when(F.col("has_marks"), said).alias("said"),
         _quoted_passages(F.col("lines")).alias("quoted"),
         F.array_max("lines.level").alias("quote_depth"),
     )
@@ -159,7 +210,7 @@ def _index(messages: DataFrame) -> DataFrame:
     extents = numbered.groupBy("conversation").agg(
         F.min("number").alias("first"), F.count("*").alias("size")
     )
-    return materialize(lookup(numbered, extents, "conversation").drop("conversation"))
+    return materialize(lookup(numbered, extents, "conversation"))
 
 
 def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -179,10 +230,8 @@ def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
 def _quote_links(index: DataFrame) -> DataFrame:
     """Each ``number`` that quotes an earlier ``original``, with the latter's ``quoted_turn``."""
     quotes = index.select("first", "number", F.inline("quoted"))
-    quoting = index.where(F.col("quote_depth") > 0).select("first").distinct()
     originals = (
-        skew_join(index, quoting, "first", "left_semi")
-        .select("first", "number", F.explode("said").alias("passage"))
+        index.select("first", "number", F.explode("said").alias("passage"))
         .groupBy("first", "passage")
         .agg(F.min("number").alias("original"))
     )

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from dealmeter.llm import queries
 from dealmeter.llm.chat_threads import render_conversations, thread_messages
@@ -28,6 +29,14 @@ def test_conversations_without_quotes_keep_their_order(spark, typical):
     assert not re.search("Python|Arrow|Pandas", physical_plan(chats))
 
 
+def test_rendering_adds_no_shuffle(spark, typical):
+    messages = thread_messages(queries.read_table(spark, str(typical), "conversations"))
+
+    threading, rendering = map(physical_plan, (messages, render_conversations(messages)))
+
+    assert rendering.count("hashpartitioning") == threading.count("hashpartitioning") > 0
+
+
 def test_quotes_are_linked_and_removed(spark):
     code = "```\n>>> Which port is it?\n```"
     texts = [
@@ -44,7 +53,7 @@ def test_quotes_are_linked_and_removed(spark):
 
     messages = thread_messages(table(spark, turns + elsewhere, SCHEMA))
 
-    assert rows(messages.drop("role")) == [
+    assert rows(messages.drop("role", "part")) == [
         (1, 0, 0, texts[0], None, 0),
         (1, 1, 10, texts[1], None, 0),
         (1, 2, 30, "Yes.", 10, 1),
@@ -69,14 +78,15 @@ def test_a_long_random_thread_is_read_depth_first_in_parts(spark):
         order.append(waiting.pop())
         waiting += reversed(replies[order[-1]])
 
-    parts = render_conversations(thread_messages(table(spark, turns, SCHEMA)), "%s: %s\n", 128)
+    parts = render_conversations(thread_messages(table(spark, turns, SCHEMA), 128), "%s: %s\n")
 
     parts = rows(parts, "part", "n_messages", "text")
     assert [part[:2] for part in parts] == [(0, 128), (1, 128), (2, 128), (3, 116)]
     assert "".join(text for *_, text in parts) == "".join(f"user: Message {it}.\n" for it in order)
 
 
-def test_odd_rows_are_messages_too(spark):
+@pytest.mark.parametrize("part_messages", [1, 128])
+def test_odd_rows_are_messages_too(spark, part_messages):
     long = prose(0, 60_000)
     quoted = "".join(f"> {word}\n" for word in long.split())
     turns = [
@@ -88,8 +98,10 @@ def test_odd_rows_are_messages_too(spark):
     ]
     turns += [(2, 0, "user", long), (2, 1, "user", quoted)]
 
-    messages = rows(thread_messages(table(spark, turns, SCHEMA)))
+    threaded = rows(thread_messages(table(spark, turns, SCHEMA), part_messages))
 
+    assert all(it[-1] == it[1] // part_messages for it in threaded)
+    messages = [it[:-1] for it in threaded]
     assert messages[:2] == [
         (None, 0, None, "user", "", None, 0),
         (None, 1, 0, "unknown", "", None, 0),
