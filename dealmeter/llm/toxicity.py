@@ -42,9 +42,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_labelled)
     sample = materialize(sample.select("label", "text").distinct())
-    if sample.select("label").distinct().count() < 2:
+    toxic_share = sample.agg(F.avg("label")).first()[0]
+    if toxic_share in (None, 0, 1):
         return ToxicityModel()
-    terms = _learn_terms(sample)
+    terms = _learn_terms(sample, toxic_share)
     rows = _match_clauses(sample, terms).select("label", _features()).collect()
     marks, features = map(np.array, zip(*sorted(rows)))
     return ToxicityModel(
@@ -79,36 +80,41 @@ def _features() -> Column:
     return F.array(F.log1p("evidence"), F.log1p(density))
 
 
-def _learn_terms(sample: DataFrame) -> dict[str, str]:
+def _learn_terms(sample: DataFrame, toxic_share: float) -> dict[str, str]:
     """The words and stems that best explain why the toxic texts are toxic.
 
     Many rare words occur only in toxic texts by chance. So each toxic text votes for its few
-    strongest terms, and a term that always stands beside stronger ones is left out.
+    most telling terms, and a term that always stands beside better ones is left out. Terms are
+    ranked by information gain, so a stem that explains many texts beats a lucky form of it.
     """
 
     def all_terms(text: bytes) -> tuple[list[str]]:
         return (list({term for word in set(tokens(normalise(text))) for term in terms_of(word)}),)
 
-    strengths = dict(
+    strength = F.col("n_toxic") / (F.col("n_texts") + DOUBT)
+    gain = F.col("n_toxic") * F.log(strength / toxic_share)
+    candidates = (
         map_texts(sample, lambda: all_terms, "terms array<string>")
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg((F.sum("label") / (F.count("*") + DOUBT)).alias("strength"))
-        .where(F.col("strength") >= MIN_SLIGHT_STRENGTH)
-        .orderBy(F.desc("strength"), "term")
+        .agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n_texts"))
+        .where(strength >= max(MIN_SLIGHT_STRENGTH, toxic_share))
+        .select("term", strength.alias("strength"), gain.alias("gain"))
+        .orderBy(F.desc("gain"), "term")
         .take(MAX_CANDIDATE_TERMS)
     )
+    strengths = {it.term: it.strength for it in candidates}
+    gains = {it.term: it.gain for it in candidates}
 
     def rank(term: str) -> tuple[float, str]:
-        return strengths.get(term, 0.0), term
+        return gains.get(term, 0.0), term
 
-    def strongest_terms(text: bytes) -> tuple[list[str]]:
+    def most_telling(text: bytes) -> tuple[list[str]]:
         best = {max(terms_of(word), key=rank) for word in set(tokens(normalise(text)))}
-        return (sorted(best & strengths.keys(), key=rank)[-VOTES_PER_TEXT:],)
+        return (sorted(best & gains.keys(), key=rank)[-VOTES_PER_TEXT:],)
 
-    votes = map_texts(
-        sample.where(F.col("label") == 1), lambda: strongest_terms, "terms array<string>"
-    )
+    toxic = sample.where(F.col("label") == 1)
+    votes = map_texts(toxic, lambda: most_telling, "terms array<string>")
     tally = votes.select(F.explode("terms").alias("term")).groupBy("term").count()
     return {
         term: "insult" if strengths[term] >= MIN_INSULT_STRENGTH else "slight"

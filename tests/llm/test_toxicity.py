@@ -93,6 +93,17 @@ def test_a_learned_stem_matches_unseen_words(spark):
     assert [score > 0.7 for _, score in rows(scores, "doc_id", "score")] == [True, False]
 
 
+def test_a_stem_is_learned_although_a_few_clean_texts_have_it(spark):
+    toxic = [prose(doc, 60) + f" zorg{'abcd'[doc % 4]}" for doc in range(40)]
+    clean = [prose(doc, 60) + " zorgz" * (doc < 48) for doc in range(40, 200)]
+
+    model = fit_toxicity(
+        documents(spark, toxic + clean), labels(spark, "toxic", [1] * 40 + [0] * 160)
+    )
+
+    assert model.terms["zorg-"] == "insult" and "zorga" not in model.terms
+
+
 def test_odd_rows_are_scored_whole(spark):
     texts = [
         *ODD_TEXTS,
