@@ -19,7 +19,7 @@ from dealmeter.llm.near_duplicates import near_duplicates
 from dealmeter.llm.packing import pack_documents
 from dealmeter.llm.quality_classifier import classify_quality
 from dealmeter.llm.queries import END_ID, PACKING_TOKENIZER, read_table, tokenizer_path
-from dealmeter.scratch import materialize
+from dealmeter.scratch import scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read by the next stage. A stage's intermediate tables are
+    freed as soon as its result is written.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        table = (results / name).uri
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(table)
+        docs = spark.read.schema(result.schema).parquet(table)
     return docs
 
 
