@@ -20,7 +20,17 @@ from dealmeter.streaming import Feed
 from dealmeter.streaming.feeds import StreamJob
 from tests.awkward import awkward_tables
 from tests.example import EXAMPLE, OPEN, WON, response
-from tests.support import Stop, assert_same_table, at, land, rows, run_sql, stop_at, webhook
+from tests.support import (
+    Stop,
+    assert_same_table,
+    at,
+    created_id,
+    land,
+    rows,
+    run_sql,
+    stop_at,
+    webhook,
+)
 
 
 @pytest.fixture
@@ -154,6 +164,43 @@ def test_provisioning_sees_the_contacts_and_customers_that_arrive(
     assert [body["email"] for body in sent] == emails
 
 
+def test_a_webhook_gets_its_customer_from_what_was_known_then(
+    arrive, catch_up, remote, crash_after_writing
+):
+    run = partial(catch_up, streaming.stream_resolve_customers)
+    arrive("api_message", webhook(1, "O1", 1))
+    run(sender=remote.sender("customer:A1"))
+    arrive(
+        "api_message",
+        response(2, "quote", {"Id": "Q1", "SBQQ__PrimaryContact__c": "C1"}),
+        response(3, "contact", {"Id": "C1", "Email": "pat@acme.example"}),
+        webhook(4, "O1", 4),
+        response(5, "contact", {"Id": "C1", "Email": "lee@acme.example"}),
+        webhook(6, "O1", 6),
+        response(7, "billing", {"customer": {"id": 70, "reference": "A1"}}),
+        webhook(8, "O1", 8),
+        response(9, "billing", {"customer": {"id": 70, "reference": "A2"}}),
+        webhook(10, "O1", 10),
+        webhook(11, "O3", 11),
+        webhook(12, "O4", 12),
+    )
+    crash_after_writing(lambda: run(sender=remote.sender()))
+
+    resolved = run(sender=remote.sender())
+
+    new_id = created_id("customer:A1")
+    assert rows(resolved, "message_id", "email_source", "action", "billing_customer_id") == [
+        (1, "default", "rejected", None),
+        (4, "contact", "created", new_id),
+        (6, "contact", "reused", new_id),
+        (8, "contact", "found", 70),
+        (10, "contact", "reused", new_id),
+        (11, "account", "found", 70),
+    ]
+    emails = {call.attempt: json.loads(call.body)["email"] for call in remote.new_calls()}
+    assert set(emails) == {1, 2} and emails[2] == "pat@acme.example"
+
+
 def test_deals_and_customers_are_provisioned_once(arrive, catch_up, store, remote, monkeypatch):
     run = partial(catch_up, streaming.stream_provision, sender=remote.sender())
     arrive("api_message", webhook(1, "O1"), (2, "webhook", at(), None))
