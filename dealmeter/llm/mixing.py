@@ -1,22 +1,14 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Each source's documents are shuffled, laid end to end and cut into blocks of equal size. The mixture
-is a row of slots that hold one block each. Block ``k`` (from 0) of a source with the share ``w`` is
-released at slot ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Every slot takes the
-released block with the earliest deadline. No deadline is then missed, so in any prefix of the
-mixture each source is less than one block from its share (Baruah et al., "Proportionate Progress",
-1996).
-
-With whole-number quotas the schedule repeats. Only one period is worked out slot by slot, and
-every block of the corpus finds its slot from that by arithmetic and a join.
+is a row of slots that hold one block each, and ``pfair`` says which. In any prefix of it, whatever
+the size of the corpus, each source is less than one block from its exact share.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 import pyarrow as pa
@@ -24,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmeter.llm.corpus import one_row_per_id, whole_text
+from dealmeter.llm.pfair import pfair_slots
 from dealmeter.scratch import materialize
 
-# These bound the two tables that are broadcast. Shares are rounded to about 1 / MAX_PERIOD.
-MAX_PERIOD = 100_000
-MAX_SOURCES = 10_000
+# Every task is told all the sources' weights, so their number is bounded.
+MAX_SOURCES = 100_000
 MIN_SLICES = 256
+_SOURCE_SCHEMA = "source string, source_no long, chars long, target_weight double"
 
 
 def mix_sources(
@@ -52,10 +45,10 @@ def mix_sources(
     ``block_offset``.
 
     Every document counts one character more, as a separator, so null and empty texts have a place.
-    A long document runs through several blocks. A null source is the source ``""``. A source
-    without weight has null slots. Equal deadlines go to the source whose name sorts first. Rows
-    without an id are left out, and rows that repeat an id are one document. An empty table gives an
-    empty result.
+    A long document runs through several blocks. A null source is the source ``""``. A piece outside
+    the mixture has a null release, deadline and slot. Equal deadlines go to the source whose name
+    sorts first. Rows without an id are left out, and rows that repeat an id are one document. An
+    empty table gives an empty result. More than ``MAX_SOURCES`` sources are refused.
     """
     if min(block_chars, epochs) < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("block_chars and epochs must be positive, and no weight negative")
@@ -73,73 +66,34 @@ def mix_sources(
 
     supplies = [math.ceil(Fraction(epochs * it.chars, block_chars)) for it in totals]
     if weights is None:
-        wanted = [Fraction(min(supply, sum(supplies) // len(supplies))) for supply in supplies]
+        average = sum(supplies) // max(1, len(supplies))
+        wanted = [min(supply, average) for supply in supplies]
     else:
         wanted = [Fraction(str(weights.get(it.source, 0))) for it in totals]
-    quotas = whole_quotas(wanted)
-    period = max(1, sum(quotas))
-    n_slots = min(
-        (supply * sum(wanted) // it for supply, it in zip(supplies, wanted) if it), default=0
-    )
+    whole = sum(wanted) or 1
+    n_slots = min((supply * whole // it for supply, it in zip(supplies, wanted) if it), default=0)
 
     sources = [
-        (it.source, index, it.chars, quota or None)
-        for index, (it, quota) in enumerate(zip(totals, quotas))
+        (it.source, number, it.chars, float(weight / whole))
+        for number, (it, weight) in enumerate(zip(totals, wanted))
     ]
     n_slices = max([MIN_SLICES, *(math.isqrt(it.docs) for it in totals)])
     laid_out = _lay_end_to_end(sizes, n_slices, seed).join(
-        _small_table(docs, sources, "source string, source_no long, chars long, quota long"),
-        "source",
-    )
-    schedule = _small_table(
-        docs, list(pfair_period(quotas)), "source_no long, turn long, phase long"
+        _small_table(docs, sources, _SOURCE_SCHEMA), "source"
     )
-    block, quota = F.col("block"), F.col("quota")
-    slot = _div(block, quota) * period + F.col("phase")
+    # Spark would judge the slots' size by the few rows that they grow from, and broadcast them.
+    slots = pfair_slots(docs.sparkSession, wanted, n_slots).hint("merge")
     return (
         _cut_into_blocks(laid_out, block_chars, epochs)
-        .withColumn("turn", block % quota)
-        .join(schedule, ["source_no", "turn"], "left")
+        .join(slots, ["source_no", "block"], "left")
         .select(
             *("doc_id", "source", "epoch", "start", "length", "block", "block_offset"),
-            F.coalesce(quota / period, F.lit(0.0)).alias("target_weight"),
-            _div(block * period, quota).alias("release"),
-            _div((block + 1) * period + quota - 1, quota).alias("deadline"),
-            slot.alias("slot"),
-            F.coalesce(slot < n_slots, F.lit(False)).alias("selected"),
+            *("target_weight", "release", "deadline", "slot"),
+            F.col("slot").isNotNull().alias("selected"),
         )
     )
 
 
-def whole_quotas(weights: Sequence[Fraction]) -> list[int]:
-    """The least whole numbers in proportion to the weights, rounded if they sum to over a period.
-
-    Rounding never takes a positive weight to zero. A source that it favours may run out a little
-    early, and its last slots then stay empty.
-    """
-    scale = math.lcm(*(weight.denominator for weight in weights))
-    unit = math.gcd(*(int(weight * scale) for weight in weights)) or 1
-    quotas = [int(weight * scale) // unit for weight in weights]
-    total = sum(quotas)
-    if total <= MAX_PERIOD:
-        return quotas
-    return [max(min(1, quota), quota * MAX_PERIOD // total) for quota in quotas]
-
-
-def pfair_period(quotas: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-    """One period of earliest-deadline-first, as (source, its block in the period, slot)."""
-    period = sum(quotas)
-    releases = defaultdict(list, {0: [(source, 0) for source, quota in enumerate(quotas) if quota]})
-    ready: list[tuple[int, int, int]] = []
-    for slot in range(period):
-        for source, block in releases.pop(slot, ()):
-            deadline = -(-(block + 1) * period // quotas[source])
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
-        yield source, block, slot
-        releases[max(slot + 1, (block + 1) * period // quotas[source])].append((source, block + 1))
-
-
 def _lay_end_to_end(sizes: DataFrame, n_slices: int, seed: int) -> DataFrame:
     """Add ``position``, the size of all that precedes the document in its shuffled source.
 

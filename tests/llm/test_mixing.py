@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -10,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dealmeter.llm import mixing
-from dealmeter.llm.mixing import mix_sources, pfair_period, whole_quotas
+from dealmeter.llm.mixing import mix_sources
+from dealmeter.llm.pfair import Pfair, pfair_slots
 from tests.llm.support import documents
 from tests.support import rows
 
@@ -25,6 +27,17 @@ def greatest_lag(order: list, quotas: dict) -> Fraction:
     return Fraction(lag, period)
 
 
+def slot_by_slot(quotas: list[int], n_slots: int) -> list[int]:
+    """The source of each slot, straight from the definition of earliest deadline first."""
+    gaps = {source: Fraction(sum(quotas), quota) for source, quota in enumerate(quotas) if quota}
+    taken, order = Counter(), []
+    for slot in range(n_slots):
+        released = [it for it in gaps if math.floor(taken[it] * gaps[it]) <= slot]
+        order.append(min(released, key=lambda it: math.ceil((taken[it] + 1) * gaps[it])))
+        taken[order[-1]] += 1
+    return order
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     sources = ["web"] * 600 + ["books"] * 90 + ["code"] * 40 + ["spam"] * 5
@@ -34,12 +47,36 @@ def docs(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 60), min_size=1, max_size=12).filter(any))
-def test_a_period_gives_each_source_its_quota_without_lagging(quotas):
-    order = [source for source, _, _ in pfair_period(quotas)]
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=12).filter(any), st.integers(1, 40))
+def test_segments_give_each_source_its_quota_without_lagging(quotas, length):
+    pfair, n_slots, last_slots, order = Pfair(quotas), 2 * sum(quotas), {}, []
+    for start in range(0, n_slots, length):
+        end = min(start + length, n_slots)
+        history = [(slot, backlog) for backlog, slot in last_slots.items()]
+        order += [source for _, _, source, _, _ in pfair.fill(start, end, history)]
+        last_slots |= {backlog: slot for slot, backlog in pfair.last_backlogs(start, end)}
+
+    assert order == slot_by_slot(quotas, n_slots)
+    assert [order.count(source) for source in range(len(quotas))] == [2 * it for it in quotas]
+    assert greatest_lag(order, dict(enumerate(quotas))) < 1
+
+
+def test_many_tasks_fill_the_slots_as_a_single_pass_would(spark):
+    quotas = [10**20 + 1, 7 * 10**19, 0, 3 * 10**18, 10**17, 3 * 10**16, 10**16, 1]
+
+    slots = rows(pfair_slots(spark, quotas, 20_001), "slot", "source_no")
 
-    assert [order.count(source) for source in range(len(quotas))] == quotas
-    assert greatest_lag(order * 2, dict(enumerate(quotas))) < 1
+    assert slots == list(enumerate(slot_by_slot(quotas, 20_001)))
+
+
+def test_a_long_mixture_keeps_exact_shares_and_all_of_a_small_source(spark):
+    sizes = {"books": 120_011, "letters": 7, "web": 140_003}
+    docs = documents(spark, ["x" * (size - 1) for size in sizes.values()], sources=list(sizes))
+
+    pieces = mix_sources(docs, sizes, block_chars=1).toArrow().sort_by("slot")
+
+    assert pieces["slot"].to_pylist() == list(range(sum(sizes.values())))
+    assert greatest_lag(pieces["source"].to_pylist(), sizes) < 1
 
 
 @pytest.mark.parametrize("epochs", [1, 3])
@@ -93,8 +130,11 @@ def test_no_documents_give_no_mixture(spark):
     assert rows(mix_sources(documents(spark, []))) == []
 
 
-def test_the_schedule_is_bounded(docs, monkeypatch):
-    assert whole_quotas([Fraction(10**12), Fraction(1), Fraction(0)]) == [99_999, 1, 0]
+def test_weights_for_no_present_source_select_nothing(docs):
+    assert set(rows(mix_sources(docs, {"absent": 1}), "slot", "selected")) == {(None, False)}
+
+
+def test_too_many_sources_are_refused(docs, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     with pytest.raises(ValueError, match="more than 3 sources"):
         mix_sources(docs)
