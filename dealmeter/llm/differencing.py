@@ -7,6 +7,9 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+# How many partners an overfull window is differenced with before more windows are opened.
+PARTNERS = 12
+
 
 class Span(NamedTuple):
     """A stretch of one item, which is known by its place in the list of lengths."""
@@ -40,21 +43,46 @@ def balance(lengths: Sequence[int], ways: int) -> list[list[int]]:
     return sorted(sorted(items) for *_, subsets in queue for _, items in subsets)
 
 
+def relieve(subsets: list[list[int]], lengths: Sequence[int], capacity: int) -> list[list[int]]:
+    """Difference each overfull subset anew with some that have room, wherever that evens them out.
+
+    One pass of ``balance`` leaves the subsets about a short item apart, and all of that would be
+    padding. Two subsets with opposing imbalances can usually be split far more evenly.
+    """
+
+    def weighed(items: list[int]) -> tuple[int, list[int]]:
+        return sum(lengths[item] for item in items), items
+
+    loaded = sorted(map(weighed, subsets))
+    for turn in range(PARTNERS):
+        n_roomy = sum(load < capacity for load, _ in loaded)
+        n_overfull = sum(load > capacity for load, _ in loaded)
+        for rank in range(min(n_roomy, n_overfull)):
+            heavy, light = -1 - (rank + turn) % n_overfull, rank
+            pool = loaded[heavy][1] + loaded[light][1]
+            halves = balance([lengths[item] for item in pool], 2)
+            lighter, heavier = sorted(weighed([pool[it] for it in half]) for half in halves)
+            if heavier[0] < loaded[heavy][0]:
+                loaded[light], loaded[heavy] = lighter, heavier
+        loaded.sort()
+    return sorted(sorted(items) for _, items in loaded if items)
+
+
 def fill_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> list[list[Span]]:
     """Place items of 1 to ``capacity`` units in few windows of that capacity.
 
     The number of windows starts at the least possible, and rises whenever a balanced window exceeds
-    the capacity. Some lengths can't be packed tightly, such as many of just over half a window. So
-    once more windows would leave over ``max_padding`` of the room empty, the excess is cut off
-    instead and put into the gaps.
+    the capacity; the new ones are then differenced with the overfull ones. Some lengths can't be
+    packed tightly, such as many of just over half a window. So once more windows would leave over
+    ``max_padding`` of the room empty, the excess is cut off instead and put into the gaps.
     """
     total = sum(lengths)
     count = math.ceil(total / capacity)
     most = math.floor(total / (capacity * (1 - max_padding)))
+    subsets = balance(lengths, count)
     while True:
-        windows = [
-            [Span(item, 0, lengths[item]) for item in items] for items in balance(lengths, count)
-        ]
+        subsets = relieve(subsets + [[]] * (count - len(subsets)), lengths, capacity)
+        windows = [[Span(item, 0, lengths[item]) for item in items] for items in subsets]
         excess = sum(max(0, _load(window) - capacity) for window in windows)
         if not excess:
             return windows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -78,6 +79,16 @@ def test_the_window_count_rises_before_anything_is_cut():
     assert [len(window) for window in fill_windows([6, 6, 6], 10, max_padding=0.1)] == [2, 2]
 
 
+def test_ordinary_lengths_fill_the_windows_without_a_cut():
+    draw = random.Random(0)
+    lengths = [min(4096, 150 + int(draw.lognormvariate(6, 1))) for _ in range(5000)]
+
+    windows = fill_windows(lengths, 4096, max_padding=0.02)
+
+    assert sum(map(len, windows)) == len(lengths)
+    assert sum(lengths) / (4096 * len(windows)) > 0.995
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 50), max_size=120), st.sampled_from([0, 0.02, 0.3]))
 def test_windows_hold_each_unit_once_within_the_padding(lengths, max_padding):
