@@ -64,7 +64,7 @@ def narrow_to_deals(tables: Tables, deals: DataFrame) -> Tables:
     the next table. The large tables are then read once but never shuffled.
     """
     orders = materialize(semi_join(tables.sales_order, deals, "quote_id"))
-    items = materialize(semi_join(tables.order_item, orders, "order_id"))
+    items = materialize(tables.order_item.join(orders, "order_id", "left_semi"))
     return tables.replacing(
         opportunity=deals,
         crm_account=materialize(semi_join(tables.crm_account, deals, "account_id")),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmeter import senders
@@ -47,13 +47,17 @@ class Outbox:
         self.request_table(kind).append_new(_first_revisions(requests))
 
     def queue(self, kind: str, requests: DataFrame) -> DataFrame:
-        """Store the new requests, revise the changed ones, and return all as they now stand."""
+        """Store the new requests and revise the changed ones.
+
+        Returns them as they now stand, with their ``attempts`` and whether one was ``accepted``.
+        """
         table = self.request_table(kind)
         requests = _first_revisions(requests)
         with table.lock():
-            if not table.exists():
+            if not table.exists() and not self.receipt_table(kind).exists():
                 table.append(requests)
-                return table.read()
+                untried = {"attempts": F.lit(0).cast("bigint"), "accepted": F.lit(False)}
+                return table.read().withColumns(untried)
         requests = materialize(requests)
         with table.lock():
             standing = materialize(self._revise(kind, requests))
@@ -91,20 +95,24 @@ class Outbox:
 
     def _revise(self, kind: str, requests: DataFrame) -> DataFrame:
         """Each request as it is to stand, and whether that ``is_news`` to the outbox."""
-        revisions = _concerning(self.request_table(kind).read(), requests).fillna({"revision": 1})
-        latest = revisions.groupBy("request_key").agg(
-            F.max_by(F.struct(*requests.columns), "revision").alias("held")
+        request = F.struct(*requests.columns)
+        revisions = self.request_table(kind).read().fillna({"revision": 1})
+        history = revisions.select("request_key", request.alias("held")).unionByName(
+            self.attempts(kind), allowMissingColumns=True
         )
-        held = F.col("held")
-        differs = held.dropFields("revision") != F.struct(*REQUEST_COLUMNS)
-        is_news = held.isNull() | (differs & ~F.col("ok"))
-        revision = F.coalesce(held.revision + 1, F.lit(1)).alias("revision")
-        standing = F.when(is_news, F.struct(*REQUEST_COLUMNS, revision)).otherwise(held)
+        asked, held = F.col("asked"), F.col("held")
+        latest = F.max_by(held, held.revision).alias("held")
+        differs = held.dropFields("revision") != asked.dropFields("revision")
+        is_news = held.isNull() | (differs & ~F.col("accepted"))
+        revised = asked.withField("revision", F.coalesce(held.revision + 1, F.lit(1)))
+        standing = F.when(is_news, revised).otherwise(held)
         return (
-            self.attach_created_ids(kind, requests)
-            .join(latest, "request_key", "left")
-            .select(standing.alias("standing"), is_news.alias("is_news"))
-            .select("standing.*", "is_news")
+            requests.select("request_key", request.alias("asked"))
+            .unionByName(_concerning(history, requests), allowMissingColumns=True)
+            .groupBy("request_key")
+            .agg(F.max(asked).alias("asked"), latest, *_progress())
+            .withColumns({"standing": standing, "is_news": is_news})
+            .select("standing.*", "attempts", "accepted", "is_news")
         )
 
 
@@ -121,40 +129,49 @@ class Courier:
 
         Other requests in the outbox are left alone, as a newer one may have superseded them.
         """
-        queued = self.outbox.queue(kind, requests)
-        self.dispatch(kind, queued)
-        return self.outbox.attach_created_ids(kind, queued)
+        with self.outbox.receipt_table(kind).lock():
+            queued = self.outbox.queue(kind, requests)
+            self._send(kind, self._still_due(queued))
+        return self.outbox.attach_created_ids(kind, queued.drop("attempts", "accepted"))
 
     def dispatch(self, kind: str, queued: DataFrame) -> None:
-        """Send each of the ``queued`` requests that is due once, and store the receipts.
-
-        A task's receipts are stored as soon as it ends, so a stop repeats only the calls of the
-        tasks that were running.
-        """
-        send = partial(senders.send_batches, self.sender)
-        receipts = self.outbox.receipt_table(kind)
-        with receipts.lock():
-            due = self.due(kind, queued).withColumn("kind", F.lit(kind))
-            if tasks := _sender_tasks(due):
-                calls = due.select(*senders.Request._fields).repartition(tasks, "request_key")
-                receipts.append(calls.mapInArrow(send, RECEIPT_SCHEMA))
+        """Send each of the ``queued`` requests that is due once, and store the receipts."""
+        with self.outbox.receipt_table(kind).lock():
+            self._send(kind, self.due(kind, queued))
 
     def due(self, kind: str, queued: DataFrame) -> DataFrame:
         """The requests that are neither accepted nor out of attempts, with the next ``attempt``."""
-        history = (
-            _concerning(self.outbox.attempts(kind), queued)
-            .groupBy("request_key")
-            .agg(F.max("attempt").alias("attempts"), F.bool_or("ok").alias("accepted"))
-        )
-        waiting = (
-            queued.join(history, "request_key", "left")
-            .where(~F.col("accepted").eqNullSafe(True))
-            .select(*queued.columns, (F.coalesce("attempts", F.lit(0)) + 1).alias("attempt"))
-        )
+        receipts = _concerning(self.outbox.attempts(kind), queued)
+        progress = receipts.groupBy("request_key").agg(*_progress())
+        tracked = queued.select(*REQUEST_COLUMNS).join(progress, "request_key", "left")
+        return self._still_due(tracked.fillna({"attempts": 0, "accepted": False}))
+
+    def _still_due(self, tracked: DataFrame) -> DataFrame:
+        waiting = tracked.where(~F.col("accepted")).withColumn("attempt", F.col("attempts") + 1)
         if self.max_attempts is None:
             return waiting
         return waiting.where(F.col("attempt") <= self.max_attempts)
 
+    def _send(self, kind: str, due: DataFrame) -> None:
+        """Send what the caller, holding the receipts' lock, found to be due.
+
+        A task's receipts are stored as soon as it ends, so a stop repeats only the calls of the
+        tasks that were running.
+        """
+        if tasks := _sender_tasks(due):
+            calls = due.withColumn("kind", F.lit(kind)).select(*senders.Request._fields)
+            send = partial(senders.send_batches, self.sender)
+            receipts = calls.repartition(tasks, "request_key").mapInArrow(send, RECEIPT_SCHEMA)
+            self.outbox.receipt_table(kind).append(receipts)
+
+
+def _progress() -> tuple[Column, Column]:
+    """The aggregates ``attempts`` and ``accepted`` over the receipts of a request."""
+    return (
+        F.coalesce(F.max("attempt"), F.lit(0)).alias("attempts"),
+        F.bool_or("ok").eqNullSafe(True).alias("accepted"),
+    )
+
 
 def _first_revisions(requests: DataFrame) -> DataFrame:
     return requests.select(*REQUEST_COLUMNS, F.lit(1).alias("revision"))

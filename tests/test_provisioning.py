@@ -90,7 +90,7 @@ def test_rejections_stop_only_what_depends_on_them(spark, example, output, store
 @pytest.mark.parametrize(
     ("owner", "method", "when"),
     [
-        (Courier, "dispatch", lambda kind, _: kind == "price_point"),
+        (Courier, "_send", lambda kind, _: kind == "price_point"),
         (Courier, "deliver", lambda kind, _: kind == "subscription"),
         (Ledger, "append", lambda _: True),
     ],

@@ -88,14 +88,14 @@ def test_one_rejected_patch_keeps_its_account_pending(spark, example, output, re
 def test_a_row_appended_during_the_run_stays_pending(
     spark, example, output, store, remote, monkeypatch, job, expected
 ):
-    dispatch = Courier.dispatch
+    dispatch = Courier._send
 
     def dispatch_while_provisioning(*arguments):
         newcomer = [("99", "A1", "FALSE", at())]
         store.ledger.append(spark.createDataFrame(newcomer, SCHEMAS["billing_ledger"]))
         dispatch(*arguments)
 
-    monkeypatch.setattr(Courier, "dispatch", dispatch_while_provisioning)
+    monkeypatch.setattr(Courier, "_send", dispatch_while_provisioning)
 
     merged = job(spark, example, output, sender=remote.sender())
 
@@ -105,7 +105,7 @@ def test_a_row_appended_during_the_run_stays_pending(
 def test_retries_resume_and_end_in_quarantine(spark, example, output, store, remote, monkeypatch):
     sender = remote.sender("contract_patch:11")
     dispatches = iter([False, False, True])
-    stop_at(monkeypatch, Courier, "dispatch", lambda *_: next(dispatches))
+    stop_at(monkeypatch, Courier, "_send", lambda *_: next(dispatches))
     with pytest.raises(Stop):
         plans.retry_rejected_patches(spark, example, output, sender=sender)
 

@@ -214,3 +214,19 @@ def test_a_superseded_request_is_not_sent_again(spark, store, remote):
     store.courier(remote.sender()).deliver("event", requests(spark, 3).where("request_key > 'k0'"))
 
     assert remote.new_keys() == ["k1", "k2"]
+
+
+def test_only_a_rejected_request_is_revised_and_sent_again(spark, store, remote):
+    store.courier(remote.sender("k1")).deliver("event", requests(spark, 2))
+    remote.new_keys()
+    changed = requests(spark, 3).drop("body").selectExpr("*", "'changed' AS body")
+
+    replies = store.courier(remote.sender()).deliver("event", changed)
+
+    assert remote.new_keys() == ["k1", "k2"]
+    assert rows(replies.selectExpr("request_key", "revision", "body = 'changed' AS new", "ok")) == [
+        ("k0", 1, False, True),
+        ("k1", 2, True, True),
+        ("k2", 1, True, True),
+    ]
+    assert rows(store.outbox.receipts().where("attempt = 2"), "request_key") == [("k1",)]
