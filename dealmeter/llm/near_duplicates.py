@@ -163,19 +163,47 @@ def _contenders(crowds: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFra
         F.min("size").alias("smallest"), (F.count("*") >= MIN_SCREENED_CROWD).alias("is_large")
     )
     members = materialize(skew_join(members, extents, "crowd"))
-    screened = members.where("is_large")
-    held = screened.join(keep_documents(sets.drop("size"), screened), "doc_id")
-    held = held.select(*member, "smallest", F.explode("shingles").alias("shingle"))
+    counted = members.join(_count_unshared(members.where("is_large"), sets), member[:2], "left")
+    overlap = F.col("size") - F.coalesce("n_unshared", F.lit(0))
+    can_link = minhash.is_similar(overlap, F.col("size"), F.greatest(overlap, "smallest"))
+    return materialize(counted.where(can_link).select(*member))
+
+
+def _count_unshared(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per ``crowd`` and ``doc_id``, how many of its shingles no other component there holds.
+
+    A crowd is made by what its members have in common, so that is the bulk of their shingles. It
+    is taken out of each set before the rest is listed. Of the rest, a shingle with one holder names
+    that holder itself, and only those that recur within a single component are looked up again.
+    """
+    shingles = keep_documents(sets.select("doc_id", "shingles"), members)
+    common = materialize(_common_shingles(members, shingles))
+    rest = F.explode(F.array_except("shingles", "common")).alias("shingle")
+    held = skew_join(members.join(shingles, "doc_id"), common, "crowd")
+    held = held.select("crowd", "doc_id", "component", rest)
     spread = held.groupBy("crowd", "shingle").agg(
-        (F.min("component") < F.max("component")).alias("is_shared")
+        (F.min("component") == F.max("component")).alias("is_unshared"),
+        F.when(F.count("*") == 1, F.min("doc_id")).alias("sole_holder"),
     )
-    shared = skew_join(held, spread.where("is_shared"), ["crowd", "shingle"], "left_semi")
-    overlaps = shared.groupBy(*member, "smallest").agg(F.count("*").alias("overlap"))
-    can_link = minhash.is_similar(
-        F.col("overlap"), F.col("size"), F.greatest("overlap", "smallest")
+    unshared = materialize(spread.where("is_unshared").drop("is_unshared"))
+    recurs = F.col("sole_holder").isNull()
+    recurring = skew_join(held, unshared.where(recurs), ["crowd", "shingle"], "left_semi")
+    return (
+        recurring.select("crowd", "doc_id")
+        .union(unshared.where(~recurs).select("crowd", "sole_holder"))
+        .groupBy("crowd", "doc_id")
+        .agg(F.count("*").alias("n_unshared"))
+    )
+
+
+def _common_shingles(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Per ``crowd``, the shingles ``common`` to two members of different components."""
+    place = F.struct("component", "doc_id")
+    ends = members.groupBy("crowd").agg(
+        F.min(place).doc_id.alias("doc_id"), F.max(place).doc_id.alias("other")
     )
-    unscreened = members.where(~F.col("is_large")).select(*member)
-    return materialize(overlaps.where(can_link).select(*member).union(unscreened))
+    both = ends.join(shingles, "doc_id").join(shingles.toDF("other", "other_shingles"), "other")
+    return both.select("crowd", F.array_intersect("shingles", "other_shingles").alias("common"))
 
 
 def _tile_links(contenders: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:

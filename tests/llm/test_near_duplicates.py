@@ -58,6 +58,35 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, monkeypatch):
     assert rows(result) == brute_force(texts, 3, 85)
 
 
+def test_screening_counts_exactly_without_listing_what_a_crowd_has_in_common(spark, monkeypatch):
+    draw, passage = random.Random(2), list(range(1000, 1500))
+    held = [[*passage, -doc - 1, 2000 + doc // 3, *draw.sample(range(200), 3)] for doc in range(90)]
+    sets = spark.createDataFrame(
+        [(doc, len(shingles), shingles) for doc, shingles in enumerate(held)],
+        "doc_id long, size long, shingles array<long>",
+    )
+    crowds = sets.selectExpr("0L AS crowd", "doc_id", "doc_id div 3 AS component")
+    frame, sizes = type(sets), []
+    group_by = frame.groupBy
+
+    def counting(self, *keys):
+        if "shingle" in self.columns:
+            sizes.append(self.count())
+        return group_by(self, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", counting)
+    contenders = near_duplicates._contenders(crowds, sets, MinHash(percent=99))
+
+    def overlap(doc: int) -> int:
+        rivals = (shingles for other, shingles in enumerate(held) if other // 3 != doc // 3)
+        return len(set(held[doc]) & set().union(*rivals))
+
+    expected = [(doc,) for doc in range(90) if 100 * overlap(doc) >= 99 * (1010 - overlap(doc))]
+    assert 0 < len(expected) < 90
+    assert rows(contenders, "doc_id") == expected
+    assert 0 < max(sizes) <= 5 * 90
+
+
 def test_the_threshold_itself_links_and_ids_count_once(spark):
     words = [f"w{number}" for number in range(104)]
     others = [word.upper() + "x" for word in words]
