@@ -13,13 +13,18 @@ from dealmeter.functions.wire import CUSTOMER, PRICE_POINT, SUBSCRIPTION, body_m
 from dealmeter.plans.messages import accept_webhooks
 from dealmeter.plans.provisioning import Directory, Provisioner, stored_subscriptions
 from dealmeter.relational.joins import lookup, semi_join
-from dealmeter.relational.keyed import last_per_key
 from dealmeter.rules import DEFAULT_RULES, Rules
 from dealmeter.scratch import materialize
 from dealmeter.senders import Sender, validating_dry_run_sender
 from dealmeter.sinks.store import Output, Store
-from dealmeter.sources.crm_tables import CRM_TABLES, PARENTS, assemble_table, entity_reads
-from dealmeter.sources.responses import READ_ORDER, record_count
+from dealmeter.sources.crm_tables import (
+    CRM_TABLES,
+    PARENTS,
+    assemble_table,
+    entity_reads,
+    latest_records,
+)
+from dealmeter.sources.responses import record_count
 from dealmeter.sources.schemas import SCHEMAS
 from dealmeter.sources.tables import Source, Tables
 
@@ -38,17 +43,21 @@ def load_crm_responses(spark: SparkSession, source: Source, output: Output = Non
     They replace ``crm/<table>``. Returns one row per entity and record, from its latest sound read,
     with its parent and, for a deal or an item, the number of lines or schedules nested under it.
     """
-    records, loaded = _load(Tables(spark, source), Store(spark, output))
-    sizes = [
-        loaded[name].select(F.lit(name), key, F.array_size(children).cast("bigint"))
+    store = Store(spark, output)
+    records = materialize(_accept_records(Tables(spark, source), store), small_files=True)
+    loaded = _store_tables(records, store)
+    sizes = {
+        name: loaded[name].select(F.lit(name), key, F.array_size(children).cast("bigint"))
         for name, key, children in (
             ("opportunity", "opportunity_id", "opportunity_lines"),
             ("order_item", "order_item_id", "schedule_ids"),
         )
-    ]
-    sizes = reduce(DataFrame.union, sizes).toDF("entity", "record_id", "n_children")
+    }
+    has_list = F.col("entity").isin(*sizes)
+    lengths = reduce(DataFrame.union, sizes.values()).toDF("entity", "record_id", "n_children")
+    counted = records.where(has_list).join(lengths, ["entity", "record_id"], "left")
     parents = (F.when(F.col("entity") == name, F.col(it)) for name, it in PARENTS.items() if it)
-    return records.join(sizes, ["entity", "record_id"], "left").select(
+    return counted.unionByName(records.where(~has_list), allowMissingColumns=True).select(
         "entity",
         "record_id",
         F.col("message_id").alias("response_id"),
@@ -73,7 +82,7 @@ def provision_from_responses(
     """
     provisioner = Provisioner.open(spark, source, output, sender, rules)
     store, outbox = provisioner.store, provisioner.store.outbox
-    _, loaded = _load(provisioner.tables, store)
+    loaded = _store_tables(_accept_records(provisioner.tables, store), store)
     tables = provisioner.tables.replacing(**loaded)
     named = semi_join(
         tables.opportunity, accept_webhooks(tables.api_message, store), "opportunity_id"
@@ -127,7 +136,7 @@ def revise_rejected_requests(
         first = _send_for_won_deals(Provisioner(tables, store, courier, rules))
         rejections.replace(first.where(~F.col("ok")))
 
-    _, loaded = _load(tables, store)
+    loaded = _store_tables(_accept_records(tables, store), store)
     corrected = {name: _upsert(tables.read(name), rows) for name, rows in loaded.items()}
     second = _send_for_won_deals(Provisioner(tables.replacing(**corrected), store, courier, rules))
 
@@ -147,8 +156,8 @@ def revise_rejected_requests(
     )
 
 
-def _load(tables: Tables, store: Store) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Quarantine what can't be used, and store the tables. Returns the records and the tables."""
+def _accept_records(tables: Tables, store: Store) -> DataFrame:
+    """Quarantine what can't be used, and return the latest sound read of each record."""
     messages = tables.crm_response.withColumnsRenamed(
         {"response_id": "message_id", "entity": "kind"}
     )
@@ -161,19 +170,21 @@ def _load(tables: Tables, store: Store) -> tuple[DataFrame, dict[str, DataFrame]
     )
     unreadable.append_new(listless.toDF(*unreadable.columns).distinct())
 
-    reads = materialize(entity_reads(messages))
-    is_sound = F.col("problem").isNull()
+    reads = materialize(entity_reads(messages), small_files=True)
     rejected = store.append_table(
         "quarantine/crm_records", REJECTED_SCHEMA, ["response_id", "position"]
     )
-    flawed = reads.where(~is_sound).withColumnRenamed("message_id", "response_id")
+    flawed = reads.where("problem IS NOT NULL").withColumnRenamed("message_id", "response_id")
     rejected.append_new(flawed.select(*rejected.columns).distinct())
+    return latest_records(reads)
+
 
-    records = materialize(last_per_key(reads.where(is_sound), ["entity", "record_id"], READ_ORDER))
+def _store_tables(records: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """Replace each ``crm/<table>`` with what the records give, and return the stored tables."""
     stored = {name: store.snapshot_table(f"crm/{name}", SCHEMAS[name]) for name in CRM_TABLES}
     for name, table in stored.items():
         table.replace(assemble_table(records, name))
-    return records, {name: table.read() for name, table in stored.items()}
+    return {name: table.read() for name, table in stored.items()}
 
 
 def _upsert(held: DataFrame, newer: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealmeter.functions.predicates import is_present
-from dealmeter.sources.responses import rate_reads, record_reads
+from dealmeter.relational.keyed import last_per_key
+from dealmeter.sources.responses import CRM_FIELDS, READ_ORDER, rate_reads, record_reads
 from dealmeter.sources.schemas import SCHEMAS
 
 # Each entity, with the column that names its parent.
@@ -31,8 +32,17 @@ _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}\z"
 
 def entity_reads(messages: DataFrame) -> DataFrame:
     """Every read of every ``entity``, in all their columns, with a ``problem`` if rejected."""
-    reads = (_reads_of(messages, entity).withColumn("entity", F.lit(entity)) for entity in PARENTS)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reads)
+    return _stack({entity: _reads_of(messages, entity) for entity in PARENTS})
+
+
+def latest_records(reads: DataFrame) -> DataFrame:
+    """The latest sound one of each record's ``entity_reads``, with its ``message_id``.
+
+    Picking sorts the reads, and a null takes up room in a sorted row. So each entity is picked
+    apart from the others, in its own columns only.
+    """
+    sound = reads.where(F.col("problem").isNull())
+    return _stack({entity: _latest_of(sound, entity) for entity in PARENTS})
 
 
 def assemble_table(records: DataFrame, name: str) -> DataFrame:
@@ -51,6 +61,17 @@ def assemble_table(records: DataFrame, name: str) -> DataFrame:
     return rows.select(F.col("record_id").alias(key), *others)
 
 
+def _stack(by_entity: dict[str, DataFrame]) -> DataFrame:
+    labelled = (rows.withColumn("entity", F.lit(entity)) for entity, rows in by_entity.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _latest_of(reads: DataFrame, entity: str) -> DataFrame:
+    fields = CRM_FIELDS.get(entity) or StructType.fromDDL(SCHEMAS[entity]).names[1:]
+    own = reads.where(F.col("entity") == entity).select("record_id", *fields, *READ_ORDER)
+    return last_per_key(own, ["record_id"], READ_ORDER).drop("received_at", "position")
+
+
 def _reads_of(messages: DataFrame, entity: str) -> DataFrame:
     if entity == "consumption_rate":
         return (

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-from dealmeter import plans
+from pyspark.sql import functions as F
+
+from dealmeter import plans, scratch
 from dealmeter.senders import validating_dry_run_sender
 from tests.example import EXAMPLE
 from tests.support import at, created_id, rows
@@ -67,6 +69,37 @@ def test_a_deal_is_provisioned_from_its_responses_alone(spark, make_source, outp
     assert rows(payloads, "response_id", "problem") == [(50, "no_record_list")]
 
 
+def test_reads_are_picked_from_narrow_rows_in_small_files(spark, make_source, monkeypatch):
+    read = responses(
+        order_item=[{"Id": "I1", "OrderId": "R1"}, {"Id": "I2", "OrderId": "R1"}],
+        consumption_schedule=[{"Id": "S1", "SBQQ__OrderItem__c": "I1"}],
+        consumption_rate=[rate("I1", "S1", bound, 5) for bound in (*range(9), 9.5)],
+    )
+    frame, picked_from = type(spark.range(0)), []
+    group_by = frame.groupBy
+
+    def watching(self, *keys):
+        if "position" in self.columns:
+            picked_from.append(self)
+        return group_by(self, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", watching)
+    monkeypatch.setattr(scratch, "ROWS_PER_SMALL_FILE", 4, raising=False)
+
+    records = plans.load_crm_responses(spark, make_source(crm_response=read))
+
+    assert rows(records, "entity", "record_id", "parent_id", "lower_bound", "n_children") == [
+        ("consumption_rate", "I1", "S1", 8, None),
+        ("consumption_schedule", "S1", "I1", None, None),
+        ("order_item", "I1", "R1", None, 1),
+        ("order_item", "I2", "R1", None, 0),
+    ]
+    (rates,) = (reads for reads in picked_from if "unit_price" in reads.columns)
+    assert "email" not in rates.columns
+    files = rates.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert rows(files, "count") == [(1,), (4,), (4,)]
+
+
 def test_corrections_revise_the_rejected_requests_once(spark, make_source, output, store):
     tables = {
         **EXAMPLE,
