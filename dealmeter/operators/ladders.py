@@ -7,6 +7,8 @@ bound therefore give a tier that ends before it starts, and billing rejects such
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ from dealmeter.sources.tables import Tables
 
 LADDER = ("opportunity_id", "product_name")
 # Two items may list one schedule, whose rates are then tiers twice over.
-TIER_ORDER = ("lower_bound", "rate_id", "order_item_id")
+TIE_BREAKERS = ("rate_id", "order_item_id")
+TIER_ORDER = ("lower_bound", *TIE_BREAKERS)
+# A valid ladder repeats no bound, so it has no ties to break.
+VALID_TIER_ORDER = ("lower_bound",)
 TIERS_PER_PAGE = 200
 PRICING_SCHEME = "volume"
 
@@ -50,11 +55,13 @@ def billable_rates(tables: Tables, rules: Rules) -> DataFrame:
     return map_components(priced, tables.component_map)
 
 
-def build_tiers(mapped: DataFrame, *keep: str, **more: Measure) -> DataFrame:
+def build_tiers(
+    mapped: DataFrame, *keep: str, order: Sequence[str] = TIER_ORDER, **more: Measure
+) -> DataFrame:
     """One numbered tier per mapped rate, with the columns ``keep`` and any ``more`` measures."""
-    rates = mapped.select(*LADDER, *TIER_ORDER, "unit_price", "account_id", "component_id", *keep)
+    rates = mapped.select(*LADDER, *order, "unit_price", "account_id", "component_id", *keep)
     measures = {"tier_no": row_number(), "next_bound": following(F.col("lower_bound")), **more}
-    return scan_in_order(materialize(rates), LADDER, TIER_ORDER, measures).select(
+    return scan_in_order(materialize(rates), LADDER, order, measures).select(
         "opportunity_id",
         "account_id",
         "product_name",
@@ -109,7 +116,7 @@ def summarise_ladders(tiers: DataFrame) -> DataFrame:
     )
 
 
-def build_pages(mapped: DataFrame) -> DataFrame:
+def build_pages(mapped: DataFrame, order: Sequence[str] = TIER_ORDER) -> DataFrame:
     """Each ladder's tiers in numbered pages, as the JSON array ``prices``, and its settings."""
     tier = wire.wire_tier(*map(F.col, ("starting_quantity", "ending_quantity", "unit_price")))
     tiers = F.sort_array(F.collect_list(F.struct("tier_no", tier.alias("tier")))).tier
@@ -120,7 +127,7 @@ def build_pages(mapped: DataFrame) -> DataFrame:
         "use_site_exchange_rate": F.lit(False),
     }
     return (
-        build_tiers(mapped, "account_name")
+        build_tiers(mapped, "account_name", order=order)
         .groupBy(*LADDER, "account_name", "component_id", page_no)
         .agg(
             wire.to_body(tiers).alias("prices"),
@@ -138,7 +145,7 @@ def ladder_totals() -> tuple[Column, Column]:
     return F.sum("n_page_tiers").alias("n_tiers"), F.bool_and("is_page_valid").alias("is_valid")
 
 
-def build_price_points(mapped: DataFrame) -> DataFrame:
+def build_price_points(mapped: DataFrame, order: Sequence[str] = TIER_ORDER) -> DataFrame:
     """One price point request per ladder.
 
     Billing takes a ladder in a single call, so its text has to end up in one row. The tiers are
@@ -157,7 +164,7 @@ def build_price_points(mapped: DataFrame) -> DataFrame:
         "body": F.format_string('{%s,"prices":%s,%s}', before, "prices", after),
     }
     return (
-        build_pages(mapped)
+        build_pages(mapped, order)
         .groupBy(*LADDER, "component_id", "request_key", *settings)
         .agg(F.concat(F.lit("["), entries, F.lit("]")).alias("prices"), *ladder_totals())
         .withColumns(request)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from dealmeter.functions.predicates import is_won
 from dealmeter.functions.times import utc_day
-from dealmeter.functions.wire import CUSTOMER, PRICE_POINT, SUBSCRIPTION, list_length, to_body
+from dealmeter.functions.wire import (
+    CUSTOMER,
+    PRICE_POINT,
+    SUBSCRIPTION,
+    list_length,
+    request_key,
+    to_body,
+)
 from dealmeter.operators import customers, ladders
 from dealmeter.operators.contracts import ledger_rows
 from dealmeter.operators.deals import assess_readiness, is_ready, screen_deals
@@ -22,6 +29,7 @@ from dealmeter.scratch import materialize
 from dealmeter.senders import Sender
 from dealmeter.sinks.outbox import Courier
 from dealmeter.sinks.store import Output, Store
+from dealmeter.sinks.tables import Transform
 from dealmeter.sources.responses import current_billing_customers
 from dealmeter.sources.tables import Source, Tables
 from dealmeter.sources.webhooks import addressed_webhooks
@@ -44,6 +52,11 @@ class Directory:
         """The directory that a log of messages holds."""
         return cls(current_billing_customers(messages), customers.resolve_quote_contacts(messages))
 
+    def materialized(self) -> Directory:
+        """What provisioning looks up in the directory, worked out once for several runs."""
+        references = self.billing_customers.select("reference")
+        return Directory(materialize(references), materialize(self.quote_contacts))
+
 
 @dataclass(frozen=True)
 class Replies:
@@ -62,13 +75,15 @@ class Provisioner:
     3. Create each deal's subscription from the ids that step 2 returned.
 
     Each step's receipts are stored before the next reads them, so a stopped run resumes where it
-    was, and a deal is provisioned once however often it is asked for.
+    was, and a deal is provisioned once however often it is asked for. An accepted request can't
+    change any more, so a later run takes it from the outbox instead of building it again.
     """
 
     tables: Tables
     store: Store
     courier: Courier
     rules: Rules
+    is_narrowed: bool = False
 
     @classmethod
     def open(
@@ -105,32 +120,38 @@ class Provisioner:
         deals = materialize(lookup(assessed, accounts, "account_id"))
         cleared = deals.where(is_ready() & ~F.col("customer_ok").eqNullSafe(False))
         price_points = self.create_price_points(cleared, priced)
-        requests = ladders.build_subscriptions(cleared, _created(price_points), self.rules)
-        subscriptions = self.courier.deliver(SUBSCRIPTION, requests)
+        created = _created(price_points)
+        subscriptions = self._deliver(
+            SUBSCRIPTION,
+            cleared.select("opportunity_id"),
+            lambda due: ladders.build_subscriptions(due(cleared), due(created), self.rules),
+        )
         return Replies(
             deals, {CUSTOMER: new_customers, PRICE_POINT: price_points, SUBSCRIPTION: subscriptions}
         )
 
     def narrowed_to(self, deals: DataFrame) -> Provisioner:
         """A provisioner that sees only these materialized deals, and so shuffles no large table."""
-        return replace(self, tables=narrow_to_deals(self.tables, deals))
+        return replace(self, tables=narrow_to_deals(self.tables, deals), is_narrowed=True)
 
     def assess(self, opportunities: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
         """The deals with their readiness ``status``, and the priced rates of the ready ones."""
         screened = materialize(screen_deals(opportunities, self.tables, self.rules, *keep))
-        priced = materialize(ladders.ladder_rates(screened.where("qualifies"), self.tables))
+        rates = ladders.ladder_rates(screened.where("qualifies"), self.tables)
+        priced = materialize(rates.drop(*ladders.TIE_BREAKERS))
         return assess_readiness(screened, priced), priced
 
     def create_customers(self, ready: DataFrame, directory: Directory) -> DataFrame:
         """Request the missing customers, and return the replies."""
-        profiles = customers.build_profiles(
-            customers.new_customer_deals(ready, directory.billing_customers),
-            self.tables.crm_account,
-            directory.quote_contacts,
-            self.rules,
-        )
-        requests = customers.build_customer_requests(profiles, self.rules)
-        return self.courier.deliver(CUSTOMER, requests)
+        deals = materialize(customers.new_customer_deals(ready, directory.billing_customers))
+
+        def build(due: Transform) -> DataFrame:
+            profiles = customers.build_profiles(
+                due(deals), self.tables.crm_account, directory.quote_contacts, self.rules
+            )
+            return customers.build_customer_requests(profiles, self.rules)
+
+        return self._deliver(CUSTOMER, deals.select("account_id"), build)
 
     def create_price_points(self, deals: DataFrame, priced: DataFrame) -> DataFrame:
         """Request the valid price points of ``deals``, and return the replies.
@@ -142,9 +163,15 @@ class Provisioner:
         aside = self.store.append_table("quarantine/ladders", INVALID_LADDER_SCHEMA, ladders.LADDER)
         aside.append_new(invalid)
 
-        wanted = skew_join(mapped, deals, "opportunity_id", "left_semi")
-        valid = skew_join(wanted, invalid, ladders.LADDER, "left_anti")
-        return self.courier.deliver(PRICE_POINT, ladders.build_price_points(valid))
+        def sendable(rows: DataFrame) -> DataFrame:
+            wanted = skew_join(rows, deals, "opportunity_id", "left_semi")
+            return skew_join(wanted, invalid, ladders.LADDER, "left_anti")
+
+        return self._deliver(
+            PRICE_POINT,
+            sendable(mapped.select(*ladders.LADDER).distinct()).select(*ladders.LADDER),
+            lambda due: ladders.build_price_points(sendable(due(mapped)), ladders.VALID_TIER_ORDER),
+        )
 
     def record(self, subscriptions: DataFrame) -> None:
         """Append those of the created subscriptions that the ledger lacks.
@@ -163,6 +190,26 @@ class Provisioner:
         nameless = subscriptions.where(F.col("is_accepted") & ~has_id)
         aside.append_new(nameless.withColumn("problem", F.lit(NO_ID)).select(*aside.columns))
 
+    def _deliver(
+        self, kind: str, subjects: DataFrame, build: Callable[[Transform], DataFrame]
+    ) -> DataFrame:
+        """Deliver the requests for ``subjects``, whose columns make up the request keys.
+
+        ``build`` makes the requests. It is given a filter for rows with those columns, which drops
+        the rows of accepted requests. A few deals cost less to build again than to look up.
+        """
+        outbox = self.courier.outbox
+        if self.is_narrowed or not outbox.receipt_table(kind).exists():
+            return self.courier.deliver(kind, build(lambda rows: rows))
+        key = request_key(kind, *subjects.columns)
+        accepted, open_keys = outbox.split_accepted(kind, subjects.select(key))
+
+        def due(rows: DataFrame) -> DataFrame:
+            keyed = rows.select("*", key)
+            return skew_join(keyed, open_keys, "request_key", "left_semi").drop("request_key")
+
+        return self.courier.deliver(kind, build(due)).unionByName(accepted)
+
 
 def stored_subscriptions(store: Store) -> DataFrame:
     """The ``subscriptions_in`` all requests that were ever queued."""

@@ -132,15 +132,21 @@ def revise_rejected_requests(
     tables, store = Tables(spark, source), Store(spark, output)
     courier = store.courier(sender, trial_sender=validating_dry_run_sender)
     rejections = store.snapshot_table("first_rejections", FIRST_REJECTIONS_SCHEMA)
+    provisioner = Provisioner(tables, store, courier, rules)
+    directory = Directory.of(tables.api_message).materialized()
     if rejections.current_version() is None:
-        first = _send_for_won_deals(Provisioner(tables, store, courier, rules))
-        rejections.replace(first.where(~F.col("ok")))
+        first = _send_for_won_deals(provisioner, directory)
+        rejections.replace(_describe(first).where(~F.col("ok")))
 
     loaded = _store_tables(_accept_records(tables, store), store)
     corrected = {name: _upsert(tables.read(name), rows) for name, rows in loaded.items()}
-    second = _send_for_won_deals(Provisioner(tables.replacing(**corrected), store, courier, rules))
+    provisioner = replace(provisioner, tables=tables.replacing(**corrected))
+    second = _send_for_won_deals(provisioner, directory)
 
-    old, new = rejections.read().alias("old"), second.alias("new")
+    old = rejections.read().alias("old")
+    keys = materialize(old.select("request_key").distinct())
+    disputed = {kind: rows.join(keys, "request_key", "left_semi") for kind, rows in second.items()}
+    new = _describe(disputed).alias("new")
     action = (
         F.when(F.col("ok").isNull(), "withdrawn")
         .when(F.col("old.content") == F.col("new.content"), "unchanged")
@@ -191,12 +197,17 @@ def _upsert(held: DataFrame, newer: DataFrame) -> DataFrame:
     return held.join(newer, held.columns[0], "left_anti").unionByName(newer)
 
 
-def _send_for_won_deals(provisioner: Provisioner) -> DataFrame:
-    """Provision the won deals, and return each request that this reaches with ``ok``."""
+def _send_for_won_deals(provisioner: Provisioner, directory: Directory) -> dict[str, DataFrame]:
+    """Provision the won deals, and return by kind each request that this reaches, with ``ok``."""
     tables = provisioner.tables
     won = tables.opportunity.where(is_won(provisioner.rules))
-    replies = provisioner.send(won, Directory.of(tables.api_message)).by_kind
-    provisioner.record(materialize(stored_subscriptions(provisioner.store)))
+    replies = provisioner.send(won, directory).by_kind
+    provisioner.record(materialize(stored_subscriptions(provisioner.store).drop("n_components")))
+    return replies
+
+
+def _describe(replies: dict[str, DataFrame]) -> DataFrame:
+    """The replies of all kinds, each with its ``content`` and its disputed ``value``."""
     described = (
         replies[kind].select(
             "request_key",

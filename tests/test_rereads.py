@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealmeter import plans, scratch
 from dealmeter.senders import validating_dry_run_sender
+from dealmeter.sinks.outbox import Outbox
 from tests.example import EXAMPLE
 from tests.support import at, created_id, rows
 
@@ -135,3 +136,35 @@ def test_corrections_revise_the_rejected_requests_once(spark, make_source, outpu
         assert spark.read.parquet(str(output / "outbox")).count() == 7
         assert store.outbox.attempts().where("ok").count() == 3
         assert rows(store.ledger.read(), "ab_reference") == [("A1",)]
+
+
+def test_an_accepted_request_is_not_built_again(spark, make_source, output, store, monkeypatch):
+    tables = {
+        **EXAMPLE,
+        "crm_account": [("A1", "Acme", "ap@acme.example"), ("A2", "Bolt")],
+        "order_item": [("I1", "R1", "P1", ["S1"]), ("I2", "R3", "P1", ["S2"])],
+        "consumption_rate": [
+            ("T1", "S1", "Step", 1, Decimal(5)),
+            ("T4", "S2", "Step", 1, Decimal(-1)),
+        ],
+        "crm_response": responses(
+            consumption_rate=[rate("T1", "S1", 1, 6), rate("T4", "S2", 1, 2)]
+        ),
+    }
+    queue, built = Outbox.queue, []
+
+    def watching(self, kind, requests):
+        built.extend(key for (key,) in rows(requests, "request_key"))
+        return queue(self, kind, requests)
+
+    monkeypatch.setattr(Outbox, "queue", watching)
+
+    report = plans.revise_rejected_requests(
+        spark, make_source(**tables), output, sender=validating_dry_run_sender
+    )
+
+    accepted = ["customer:A1", "price_point:O1:Plan 1", "subscription:O1"]
+    rejected = ["price_point:O3:Plan 1", "subscription:O3"]
+    assert rows(report, "request_key", "action", "ok") == [(it, "revised", True) for it in rejected]
+    assert rows(store.ledger.read(), "ab_reference") == [("A1",), ("A2",)]
+    assert sorted(built) == sorted([*accepted, *rejected * 2])
