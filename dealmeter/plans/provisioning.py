@@ -117,7 +117,7 @@ class Provisioner:
         assessed, priced = self.assess(opportunities, *stamp)
         new_customers = self.create_customers(assessed.where(is_ready()), directory)
         accounts = new_customers.select("origin_id", "ok").toDF("account_id", "customer_ok")
-        deals = materialize(lookup(assessed, accounts, "account_id"))
+        deals = materialize(lookup(assessed.drop("quote_id"), accounts, "account_id"))
         cleared = deals.where(is_ready() & ~F.col("customer_ok").eqNullSafe(False))
         price_points = self.create_price_points(cleared, priced)
         created = _created(price_points)
@@ -139,7 +139,8 @@ class Provisioner:
         screened = materialize(screen_deals(opportunities, self.tables, self.rules, *keep))
         rates = ladders.ladder_rates(screened.where("qualifies"), self.tables)
         priced = materialize(rates.drop(*ladders.TIE_BREAKERS))
-        return assess_readiness(screened, priced), priced
+        assessed = assess_readiness(screened, priced).drop("account_name", "order_id")
+        return materialize(assessed), priced
 
     def create_customers(self, ready: DataFrame, directory: Directory) -> DataFrame:
         """Request the missing customers, and return the replies."""
@@ -214,7 +215,7 @@ class Provisioner:
 def stored_subscriptions(store: Store) -> DataFrame:
     """The ``subscriptions_in`` all requests that were ever queued."""
     requests = store.outbox.requests(SUBSCRIPTION)
-    return subscriptions_in(store.outbox.attach_created_ids(SUBSCRIPTION, requests))
+    return subscriptions_in(store.outbox.attach_created_ids(SUBSCRIPTION, requests, narrow=False))
 
 
 def subscriptions_in(replies: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ import uuid
 import zlib
 from collections import Counter
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from dealmeter.definitions import definition
 from dealmeter.relational import ordered
@@ -101,6 +102,40 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class Scan(NamedTuple):
+    """One pass over Parquet files: where they are, the columns they hold, and those it reads."""
+
+    path: str
+    held: set[str]
+    read: set[str]
+
+
+def scans_of(frame: DataFrame) -> list[Scan]:
+    """The scans in a frame's plan."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [
+        Scan(
+            leaf.relation().location().rootPaths().mkString(" "),
+            set(leaf.relation().dataSchema().fieldNames()),
+            set(leaf.requiredSchema().fieldNames()),
+        )
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().startswith("Scan parquet")
+    ]
+
+
+def watch_scans(monkeypatch) -> list[Scan]:
+    """A list that from now on gains the scans of every frame that is written."""
+    write, scans = DataFrameWriter.parquet, []
+
+    def watching(self, path):
+        scans.extend(scans_of(self._df))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watching)
+    return scans
+
+
 def use_tiny_slices(monkeypatch) -> None:
     """Have even small groups cut into slices, as only very large ones normally are."""
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 3)

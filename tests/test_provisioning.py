@@ -7,10 +7,11 @@ import json
 import pytest
 
 from dealmeter import Rules, plans
+from dealmeter.plans.provisioning import stored_subscriptions
 from dealmeter.sinks.ledger import Ledger
-from dealmeter.sinks.outbox import Courier
+from dealmeter.sinks.outbox import REQUEST_SCHEMA, Courier
 from dealmeter.sinks.store import Store
-from tests.support import Stop, created_id, defined_rows, rows, stop_at
+from tests.support import Stop, created_id, defined_rows, rows, scans_of, stop_at
 
 ALL_REQUESTS = [
     "customer:A1",
@@ -148,6 +149,21 @@ def test_a_few_deals_end_as_they_do_in_bulk(spark, typical):
     assert rows(outcomes) == expected
 
 
+def test_receipts_are_narrowed_only_if_other_requests_have_some(spark, store, remote):
+    courier = store.courier(remote.sender("b"))
+
+    def deliver(*keys: str):
+        requests = spark.createDataFrame([(it, None, it, "{}") for it in keys], REQUEST_SCHEMA)
+        return courier.deliver("subscription", requests)
+
+    first, later = deliver("a", "b"), deliver("c")
+
+    shown = ("request_key", "ok", "created_id")
+    assert rows(first, *shown) == [("a", True, created_id("a")), ("b", False, None)]
+    assert rows(later, *shown) == [("c", True, created_id("c"))]
+    assert [len(scans_of(it)) for it in (first, later, stored_subscriptions(store))] == [2, 3, 2]
+
+
 def test_a_kept_output_needs_an_explicit_sender(spark, example, output):
     with pytest.raises(ValueError, match="needs a sender"):
         plans.provision_won_deals(spark, example, output)

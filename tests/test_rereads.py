@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from dealmeter import plans, scratch
 from dealmeter.senders import validating_dry_run_sender
 from dealmeter.sinks.outbox import Outbox
-from tests.example import EXAMPLE
-from tests.support import at, created_id, rows
+from tests.example import EXAMPLE, USAGE, WON
+from tests.support import at, created_id, rows, watch_scans
 
 
 def responses(**records: list[dict]) -> list[tuple]:
@@ -168,3 +168,37 @@ def test_an_accepted_request_is_not_built_again(spark, make_source, output, stor
     assert rows(report, "request_key", "action", "ok") == [(it, "revised", True) for it in rejected]
     assert rows(store.ledger.read(), "ab_reference") == [("A1",), ("A2",)]
     assert sorted(built) == sorted([*accepted, *rejected * 2])
+
+
+def test_each_run_works_out_readiness_once(spark, example, monkeypatch):
+    scans = watch_scans(monkeypatch)
+
+    plans.revise_rejected_requests(spark, example)
+
+    priced = [it.path for it in scans if "unit_price" in it.held and it.read == {"order_id"}]
+    assert len(priced) == len(set(priced)) == 2
+
+
+def test_null_keys_and_repeated_ids_change_no_revision(spark, make_source, output, store):
+    tables = {
+        **EXAMPLE,
+        "opportunity": [
+            *[("O1", "A1", *WON, "Q1", at(), USAGE)] * 2,
+            ("O1", "A3", *WON, "Q4", at(), USAGE),
+            ("O6", None, *WON, "Q1", at(), USAGE),
+            ("O7", "A3", *WON, None, at(), USAGE),
+            ("O8", "A3", *WON, "Q1", at(), None),
+        ],
+        "crm_account": [("A1", "Acme", "no address"), ("A3", "Cogs", "")],
+        "sales_order": [*EXAMPLE["sales_order"], ("R4", "Q4", at()), ("R5", None, at())],
+        "crm_response": responses(crm_account=[{"Id": "A1", "Name": "Acme"}]) * 2,
+    }
+
+    report = plans.revise_rejected_requests(
+        spark, make_source(**tables), output, sender=validating_dry_run_sender
+    )
+
+    assert rows(report) == [
+        ("customer:A1", "customer", "revised", True, "no address", "pat@acme.example")
+    ]
+    assert rows(store.ledger.read(), "ab_reference") == [("A1",)]
