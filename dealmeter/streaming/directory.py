@@ -29,10 +29,13 @@ class DirectoryLog:
     """
 
     def __init__(self, store: Store, name: str) -> None:
-        self._table = store.upsert_table(name, READ_SCHEMA, lambda reads: reads.distinct())
+        self._table = store.upsert_table(name, READ_SCHEMA, _distinct_by_kind)
 
     def learn(self, messages: DataFrame, batch_id: int) -> None:
         """Add the reads that the messages hold."""
+        if messages.where(F.col("kind").isin(*LOOKUP_KINDS)).isEmpty():
+            # Spares a scan per kind. The upsert still runs, as it also compacts the log.
+            messages = messages.limit(0)
         by_kind = {
             "quote": record_reads(messages, "quote"),
             "contact": record_reads(messages, "contact"),
@@ -72,5 +75,11 @@ class DirectoryLog:
         return Directory(hits.toDF("billing_customer_id", "reference"), emails.drop("contact_id"))
 
 
+def _distinct_by_kind(reads: DataFrame) -> DataFrame:
+    """Drop the copies without mixing the kinds, so that a scan for one kind can skip the others."""
+    kinds = (reads.where(F.col("kind") == kind).distinct() for kind in LOOKUP_KINDS)
+    return reduce(DataFrame.union, kinds)
+
+
 def _among(reads: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
     return semi_join(reads, others.select(F.col(other_column).alias(column)), column)
