Stop repeating passes in deal_to_contract_cycle

Symptom: deal_to_contract_cycle scanned and shuffled the whole change feed twice to drop its copies, tallied its events twice, and counted an unchanged ledger twice before merging.
Evidence: At ten times sf0.1 it read 25,189,898 rows in 78 scans and 141 stages and shuffled 575 MB, 248 MB of that to detect wins, where two branches had different null filters and shared no shuffle.
Fix: Changes without a deal are dropped first and the wins are kept before their join, so both branches share one scan. The tally is kept for the run, and the ledger is counted only if its files changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1836 -> 1448 s, shuffle 6.20 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.06 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 7057 -> 5547 s, shuffle 37.11 -> 31.03 GB, spill 1.84 -> 1.70 GB, read 19.89 -> 17.67 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 2022 -> 1658 s, shuffle 5.75 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.84 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 621 -> 419 MB.

@@ -14,6 +14,7 @@ from dealmeter.plans.reconciliation import plan_patches, reconcile_ledger
 from dealmeter.plans.wins import detect_events, publish_events
 from dealmeter.relational.joins import lookup, mark_matches
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.scratch import materialize
 from dealmeter.senders import Sender
 from dealmeter.sinks.store import Output, Store
 from dealmeter.sources.responses import current_billing_customers
@@ -43,7 +44,7 @@ def deal_to_contract_cycle(
     courier = store.courier(sender, max_attempts)
     store.ledger.adopt(tables.billing_ledger)
 
-    announced = (
+    announced = materialize(
         publish_events(tables, store, courier, rules)
         .groupBy("opportunity_id")
         .agg(

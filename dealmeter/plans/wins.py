@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmeter.functions.predicates import none_null
 from dealmeter.functions.wire import EVENT
 from dealmeter.operators import changes
 from dealmeter.rules import DEFAULT_RULES, Rules
+from dealmeter.scratch import materialize
 from dealmeter.senders import Sender
 from dealmeter.sinks.outbox import REQUEST_SCHEMA, Courier
 from dealmeter.sinks.store import Output, Store
@@ -25,8 +27,15 @@ def won_events(store: Store) -> AppendTable:
 
 
 def detect_events(feed: DataFrame, opportunities: DataFrame, rules: Rules) -> DataFrame:
-    """The provisioning event for each win in a change feed."""
-    return changes.encode_events(changes.closed_won_transitions(feed, rules), opportunities)
+    """The provisioning event for each win in a change feed.
+
+    The window and the summaries of large deals share a scan and a shuffle only if they filter the
+    feed alike. So changes without a deal are dropped up front, and the wins are found before they
+    are joined; otherwise each join pushes a null filter of its own into one of the two.
+    """
+    identified = feed.where(none_null(*changes.DEAL))
+    wins = materialize(changes.closed_won_transitions(identified, rules))
+    return changes.encode_events(wins, opportunities)
 
 
 def publish_events(tables: Tables, store: Store, courier: Courier, rules: Rules) -> DataFrame:
@@ -34,7 +43,7 @@ def publish_events(tables: Tables, store: Store, courier: Courier, rules: Rules)
     recorded = won_events(store)
     recorded.append_new(detect_events(tables.opportunity_change, tables.opportunity, rules))
     courier.deliver(EVENT, recorded.read())
-    return store.outbox.attach_created_ids(EVENT, recorded.read())
+    return store.outbox.attach_created_ids(EVENT, recorded.read(), narrow=False)
 
 
 def publish_won_events(

@@ -61,7 +61,8 @@ class Ledger:
         """
 
         def with_newcomers(latest: DataFrame) -> DataFrame:
-            if latest.count() == seen.count():
+            has_same_files = set(latest.inputFiles()) == set(seen.inputFiles())
+            if has_same_files or latest.count() == seen.count():
                 return updated
             return updated.unionByName(_surplus(latest, seen))
 

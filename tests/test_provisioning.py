@@ -11,7 +11,7 @@ from dealmeter.plans.provisioning import stored_subscriptions
 from dealmeter.sinks.ledger import Ledger
 from dealmeter.sinks.outbox import REQUEST_SCHEMA, Courier
 from dealmeter.sinks.store import Store
-from tests.support import Stop, created_id, defined_rows, rows, scans_of, stop_at
+from tests.support import Stop, created_id, defined_rows, rows, scans_of, stop_at, watch_scans
 
 ALL_REQUESTS = [
     "customer:A1",
@@ -225,6 +225,17 @@ def test_the_cycle_ends_in_the_same_tables_after_restarts(
     ]
 
 
+def test_the_cycle_tallies_its_events_once(spark, example, monkeypatch):
+    scans = watch_scans(monkeypatch)
+
+    fates = plans.deal_to_contract_cycle(spark, example)
+
+    paths = [it.path for it in (*scans, *scans_of(fates))]
+    assert sum(it.endswith("receipts/kind=event") for it in paths) == 1
+    # Once to queue the events and once to tally them.
+    assert sum(it.endswith("won_events") for it in paths) == 2
+
+
 def test_queueing_everything_again_adds_nothing(spark, example, output, remote):
     queued = rows(plans.request_outbox(spark, example, output, sender=remote.sender()))
 

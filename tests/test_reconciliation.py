@@ -228,3 +228,15 @@ def test_a_stop_while_adopting_leaves_the_old_ledger(spark, store, monkeypatch):
 
     store.ledger.adopt(ledger)
     assert rows(store.ledger.read()) == rows(ledger)
+
+
+def test_a_ledger_that_gained_no_files_is_merged_without_counting(
+    spark, example, store, monkeypatch
+):
+    store.ledger.adopt(spark.read.parquet(str(example / "billing_ledger.parquet")))
+    seen = store.ledger.read()
+    stop_at(monkeypatch, type(seen), "count")
+
+    store.ledger.merge(seen, seen.fillna("true"))
+
+    assert rows(store.ledger.read()) == rows(seen.fillna("true"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from dealmeter import Request, Rules, plans
+from dealmeter.plans.wins import detect_events
+from dealmeter.scratch import materialize
+from dealmeter.sources.tables import Tables
 from tests.example import EXAMPLE
-from tests.support import at, rows
+from tests.support import at, physical_plan, rows, use_tiny_slices
 
 
 def feed(**stages: list) -> list[tuple]:
@@ -30,6 +33,30 @@ def test_only_updates_into_the_won_stage_are_wins(spark, make_source):
     ]
 
 
+def test_a_sliced_feed_with_nulls_and_copies_is_shuffled_from_one_scan(
+    spark, make_source, monkeypatch
+):
+    use_tiny_slices(monkeypatch)
+    changes = feed(O1=["Open", "Closed Won"] * 10, nameless=["Open", "Closed Won"])
+    changes = [(n, None if deal == "nameless" else deal, *rest) for n, deal, *rest in changes]
+    source = make_source(opportunity_change=changes * 2, opportunity=[("O1",), ("O1",), (None,)])
+    tables, computed = Tables(spark, source), []
+
+    def watching(frame):
+        frame.collect()
+        computed.append(frame)
+        return materialize(frame)
+
+    monkeypatch.setattr(plans.wins, "materialize", watching, raising=False)
+
+    events = detect_events(tables.opportunity_change, tables.opportunity, Rules())
+
+    assert sorted(it.change_seq for it in events.collect()) == list(range(2, 21, 2))
+    ran = "".join(physical_plan(it).partition("== Initial Plan")[0] for it in (*computed, events))
+    assert "_slice" in ran
+    assert ran.count("FileScan parquet [change_seq") == 1
+
+
 def test_the_won_stage_is_configurable(spark, make_source):
     source = make_source(opportunity_change=feed(deal=["Open", "Signed", "Closed Won"]))
 
